@@ -2,18 +2,69 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.queries.definitions import with_definitions
 from tillroll.schemas import TABLES
 
+AS_IF_LARGE = {
+    "spark.tillroll.smallBytes": "-1",
+    "spark.tillroll.broadcastBytes": "-1",
+    "spark.tillroll.taskRows": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def order(
+    order_id="O1",
+    customer_id="C1",
+    product="Lamp",
+    amount=10.0,
+    order_date="2024-05-15",
+    status="completed",
+) -> tuple:
+    """A sound raw order, changed where a test says so."""
+    return order_id, customer_id, product, amount, order_date, status
+
+
+def customer(
+    customer_id="C1", name="Ada", email="ada@shop.example", region="North", signup_date="2023-01-10"
+) -> tuple:
+    """A sound raw customer, made up for the tests, changed where a test says so."""
+    return customer_id, name, email, region, signup_date
+
+
+def frame(spark: SparkSession, schema, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows whose size the planner knows. `schema` may be DDL text."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow(schema, rows), schema)
+
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as sf0.01."""
@@ -22,11 +73,9 @@ def sample_data(scale: str) -> str:
 
 def write_part(folder: Path, table: str, rows: Iterable[Sequence], part: str = "0") -> None:
     """Add a Parquet file with the given rows to one input table of a data folder."""
-    schema = to_arrow_schema(TABLES[table])
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{part}.parquet")
+    pq.write_table(_arrow(TABLES[table], rows), target / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -43,7 +92,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
-        return connection.execute(with_definitions(statement)).to_arrow_table()
+        return connection.sql(with_definitions(statement)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
@@ -70,8 +119,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def _arrow(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    kinds = [getattr(kind, "value_type", kind) for kind in table.schema.types]
+    return list(zip(table.column_names, map(str, kinds)))
 
 
 def _same(left, right) -> bool:

@@ -34,11 +34,14 @@ def standard_status(
     kept, stripped, so that it shows up in audits rather than earning revenue by a guess.
     """
     text = stripped(raw)
-    spellings = {word: status for status, words in synonyms.items() for word in words}
-    itself = {status: status for status in valid}
+    lowered = F.lower(text)
+    meanings = {word: status for status, words in synonyms.items() for word in words}
+    synonym_table = F.map_from_arrays(F.lit([*meanings]), F.lit([*meanings.values()]))
     return F.coalesce(
-        _translate(text, itself | spellings),
-        _translate(F.lower(text), itself),
+        # Most rows are valid as they are and need not be stripped at all.
+        F.when(raw.isin(*valid), raw),
+        F.try_element_at(synonym_table.cast("map<string, string>"), text),
+        F.when(lowered.isin(*valid), lowered),
         text,
         F.lit(default),
     )
@@ -47,7 +50,3 @@ def standard_status(
 def is_unknown_status(raw: Column) -> Column:
     """Whether a raw status cannot be brought into the vocabulary. Never null."""
     return ~standard_status(raw).isin(*STATUSES)
-
-
-def _translate(text: Column, words: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit([*words]), F.lit([*words.values()])), text)

@@ -107,22 +107,38 @@ def find_alerts(
         each_day(F.col("first"), F.col("last")).alias("day"), *_SEGMENT.names
     )
     days = _summed(figures.unionByName(calendar, allowMissingColumns=True)).fillna(0)
-    days = equi_join(days, normal, _SEGMENT.names, "inner", null_safe=True)
-    days = materialize(days.withColumn("usual_rows", F.col("weekday_rows")[F.weekday("day")]))
-    before = Window.partitionBy("dimension").orderBy("day").rowsBetween(-_PACE_DAYS, -1)
-    settled = (F.count("*").over(before) >= _WARM_UP_DAYS) & (F.col("day") < F.col("last"))
-    pace = F.when(settled, F.sum("rows").over(before) / F.sum("usual_rows").over(before))
-    paces = days.where("dimension = 'all'").withColumn("last", last).select("day", pace.alias("pace"))
-    checks = days.join(paces, "day").select(*FIGURE_KEYS, F.inline(F.array(*_checks())))
+    checks = (
+        equi_join(days, normal, _SEGMENT.names, "inner", null_safe=True)
+        .withColumns(_expectations())
+        .withColumn("is_closed", F.col("day") < last)
+        .select(*FIGURE_KEYS, F.inline(F.array(*_checks())))
+    )
     observed, expected = F.col("observed"), F.col("expected")
     is_far = (observed > expected * min_factor) | (observed * min_factor < expected)
     return checks.where((F.abs("score") >= min_score) & is_far)
 
 
+def _expectations() -> dict[str, Column]:
+    """The volume and fault rates due on a day: history, adjusted by the stream's last days.
+
+    History has a row per order and the stream one per status, so the stream must set its own pace.
+    It may raise a fault rate too, but only so far that a lasting defect never becomes normal.
+    """
+    lately = Window.partitionBy(*_SEGMENT.names).orderBy("day").rowsBetween(-_PACE_DAYS, -1)
+    usual = F.col("weekday_rows")[F.weekday("day")]
+    pace = (F.sum("rows").over(lately) + 1) / F.sum(usual).over(lately)
+    due = {"due_rows": F.when(F.count("*").over(lately) >= _WARM_UP_DAYS, usual * pace)}
+    for fault in FAULTS:
+        rate = F.col(f"{fault}_rate")
+        recent = F.try_divide(F.sum(fault).over(lately), F.sum("rows").over(lately))
+        due[f"{fault}_rate"] = F.least(F.greatest(rate, recent), 2 * rate, (1 + rate) / 2)
+    return due
+
+
 def _checks() -> list[Column]:
     """For each metric, a struct of what was observed, what was expected and their distance."""
     rows, sales, past_sales = F.col("rows"), F.col("sales"), F.col("past_sales")
-    due = F.col("usual_rows") * F.col("pace")
+    due = F.when(F.col("is_closed"), F.col("due_rows"))
     checks = [_check("volume", rows, due, _deviance(rows, due))]
     log_mean = F.when(F.least(sales, past_sales) >= _MIN_SALES, F.col("log_sum") / sales)
     variance = F.col("log_variance") * F.try_divide(sales + past_sales, sales * 1.0 * past_sales)

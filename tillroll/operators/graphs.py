@@ -1,8 +1,5 @@
 """Connected components and PageRank for undirected graphs, given as one row per edge."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
 
 # Steps chained into one plan before the scores are stored and tested.
-_STEPS_PER_PLAN = 9
+_STEPS_PER_PLAN = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,12 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, groups, ["label"]).drop("label")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """For every `node` of (a, b, weight) `edges`: its `degree`, total weight `strength` and `score`.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+    """For every `node` of (a, b, weight) `edges`: `degree`, total weight `strength` and `score`.
 
-    Every score is within a relative `tolerance` of the exact one. That is proven rather than hoped:
-    it holds once no node's residual exceeds that share of the teleport term. The walk on an
-    undirected graph has real eigenvalues, which lets Chebyshev weights cut the steps to a third.
+    Every score is within a relative `tolerance` of the exact one, which is certain once a step
+    changes no score by more than that share of the teleport term.
     """
     links = _both_ways(materialize(edges.toDF("a", "b", "weight")))
     nodes = materialize(
@@ -52,46 +48,24 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         return nodes.withColumn("score", F.lit(0.0))
     teleport = (1 - damping) / node_count
     share = F.col("weight") / F.col("strength") * damping
-    # A flow of share 0 from each node to itself carries its own figures through the aggregate.
+    # A flow of share 0 from each node to itself carries its old score through the aggregate.
     flows = materialize(
         lookup(links, nodes, ["node"])
         .select("node", "neighbour", share.alias("share"))
         .union(nodes.select("node", "node", F.lit(0.0)))
     )
-    start = teleport + damping * F.col("strength") / total_strength
-    state = nodes.select("node", start.alias("guess"), start.alias("score"))
-    weights = _chebyshev_weights(damping)
+    score = teleport + F.sum(F.col("score") * F.col("share"))
+    old_score = F.max(F.when(F.col("node") == F.col("neighbour"), F.col("score")))
+    step = [score.alias("score"), F.abs(score - old_score).alias("change")]
+    # Without teleporting, scores would follow the strengths, so that is a close first guess.
+    guess = teleport + damping * F.col("strength") / total_strength
+    state = nodes.select("node", guess.alias("score"))
     while True:
-        for weight in islice(weights, _STEPS_PER_PLAN):
-            state = _rank_step(state, flows, teleport, weight)
+        for _ in range(_STEPS_PER_PLAN):
+            state = flows.join(state, "node").groupBy(F.col("neighbour").alias("node")).agg(*step)
         state = materialize(state)
-        if state.where(F.col("residual") > tolerance * teleport).isEmpty():
-            return nodes.join(state.select("node", "score"), "node")
-
-
-def _rank_step(state: DataFrame, flows: DataFrame, teleport: float, weight: float) -> DataFrame:
-    """Make each `guess` the `score`, measure its residual and extrapolate the next guess."""
-    inflow = f"({teleport!r}D + sum(guess * share))"
-    own_guess = "max(IF(node = neighbour, guess, NULL))"
-    own_score = "max(IF(node = neighbour, score, NULL))"
-    return (
-        flows.join(state, "node")
-        .groupBy("neighbour")
-        .agg(
-            F.expr(f"{own_score} + {weight!r}D * ({inflow} - {own_score}) AS guess"),
-            F.expr(f"{own_guess} AS score"),
-            F.expr(f"abs({inflow} - {own_guess}) AS residual"),
-        )
-        .withColumnRenamed("neighbour", "node")
-    )
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+        if state.where(F.col("change") > tolerance * teleport).isEmpty():
+            return nodes.join(state.drop("change"), "node")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -48,8 +48,12 @@ def clean_orders(raw: DataFrame, medians: DataFrame | Sized | None = None) -> Da
     The medians come from the same rows unless others are given. Repeated orders stay, and ids and
     products are left as written.
     """
-    medians = product_medians(raw) if medians is None else medians
-    return fill_from(typed_orders(raw), "amount", medians, "product")
+    return fill_amounts(typed_orders(raw), product_medians(raw) if medians is None else medians)
+
+
+def fill_amounts(orders: DataFrame, medians: DataFrame | Sized) -> DataFrame:
+    """Give orders without an amount their product's median. Without one, the amount stays null."""
+    return fill_from(orders, "amount", medians, "product")
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:

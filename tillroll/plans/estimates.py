@@ -55,7 +55,10 @@ def approx_active_customers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFr
     """
     daily = dated_purchases(orders).groupBy(F.col("order_date").alias("as_of")).agg(_buyer_sketch())
     daily = materialize(daily)
-    calendar = daily.select(each_day(F.min("as_of"), F.max("as_of")).alias("as_of"))
+    first, last = F.min("as_of"), F.max("as_of")
+    calendar = daily.select(
+        first.alias("first"), each_day(F.date_sub(first, days), last).alias("as_of")
+    )
     block = Window.partitionBy(F.floor(F.unix_date("as_of") / (days + 1)))
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -63,11 +66,9 @@ def approx_active_customers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFr
         frame = so_far.orderBy(order)
         return F.when(F.count("buyers").over(frame) > 0, F.hll_union_agg("buyers").over(frame))
 
-    days_of_blocks = calendar.join(daily, "as_of", "left")
-    heads = days_of_blocks.select("as_of", merged(F.asc("as_of")).alias("head"))
-    tails = days_of_blocks.select(
-        F.date_add("as_of", days).alias("as_of"), merged(F.desc("as_of")).alias("tail")
-    )
+    gapless = calendar.join(daily, "as_of", "left")
+    heads = gapless.where("as_of >= first").select("as_of", merged(F.asc("as_of")).alias("head"))
+    tails = gapless.select(merged(F.desc("as_of")), F.date_add("as_of", days)).toDF("tail", "as_of")
     active = F.hll_sketch_estimate(F.coalesce(F.hll_union("head", "tail"), "head", "tail"))
     return heads.join(tails, "as_of", "left").select(
         "as_of", F.coalesce(active, F.lit(0)).alias("approx_active")

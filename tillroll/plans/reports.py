@@ -88,20 +88,25 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_spend(
-    lines: DataFrame, customers: DataFrame, as_of: Column | date, days: int = CHURN_DAYS
-) -> DataFrame:
-    """Spend, last order and churn of every buyer. An unknown id has no name or region."""
+def buyer_activity(lines: DataFrame, as_of: Column | date, days: int = CHURN_DAYS) -> DataFrame:
+    """Completed rows, spend, last order, days since and churn flag of every buyer."""
     return (
         customer_totals(lines)
-        .join(customers.select("customer_id", "name", "region"), "customer_id", "left")
-        .select("customer_id", "name", "region", "order_rows", "total_spend", "last_order_date")
+        .drop("order_count")
         .withColumn("days_inactive", F.datediff(F.lit(as_of), "last_order_date"))
         .transform(flag_churn, as_of, days)
         .transform(as_doubles)
     )
 
 
+def customer_spend(
+    lines: DataFrame, customers: DataFrame, as_of: Column | date, days: int = CHURN_DAYS
+) -> DataFrame:
+    """`buyer_activity` with each customer's name and region, which are null for an unknown id."""
+    details = customers.select("customer_id", "name", "region")
+    return details.join(buyer_activity(lines, as_of, days), "customer_id", "right")
+
+
 def top_customers(
     lines: DataFrame,
     customers: DataFrame,

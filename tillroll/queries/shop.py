@@ -50,7 +50,7 @@ class Shop:
     @cached_property
     def orders(self) -> DataFrame:
         """Clean orders."""
-        return cleaning.clean_orders(self.raw_orders, self.medians)
+        return cleaning.fill_amounts(self.typed_orders, self.medians)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -63,8 +63,13 @@ class Shop:
         return reports.anchor_date(self.typed_orders).scalar()
 
     @cached_property
-    def spend(self) -> DataFrame:
+    def buyers(self) -> DataFrame:
         """Spend and churn of every buyer."""
+        return reports.buyer_activity(self.sales, self.anchor)
+
+    @cached_property
+    def spend(self) -> DataFrame:
+        """The buyers with their name and region."""
         return reports.customer_spend(self.sales, self.customers, self.anchor)
 
     @cached_property

@@ -53,7 +53,8 @@ class AppendTable:
         """The rows of the given batches, each with its `batch` number."""
         schema = schema_of(self.schema, batch=COUNT)
         if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
         folders = [child(self.path, f"batch={number}") for number in batches]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 

@@ -13,6 +13,8 @@ from tillroll.sources.folders import child
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which the reader would then drop from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
