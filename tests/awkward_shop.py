@@ -104,7 +104,8 @@ def _uploads(random: Random) -> list[tuple]:
     files = [("orders", content) for content in refused]
     files += [(None, f"{header}\n,,,,,\n"), ("invoices", None), ("products", "product_id\nP1")]
     files.append(("customers", '\ncustomer_id,name,email,region,signup_date\n""\n \nC1,5" tall,,,'))
-    return files + [(dataset, _csv_text(random, dataset)) for dataset in list(DATASETS) * 6]
+    files += [(dataset, _csv_text(random, dataset)) for dataset in list(DATASETS) * 6]
+    return files + files[:2] + files[-2:] * 2
 
 
 def _csv_text(random: Random, dataset: str) -> str:

@@ -18,6 +18,7 @@ from tillroll.schemas import TABLES
 
 AS_IF_LARGE = {
     "spark.tillroll.smallBytes": "-1",
+    "spark.tillroll.tinyBytes": "-1",
     "spark.tillroll.broadcastBytes": "-1",
     "spark.tillroll.taskRows": "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

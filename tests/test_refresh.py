@@ -2,11 +2,13 @@
 
 import csv
 import json
+import math
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.awkward_shop import awkward_tables
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from tillroll.cli import main
 from tillroll.functions.cells import MISSING_MARKERS
 from tillroll.jobs import refresh
@@ -107,22 +109,24 @@ def test_a_bad_input_stops_the_refresh_before_anything_is_written(spark, raw_dir
     assert not (tmp_path / "out").exists()
 
 
-def test_the_cleaning_report_counts_rows_and_nulls_as_read_and_as_stored(spark, awkward_dir):
+def test_the_cleaning_report_counts_rows_and_nulls_as_read_and_as_stored(
+    spark, awkward_dir, tmp_path
+):
+    def as_read(cell):
+        is_missing = not math.isfinite(cell) if isinstance(cell, float) else cell in MISSING_MARKERS
+        return None if is_missing else cell
+
+    tables = {name: [map(as_read, row) for row in rows] for name, rows in awkward_tables().items()}
+    read_dir = write_tables(tmp_path, **tables)
     expected = []
-    for table, source in (("customers", "write_csv"), ("orders", "read_csv")):
-        raw, clean = (
-            run_sql(awkward_dir, f"-- uses: {name}\nFROM {name}") for name in (source, f"clean_{table}")
-        )
+    for table in ("customers", "orders"):
+        raw = run_sql(read_dir, f"FROM raw_{table}")
+        clean = run_sql(read_dir, f"-- uses: clean_{table}\nFROM clean_{table}")
         counts = raw.num_rows, clean.num_rows, raw.num_rows - clean.num_rows
         for name in clean.column_names:
-            missing = sum(cell in (None, *MISSING_MARKERS) for cell in raw.to_pydict().get(name, []))
-            expected.append((table, name, *counts, missing, clean[name].null_count))
-    report = {row[:2]: row for row in rows_of(loading.run_cleaning(spark, awkward_dir))}
-    assert len(report) == 13
-    for row in expected:
-        # In CSV an empty name is null, which can make another version of a customer win.
-        compared = 6 if row[:2] in (("customers", "name"), ("customers", "email")) else 7
-        assert report[row[:2]][:compared] == row[:compared]
+            nulls_before = raw[name].null_count if name in raw.column_names else 0
+            expected.append((table, name, *counts, nulls_before, clean[name].null_count))
+    assert_same_rows(loading.run_cleaning(spark, awkward_dir), expected)
 
 
 def test_published_records_hold_the_reports_in_order(spark, awkward_dir, tmp_path):

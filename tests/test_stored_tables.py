@@ -1,6 +1,7 @@
 """Tables that are merged into or reloaded: any order, repeats and stops give the same rows."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillroll.queries.shop import Shop
 from tillroll.schemas import COUNT, TEXT, schema_of
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
 from tillroll.sources.csv_files import csv_path, read_report
-from tillroll.sources.folders import matching_paths, materialize, scratch_scope, shared_folder
+from tillroll.sources.folders import materialize, scratch_scope, shared_folder
 from tillroll.sources.tables import arrival_batches
 
 PAIRS = schema_of(key=TEXT, rows=COUNT)
@@ -64,9 +65,9 @@ def test_scratch_tables_are_shared_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
         (file, *_) = materialize(spark.range(3)).inputFiles()
-        assert shared_folder(spark).split(":")[-1] in file
-        assert matching_paths(spark, file)
-    assert not matching_paths(spark, file)
+        path = Path(urlparse(file).path)
+        assert path.exists() and path.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not path.exists()
     assert lasting.count() == 3
 
 

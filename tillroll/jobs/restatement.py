@@ -14,7 +14,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.medians import group_medians
 from tillroll.plans.cleaning import clean_customers, known_amounts, typed_orders
 from tillroll.plans.enrichment import join_products
-from tillroll.plans.reports import filter_status, regional_analysis
+from tillroll.plans.reports import filter_status, regional_report
 from tillroll.plans.revenue import region_moves
 from tillroll.schemas import COUNT, NUMBER, TEXT, schema_of
 from tillroll.sources.batch_tables import SnapshotTable, TotalsTable
@@ -102,8 +102,13 @@ class IncrementalRevenue:
 def restate_regions(
     lines: DataFrame, raw_customers: DataFrame, deliveries: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Replace the regional report by one that includes late customer rows; return what moved where."""
+    """Replace the regional report by one that knows the delivered customers; return what moved."""
     before = clean_customers(raw_customers)
-    after = clean_customers(raw_customers.union(deliveries.select(raw_customers.columns)))
-    store_report(regional_analysis(lines, after), "regional_analysis", out_dir)
-    return region_moves(lines, before, after)
+    merged = clean_customers(raw_customers.union(deliveries.select(raw_customers.columns)))
+    after = materialize(merged.select("customer_id", "region"))
+    moves = materialize(region_moves(lines, before, after))
+    stats = moves.groupBy(F.col("region_after").alias("region")).agg(
+        F.sum("order_count").alias("order_count"), money_sum("total_revenue").alias("total_revenue")
+    )
+    store_report(regional_report(stats, after), "regional_analysis", out_dir)
+    return moves

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.operators.sizing import Sized, sized
 from tillroll.sources.folders import materialize
 
 # Steps chained into one plan before the scores are stored and tested.
@@ -60,9 +61,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -
     # Without teleporting, scores would follow the strengths, so that is a close first guess.
     guess = teleport + damping * F.col("strength") / total_strength
     state = nodes.select("node", guess.alias("score"))
+    # Scores take less room than the nodes, so one check decides whether flows need a shuffle.
+    fits_broadcast = sized(nodes).fits_broadcast
     while True:
         for _ in range(_STEPS_PER_PLAN):
-            state = flows.join(state, "node").groupBy(F.col("neighbour").alias("node")).agg(*step)
+            sent = lookup(flows, Sized(state, fits_broadcast), ["node"], "inner")
+            state = sent.groupBy(F.col("neighbour").alias("node")).agg(*step)
         state = materialize(state)
         if state.where(F.col("change") > tolerance * teleport).isEmpty():
             return nodes.join(state.drop("change"), "node")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import equi_join, lookup
-from tillroll.operators.sizing import is_small
+from tillroll.operators.sizing import TINY_BYTES, is_small
 from tillroll.sources.folders import materialize
 
 Order = Sequence[Column | str]
@@ -26,7 +26,7 @@ def with_running_totals(
     rows: DataFrame, order: Order, terms: Mapping[str, Column], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each named non-null term, its sum over the group's rows up to and including this."""
-    if is_small(rows):
+    if is_small(rows, TINY_BYTES):
         whole = _so_far(keys, order)
         return rows.withColumns({name: F.sum(term).over(whole) for name, term in terms.items()})
     blocks = _in_blocks(rows, [*keys, *order])
@@ -52,7 +52,7 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the row before in the group, null for the first."""
     value = F.struct(*columns)
-    if is_small(rows):
+    if is_small(rows, TINY_BYTES):
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumn("previous", F.lag(value).over(whole))
     blocks = _in_blocks(rows, [*keys, *order])

@@ -22,6 +22,8 @@ class Limit:
 
 # Planned size, in stored bytes, up to which a table is taken as small without measuring it.
 SMALL_BYTES = Limit("spark.tillroll.smallBytes", 8 * 2**20)
+# Planned size up to which a table is sorted whole by one task: a report, not a customer list.
+TINY_BYTES = Limit("spark.tillroll.tinyBytes", 32 * 2**10)
 # Measured size, uncompressed, up to which a table is broadcast.
 BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 64 * 2**20)
 # Rows of one key that one task may be given.
@@ -36,10 +38,10 @@ class Sized:
     fits_broadcast: bool
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, limit: Limit = SMALL_BYTES) -> bool:
     """Whether the planner can tell from file sizes alone, without a job, that `rows` is small."""
     planned = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(planned) <= SMALL_BYTES.of(rows)
+    return int(planned) <= limit.of(rows)
 
 
 def sized(rows: DataFrame) -> Sized:

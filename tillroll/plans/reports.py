@@ -143,8 +143,13 @@ def category_performance(lines: DataFrame) -> DataFrame:
 
 def regional_analysis(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders, revenue and revenue per customer for every region, with sales or not."""
+    return regional_report(region_order_stats(lines, customers), customers)
+
+
+def regional_report(stats: DataFrame, customers: DataFrame) -> DataFrame:
+    """The regional report from each selling region's `order_count` and `total_revenue`."""
     return (
-        join_region_stats(region_customer_counts(customers), region_order_stats(lines, customers))
+        join_region_stats(region_customer_counts(customers), stats)
         .transform(zero_fill, ["order_count", "total_revenue"])
         .transform(add_ratio, "total_revenue", "customer_count", "avg_revenue_per_customer")
         .transform(as_doubles)

@@ -74,6 +74,17 @@ def unmatched_product_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return products.unmatched_product_suggestions(shop.orders, shop.products)
 
 
+def unmatched_customer_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer probably meant by each ordering id that matches none, with its revenue."""
+    shop = Shop(spark, data_dir)
+    return audits.unmatched_customer_suggestions(shop.orders, shop.raw_customers)
+
+
+def resent_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier file, and how many records they would load twice."""
+    return audits.resent_upload_audit(Shop(spark, data_dir).table("csv_uploads"))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose amount is far from what is usual for their product."""
     return amounts.amount_outliers(Shop(spark, data_dir).raw_orders)

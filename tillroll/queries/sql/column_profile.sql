@@ -12,10 +12,11 @@ WITH texts AS (
            unnest([product_id, product_name, category])
     FROM raw_products
 ), numbers AS (
-    SELECT 'raw_orders' AS table_name, 'amount' AS column_name, nullif(amount, 'NaN') AS cell
+    SELECT 'raw_orders' AS table_name, 'amount' AS column_name,
+           if(isnan(amount), NULL, amount) AS cell
     FROM raw_orders
     UNION ALL
-    SELECT 'raw_products', 'unit_price', nullif(unit_price, 'NaN') FROM raw_products
+    SELECT 'raw_products', 'unit_price', if(isnan(unit_price), NULL, unit_price) FROM raw_products
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, count(*) FILTER (bare = '') AS blank_count,

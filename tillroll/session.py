@@ -31,3 +31,8 @@ def build_session(
         chosen["spark.ui.showConsoleProgress"] = "false"
     chosen.update(settings or {})
     return SparkSession.builder.appName("tillroll").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -29,21 +29,24 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; only those below `before` if given."""
-        markers = matching_paths(self.spark, child(self.path, "batch=*", "_SUCCESS"))
+        markers = matching_paths(self.spark, self.path, "batch=*/_SUCCESS")
         numbers = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def is_finished(self, batch: int) -> bool:
+        """Whether the batch has been stored whole."""
+        return bool(matching_paths(self.spark, self.path, f"batch={batch}/_SUCCESS"))
+
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch unless it is finished already, replacing what a stopped attempt left."""
-        folder = child(self.path, f"batch={batch}")
-        if not matching_paths(self.spark, child(folder, "_SUCCESS")):
+        if not self.is_finished(batch):
             typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
             writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(folder, mode="overwrite")
+            writer.parquet(child(self.path, f"batch={batch}"), mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch."""

@@ -13,6 +13,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import is_local
+
 _RUN = uuid.uuid4().hex
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -65,9 +67,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    filesystem, path = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside `folder` that match a glob pattern."""
+    filesystem, path = _locate(spark, child(folder, pattern))
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 

@@ -7,20 +7,18 @@ repeats after a stop reads the same earlier state and is stored once.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import is_local
 from tillroll.sources.batch_tables import AppendTable
 from tillroll.sources.folders import child, scratch_scope
 
-# State that never expires belongs on disk, not on the heap. The session's own choice goes first.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -55,14 +53,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_batch)
         )
-        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
+        with _state_defaults(self.spark):
             return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
@@ -84,10 +76,31 @@ class StatefulJob(StreamJob):
     table: AppendTable
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
+        if self.table.is_finished(batch):
             # The rows are stored already, but the state advances only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         self.table.write(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a query starts and copies the settings, fill in those that the session leaves open."""
+    # State that never expires belongs on disk, not on the heap.
+    defaults = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every partition opens a store of its own, and 200 of them would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
