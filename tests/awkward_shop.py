@@ -13,11 +13,13 @@ from tillroll.schemas import DATASETS
 
 HOT_CUSTOMER, HOT_PRODUCT, HOT_ORDER = "C07", "Kettle", "O-hot"
 
-_NAMES = ["Ada", "ada", " Bo\t", "Émile", "zed", "Ka, \"Jr\"", "two\nlines", "50% Coast", "", " ", None]
+_NAMES = ["Ada", "ada", " Bo\t", "Émile", "zed", 'Ka, "Jr"', "two\nlines", "50% Coast"]
+_NAMES += ["", " ", None]
 _REGIONS = ["North Coast", "North Coast", " Évora\x1f", "north coast", "Hills", "nan", "", None]
 _STATUSES = ["completed"] * 9 + ["done", " COMPLETED\xa0", "refund", "Refunded", "canceled"]
 _STATUSES += ["in progress", "Pending", None, "Done", " ", "on hold"]
-_BAD_DATES = [None, "31/02/2024", "2024-05-15 10:00:00", " 2024-05-15", "1/2/24", "2024-05-15\n", "?"]
+_BAD_DATES = [None, "31/02/2024", "2024-05-15 10:00:00", " 2024-05-15"]
+_BAD_DATES += ["1/2/24", "2024-05-15\n", "?"]
 _ODD_AMOUNTS = [None, None, None, nan, inf, -inf, 0.0, -0.0, -25.5, 99999.99]
 
 PRODUCTS = [
@@ -65,9 +67,11 @@ def _customer_id(random: Random, count: int) -> str | None:
 def _order(random: Random, order_id: str) -> tuple:
     day = date(2024, 1, 1) + timedelta(days=random.choice([*range(150), *range(220, 700)]))
     layouts = [f"{day}", f"{day:%d/%m/%Y}", f"{day.day}/{day.month}/{day.year}", f"{day:%m-%d-%Y}"]
-    others = ["Lamp", 'Tray, 6"', "Rake", "Sock"] * 3 + ["Crème Pot", "Unpriced", "lamp ", "Rkae", None]
+    others = ["Lamp", 'Tray, 6"', "Rake", "Sock"] * 3
+    others += ["Crème Pot", "Unpriced", "lamp ", "Rkae", None]
     product = HOT_PRODUCT if random.random() < 1 / 3 else random.choice(others)
-    amount = random.randrange(1500, 4500) / 100 if random.random() < 0.8 else random.choice(_ODD_AMOUNTS)
+    is_sound = random.random() < 0.8
+    amount = random.randrange(1500, 4500) / 100 if is_sound else random.choice(_ODD_AMOUNTS)
     return (
         order_id if random.random() < 0.88 else None,
         _customer_id(random, 60),
@@ -81,7 +85,8 @@ def _order(random: Random, order_id: str) -> tuple:
 def _customer(random: Random, count: int) -> tuple:
     mailbox = f"user{random.randrange(150)}"
     emails = [f"{mailbox}@shop.example", f" {mailbox.upper()}@Shop.Example", f"{mailbox}@post.test"]
-    emails += ["none@till.invalid"] * 2 + [f"{mailbox}@nodot", f"a.b@c.d@{mailbox}", "@", " NaN", None]
+    emails += ["none@till.invalid"] * 2
+    emails += [f"{mailbox}@nodot", f"a.b@c.d@{mailbox}", "@", " NaN", None]
     dates = ["2023-03-03", "2023-3-3", "2024-04-01", "2024-09-30", "2025-02-01", "03/03/2023", None]
     choices = [_NAMES, emails, _REGIONS, dates]
     return _customer_id(random, count), *map(random.choice, choices)
@@ -92,7 +97,7 @@ def _deliveries(random: Random, rows: list[tuple]) -> list[tuple]:
     ids = random.sample(range(1000, 9000), len(rows))
     start = datetime(2026, 1, 25)
     times = [
-        start + timedelta(hours=12 * random.randrange(30), microseconds=random.choice([0, 0, 1, -1]))
+        start + timedelta(days=random.randrange(30) / 2, microseconds=random.choice([0, 0, 1, -1]))
         for _ in rows
     ]
     return [(number, time, *row) for number, time, row in zip(ids, times, rows)]
@@ -100,7 +105,8 @@ def _deliveries(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _uploads(random: Random) -> list[tuple]:
     header = ",".join(DATASETS["orders"].names)
-    refused = [None, "", "\ufeff", "\r\n\n", header, f"\ufeff{header}\r\n\r\n", "order_id,amount\nO1,5\n"]
+    refused = [None, "", "﻿", "\r\n\n", header, f"﻿{header}\r\n\r\n"]
+    refused.append("order_id,amount\nO1,5\n")
     files = [("orders", content) for content in refused]
     files += [(None, f"{header}\n,,,,,\n"), ("invoices", None), ("products", "product_id\nP1")]
     files.append(("customers", '\ncustomer_id,name,email,region,signup_date\n""\n \nC1,5" tall,,,'))
@@ -110,9 +116,11 @@ def _uploads(random: Random) -> list[tuple]:
 
 def _csv_text(random: Random, dataset: str) -> str:
     names = random.sample([*DATASETS[dataset].names, "remark"], len(DATASETS[dataset]) + 1)
-    texts = ["plain", " padded ", "a,b", 'say "hi"', '"', "one\r\ntwo", "x\n\ny", "back\\", "#1", "e\u0301"]
+    texts = ["plain", " padded ", "a,b", 'say "hi"', '"']
+    texts += ["one\r\ntwo", "x\n\ny", "back\\", "#1", "é"]
     numbers = ["12.5", " -3 ", "+.5", "1e3", "7.", "1,299.00", "12d", "Infinity", "1e999", "0x10"]
-    pools = {"amount": numbers, "unit_price": numbers, "product_id": ["P1", "P2", "P8", "P77", "p1"]}
+    ids = ["P1", "P2", "P8", "P77", "p1"]
+    pools = {"amount": numbers, "unit_price": numbers, "product_id": ids}
     text = io.StringIO()
     ending = random.choice(["\n", "\r\n"])
     quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])

@@ -47,8 +47,8 @@ def test_only_orders_without_both_ids_are_dropped(spark):
 
 
 def test_gaps_take_the_median_of_kept_rows_of_any_status(spark, either_size):
-    known = [order(amount=10.0), order(amount=20.01, status="refund"), order(None, None, amount=9e9)]
-    known.append(order(product=None, amount=5.0))
+    known = [order(amount=10.0), order(amount=20.01, status="refund")]
+    known += [order(None, None, amount=9e9), order(product=None, amount=5.0)]
     gaps = [order("gap", amount=amount) for amount in (None, nan, inf)]
     gaps += [order("gap", product=product, amount=None) for product in ("Unpriced", None, "lamp")]
     cleaned = clean_orders(frame(spark, RAW_ORDERS, known + gaps)).where("order_id = 'gap'")

@@ -1,17 +1,19 @@
 """Reading and writing CSV files. The broken files are made up for the tests."""
 
+import csv
 from random import Random
 
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 from tillroll.schemas import NUMBER, TEXT, schema_of
 from tillroll.sources import csv_files
 from tillroll.sources.csv_files import read_csv, read_report, write_csv
 
 PRICES = schema_of(name=TEXT, price=NUMBER)
+AS_IF_OUTSIZED = {"spark.tillroll.csvFileBytes": "10", "spark.sql.files.maxPartitionBytes": "1500"}
 
 
 @pytest.mark.parametrize(
@@ -42,8 +44,35 @@ def test_columns_bind_by_name_and_markers_are_null(spark, tmp_path):
     records = ["\ufeffprice,note,name", '1.5,x,"Tray, 6"""', "nan,,NA", "", 'n/a,," a\\"', "2"]
     path.write_bytes("\r\n".join(records).encode())
     expected = [('Tray, 6"', 1.5), (None, None), (" a\\", None), (None, 2.0)]
-    for multi_line in (True, False):
-        assert rows_of(read_csv(spark, path, PRICES, multi_line=multi_line)) == expected
+    assert rows_of(read_csv(spark, path, PRICES)) == expected
+    with settings(spark, AS_IF_OUTSIZED):
+        assert_same_rows(read_csv(spark, path, PRICES), expected)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_an_outsized_file_with_line_breaks_in_cells_is_read_in_splits(
+    spark, tmp_path, caplog, either_size, ending
+):
+    random = Random(11)
+    pieces = ["a", "é", " ", ",", '"', "\n", "\n\n", "name,price", "\nLamp,1\n"]
+    rows = [("".join(random.choices(pieces, k=random.randrange(1, 6))), n / 2) for n in range(600)]
+    rows.append(("many\n" * 900, 0.0))
+    for name, part in (("a.csv", rows[:50]), ("b.csv", rows[50:])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=ending).writerows([PRICES.names, [], *part])
+    with settings(spark, AS_IF_OUTSIZED):
+        assert_same_rows(read_csv(spark, tmp_path, PRICES), rows)
+    assert "one task" not in caplog.text
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_stray_quotes_leave_an_outsized_file_to_one_task(spark, tmp_path, caplog, strays):
+    path = tmp_path / "prices.csv"
+    path.write_text("name,price\n" + 'Tray 6",1\n' * strays + '"two\nlines",2\n')
+    with settings(spark, AS_IF_OUTSIZED):
+        rows = rows_of(read_csv(spark, path, PRICES))
+    assert rows == [('Tray 6"', 1.0)] * strays + [("two\nlines", 2.0)]
+    assert "one task" in caplog.text
 
 
 def test_parts_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path):

@@ -75,7 +75,8 @@ def test_month_keys_are_padded(check):
 
 
 def test_synonyms_are_case_sensitive_but_valid_statuses_are_not(check):
-    completed = dict.fromkeys(["done", " done\t", "finished", "COMPLETED", "Completed"], "completed")
+    spellings = ["done", " done\t", "finished", "COMPLETED", "Completed"]
+    completed = dict.fromkeys(spellings, "completed")
     others = {"canceled": "cancelled", "refund": "refunded", "in progress": "pending"}
     unknown = {"Done": "Done", " CANCELED ": "CANCELED", " ": ""}
     check(status.standard_status, completed | others | unknown | {None: "pending"})

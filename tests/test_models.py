@@ -10,7 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, customer, order, rows_of, run_sql, sample_data, write_tables
+from tests.support import (
+    assert_same_rows,
+    customer,
+    order,
+    rows_of,
+    run_sql,
+    sample_data,
+    write_tables,
+)
 from tillroll.models import buyers, forecast, orders, products
 from tillroll.plans.enrichment import join_products
 from tillroll.queries import predictions
@@ -48,7 +56,8 @@ def later_activity(data_dir: str) -> list[tuple]:
 
 def test_churn_is_ranked_and_calibrated(spark, data_dir, tmp_path):
     result = predictions.churn_prediction(spark, data_dir, tmp_path)
-    assert_same_rows(result.drop("churn_probability"), [row[:2] for row in later_activity(data_dir)])
+    labels = [row[:2] for row in later_activity(data_dir)]
+    assert_same_rows(result.drop("churn_probability"), labels)
     rows = result.toPandas()
     area = area_under_roc(rows.churned, rows.churn_probability)
     assert area >= 0.8
@@ -102,7 +111,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark):
     assert offered.keys() == earlier.keys()
     hits = popular_hits = 0
     for buyer, owned in earlier.items():
-        popular = [product for product in best_sellers[: len(owned) + 5] if product not in owned][:5]
+        popular = [name for name in best_sellers[: len(owned) + 5] if name not in owned][:5]
         assert sorted(offered[buyer].values()) == list(range(1, len(popular) + 1))
         assert all(product in votes and product not in owned for product in offered[buyer])
         hits += not later[buyer].isdisjoint(offered[buyer])
@@ -114,7 +123,9 @@ def test_learned_amounts_beat_the_median(spark, data_dir):
     result = predictions.learned_amount_imputation(spark, data_dir)
     roles = f"""
         -- uses: filled_orders, anchor_date
-        WITH history AS (SELECT * EXCLUDE (median_amount) FROM filled_orders WHERE delivery_id IS NULL)
+        WITH history AS (
+            SELECT * EXCLUDE (median_amount) FROM filled_orders WHERE delivery_id IS NULL
+        )
         SELECT order_id, customer_id, product, order_date,
                if(known_amount IS NULL, 'fill', 'test'), known_amount, median_amount
         FROM history JOIN (
@@ -126,7 +137,8 @@ def test_learned_amounts_beat_the_median(spark, data_dir):
     assert_same_rows(result.drop("predicted_amount"), run_sql(data_dir, roles))
     rows = result.toPandas()
     assert np.isfinite(rows.predicted_amount).all() and (rows.predicted_amount > 0).all()
-    errors = np.log(rows[["predicted_amount", "median_amount"]].div(rows.known_amount, axis=0)).abs()
+    ratios = rows[["predicted_amount", "median_amount"]].div(rows.known_amount, axis=0)
+    errors = np.log(ratios).abs()
     assert errors.predicted_amount.mean() <= 0.9 * errors.median_amount.mean()
 
 
@@ -148,7 +160,8 @@ def test_the_forecast_is_no_worse_than_repeating_a_week(spark, data_dir):
     daily = """
         -- uses: sales, anchor_date
         SELECT category, order_date, coalesce(sum(money), 0)::DOUBLE, (FROM anchor_date)
-        FROM sales WHERE category IS NOT NULL AND order_date IS NOT NULL GROUP BY category, order_date
+        FROM sales WHERE category IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY category, order_date
     """
     days = rows_of(run_sql(data_dir, daily))
     anchor = days[0][3]
@@ -161,9 +174,9 @@ def test_the_forecast_is_no_worse_than_repeating_a_week(spark, data_dir):
     ]
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row[3] < np.inf for row in rows)
-    tested = [(category, (day - anchor).days, *rest) for category, day, *rest in rows if day <= anchor]
+    tested = [(key, (day - anchor).days, *rest) for key, day, *rest in rows if day <= anchor]
     error = sum(abs(actual - predicted) for _, _, actual, predicted in tested)
-    repeated = sum(abs(actual - revenue[category, (n + 27) % 7 - 34]) for category, n, actual, _ in tested)
+    repeated = sum(abs(actual - revenue[key, (n + 27) % 7 - 34]) for key, n, actual, _ in tested)
     assert error <= 1.1 * repeated
 
 
@@ -174,8 +187,10 @@ def test_categories_are_learned_from_names(spark, data_dir):
         SELECT product,
                CASE WHEN min(category) IS NULL THEN 'fill'
                     WHEN length(product) % 5 = 0 THEN 'test' ELSE 'train' END,
-               min(category), coalesce(sum(amount::DECIMAL(24, 4)) FILTER (status = 'completed'), 0)::DOUBLE
-        FROM (FROM clean_orders UNION ALL BY NAME SELECT product_name AS product, category FROM raw_products)
+               min(category),
+               coalesce(sum(amount::DECIMAL(24, 4)) FILTER (status = 'completed'), 0)::DOUBLE
+        FROM (FROM clean_orders
+              UNION ALL BY NAME SELECT product_name AS product, category FROM raw_products)
         WHERE product IS NOT NULL GROUP BY product
     """
     assert_same_rows(result.drop("predicted_category"), run_sql(data_dir, texts))
@@ -244,7 +259,8 @@ def test_planted_duplicates_are_linked_and_merged(spark, tmp_path):
     ]
     accounts[300:] = [(*row[:2], "none@till.invalid", *row[3:]) for row in accounts[300:]]
     for n, (_, name, email, region, _) in enumerate(accounts[:90]):
-        variants = [(", ".join(name.upper().split()[::-1]), email), (slip(name), email), (name, slip(email))]
+        turned = ", ".join(name.upper().split()[::-1])
+        variants = [(turned, email), (slip(name), email), (name, slip(email))]
         accounts.append(customer(f"B{n:03}", *variants[n % 3], region if n else None, "2024-02-02"))
     bought = [order(customer_id=row[0], product=f"Item {int(row[0][1:]) % 40}") for row in accounts]
     accounts += [customer(None), customer("nameless", None, None, None, None)]
@@ -256,8 +272,9 @@ def test_planted_duplicates_are_linked_and_merged(spark, tmp_path):
     assert all(person == f"A{account[1:]}" for account, person in linked.items())
     assert len(linked) >= 0.95 * 90
     assert persons.count() == len(owners) - len(linked)
+    latest_name, email, known_region = accounts[500][1], accounts[0][2], people[0][2]
     assert rows_of(persons.where("person_id = 'A000'")) == [
-        ("A000", 2, accounts[500][1], accounts[0][2], True, people[0][2], date(2023, 1, 10), 2, 20.0)
+        ("A000", 2, latest_name, email, True, known_region, date(2023, 1, 10), 2, 20.0)
     ]
 
 
@@ -275,7 +292,8 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, query):
 
 
 def test_a_shop_with_one_odd_order_still_gets_answers(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_orders=[order(product="", amount=-1.0), order(None, None)])
+    odd_orders = [order(product="", amount=-1.0), order(None, None)]
+    data_dir = write_tables(tmp_path, raw_orders=odd_orders)
     assert rows_of(predictions.customer_segments(spark, data_dir)) == [("C1", 0.0, 0.0, 0.0, 0)]
     predicted = predictions.product_category_prediction(spark, data_dir)
     assert rows_of(predicted) == [("", "fill", None, None, -1.0)]

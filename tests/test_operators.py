@@ -47,7 +47,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
 
 
 def test_a_table_is_broadcast_only_if_it_measures_small(spark):
-    rows = frame(spark, "word string, parts array<string>", [("x" * 500, ["y" * 500]), (None, None)])
+    rows = frame(spark, "word string, tags array<string>", [("x" * 500, ["y" * 500]), (None, None)])
     for limit, fits in (("1000", False), ("1100", True)):
         limits = {"spark.tillroll.smallBytes": "-1", "spark.tillroll.broadcastBytes": limit}
         with settings(spark, limits):

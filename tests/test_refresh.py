@@ -34,7 +34,10 @@ Done,O4,C1,Rake,7,2024-07-01
 completed,O5,,Sofa,100,never
 completed,,,Lamp,999,2024-01-01
 """,
-    "products.csv": "product_id,product_name,category,unit_price\nP1,Lamp,Home,12\nP2,Rake,Yard,7\n",
+    "products.csv": """product_id,product_name,category,unit_price
+P1,Lamp,Home,12
+P2,Rake,Yard,7
+""",
 }
 
 
@@ -179,5 +182,6 @@ def test_the_command_line_runs_the_jobs_in_turn(spark, raw_dir, tmp_path, capsys
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "churn_history" in capsys.readouterr().out
-    assert main(["query", "monthly_revenue", "--data-dir", awkward_dir, "--out-dir", str(tmp_path)]) == 0
+    folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path)]
+    assert main(["query", "monthly_revenue", *folders]) == 0
     assert stored(tmp_path, "monthly_revenue")[-1][0] == "NaT"

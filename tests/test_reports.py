@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, customer, frame, order, rows_of
+from tests.support import customer, frame, order, rows_of
 from tillroll.plans import customers as customer_plans
 from tillroll.plans import dashboard, reports
 from tillroll.plans.cleaning import clean_customers, clean_orders, typed_orders
@@ -99,7 +99,8 @@ def test_category_figures_round_to_even_and_skip_nulls_separately(report):
 
 
 def test_regions_without_sales_stay_and_unmatched_orders_count_nowhere(report):
-    customers = [customer(), customer("C2"), customer("C3", region=None), customer(None, region="Ö")]
+    customers = [customer(), customer("C2"), customer("C3", region=None)]
+    customers.append(customer(None, region="Ö"))
     orders = [order(amount=10.01), order(customer_id="ghost"), order(customer_id=None)]
     assert report("regional_analysis", orders, customers) == [
         ("North", 2, 1, 10.01, 5.0),
@@ -117,12 +118,13 @@ def test_a_nameless_top_spender_is_not_replaced_by_the_next(spark):
 
 def test_the_undated_month_passes_only_an_open_end(spark):
     months = frame(spark, "order_year_month string", [("2024-01",), ("2024-02",), ("NaT",)])
-    assert rows_of(dashboard.filter_month_range(months, start="2024-02")) == [("2024-02",), ("NaT",)]
+    assert rows_of(dashboard.filter_month_range(months, "2024-02")) == [("2024-02",), ("NaT",)]
     assert rows_of(dashboard.filter_month_range(months, "", "2024-01")) == [("2024-01",)]
 
 
 def test_search_is_literal_and_stays_within_one_field(spark):
-    rows = frame(spark, "name string, region string", [("5%", None), ("Émile", "Coast"), (None, None)])
+    people = [("5%", None), ("Émile", "Coast"), (None, None)]
+    rows = frame(spark, "name string, region string", people)
     hits = {text: dashboard.search_rows(rows, text).count() for text in ("", "%", "_", "éM", "eco")}
     assert hits == {"": 3, "%": 1, "_": 0, "éM": 1, "eco": 0}
 

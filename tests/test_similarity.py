@@ -19,7 +19,7 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def all_similar(texts: dict, threshold: float) -> dict:
-    pieces = {key: {text[at : at + 3] for at in range(len(text) - 2)} for key, text in texts.items()}
+    pieces = {key: set(zip(text, text[1:], text[2:])) for key, text in texts.items()}
     scores = {
         (a, b): len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])
         for a, b in combinations(sorted(texts), 2)

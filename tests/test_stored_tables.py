@@ -45,7 +45,8 @@ def test_a_batch_counts_only_when_finished_and_only_once(spark, tmp_path):
 
 def test_keys_are_replaced_across_full_copies(spark, tmp_path, either_size):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
-    batches = [[("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)], [("a", 1)], [("c", 2)], [(None, 3)]]
+    start = [("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)]
+    batches = [start, [("a", 1)], [("c", 2)], [(None, 3)]]
     for number, rows in enumerate(batches):
         table.write(frame(spark, PAIRS, rows), number)
     assert_same_rows(table.read(), [("a", 1), ("b", 0), ("b", 0), ("c", 2), (None, 3)])
@@ -97,6 +98,11 @@ def test_orders_merge_in_any_order(spark, shop, tmp_path, either_size):
     assert_same_rows(store.set_aside.read(), feed.where(F.isnull("order_id")))
 
 
+def test_a_merge_needs_a_starting_table(spark, shop, tmp_path):
+    with pytest.raises(RuntimeError, match="starting rows"):
+        CustomerStore(spark, tmp_path).merge(shop.table("customer_feed"))
+
+
 def test_price_lists_merge_in_any_order(spark, shop, tmp_path):
     def preference(record: tuple) -> list:
         price = None if record[3] is None else -record[3]
@@ -160,6 +166,7 @@ def test_a_month_is_replaced_and_read_without_touching_the_others(spark, shop, t
 
     for file in before:
         file.write_text("unreadable")
-    assert_same_rows(store.read("2025-10", "2025-10"), shop.orders.where("order_year_month = '2025-10'"))
+    october = shop.orders.where("order_year_month = '2025-10'")
+    assert_same_rows(store.read("2025-10", "2025-10"), october)
     with pytest.raises(ValueError):
         store.replace_month(shop.orders, "2025-10/../..")

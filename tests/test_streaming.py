@@ -38,7 +38,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
 
     def store_and_die(job, rows, batch):
         store_batch(job, rows, batch)
-        raise RuntimeError("stopped for the test")
+        raise RuntimeError("a stop made up for the test")
 
     def run(query):
         tables = awkward_tables()
@@ -51,7 +51,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
             return query(spark, data_dir, out_dir)
 
         deliver(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="a stop"):
             patch.setattr(StreamJob, "_store_batch", store_and_die)
             deliver(1)
         return deliver(2), data_dir

@@ -66,7 +66,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Clean and analyse retail orders.")
+    parser = argparse.ArgumentParser("tillroll", description="Clean and analyse retail orders.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=None)

@@ -31,6 +31,12 @@ MISSING_MARKERS = (
     "null",
 )
 
+# The text of one cell. A quote opens a quoted part only at the start of a cell. The quantifiers are
+# possessive, which keeps matching linear and free of recursion on very long cells.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+QUOTED = f'"{QUOTED_TEXT}"'
+FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+
 # A cast alone would also accept Java's spellings, such as 12d and 0x1p3.
 _DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 

@@ -28,8 +28,8 @@ _MONEY_COLUMNS = ("amount", "total_revenue", "total_spend")
 def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean `customers.csv` and `orders.csv`, and return scans of the stored outputs by name.
 
-    These are `customers_clean`, `orders_clean`, the `cleaning_report` with rows and nulls before and
-    after, and the dates and statuses that could not be read, as `rejected_values`.
+    These are `customers_clean`, `orders_clean`, the `cleaning_report` with rows and nulls before
+    and after, and the dates and statuses that could not be read, as `rejected_values`.
     """
     inputs = run_together(
         spark, [partial(read_raw, spark, raw_dir, name) for name in ("customers", "orders")]
@@ -37,8 +37,9 @@ def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, D
     with scratch_scope(spark):
         # Cleaning looks at the rows several times; the text is parsed only once.
         customers, orders = run_together(spark, [partial(materialize, rows) for rows in inputs])
+        clean_customers = cleaning.clean_customers(customers)
         steps = {
-            "customers_clean": lambda: store_customers(cleaning.clean_customers(customers), out_dir),
+            "customers_clean": lambda: store_customers(clean_customers, out_dir),
             "orders_clean": lambda: store_orders(cleaning.clean_orders(orders), out_dir),
             "rejected_values": lambda: _report_rejects(orders, out_dir),
         }
@@ -81,7 +82,7 @@ def run_analysis(
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Clean, then analyse what was stored; return the size and money total of the six main outputs."""
+    """Clean, then analyse what was stored; return the size and money total of the six outputs."""
     # A bad catalogue must stop the run before the clean tables get ahead of the reports.
     read_raw(spark, raw_dir, "products")
     stored = run_cleaning(spark, raw_dir, out_dir) | run_analysis(spark, out_dir, raw_dir, out_dir)
@@ -90,7 +91,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, report_dir: str, out_dir: str) -> DataFrame:
-    """Write each stored report as JSON Lines in its order; return the records with their positions."""
+    """Write each stored report as JSON Lines in its order, and return the numbered records."""
     loaded = run_together(
         spark, [partial(read_report, spark, csv_path(report_dir, name), name) for name in REPORTS]
     )

@@ -70,8 +70,9 @@ def daily_figures(orders: DataFrame, day: Column, regions: Sized, categories: Si
 
 
 def learn_normal(history: DataFrame, regions: Sized, categories: Sized) -> DataFrame:
-    """Per segment of the raw order history: orders by weekday, the spread of amounts, fault rates."""
-    figures = materialize(daily_figures(history, parse_date(F.col("order_date")), regions, categories))
+    """Per segment of the raw orders: orders by weekday, the spread of amounts, and fault rates."""
+    day = parse_date(F.col("order_date"))
+    figures = materialize(daily_figures(history, day, regions, categories))
     latest = figures.agg(F.max("day")).scalar()
 
     def recent(col: str, where: Column | bool = True) -> Column:

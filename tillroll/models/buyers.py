@@ -29,7 +29,7 @@ _LOOK_BACK_DAYS = (30, 90, 365)
 
 
 def predict_churn(orders: DataFrame, cutoff: date | None, days: int = HOLDOUT_DAYS) -> Learned:
-    """Each earlier buyer's probability of no completed order from the cutoff on; a logistic model."""
+    """Each earlier buyer's chance of no completed order from the cutoff on; a logistic model."""
     snapshots = _snapshots(orders.withColumn("amount", F.lit(None)), cutoff, days)
     churned = F.col("later_orders") == 0
     rows = materialize(
@@ -90,13 +90,14 @@ def segment_customers(spend: DataFrame, segments: int = 5, seed: int = 1) -> Lea
     if not varying:
         return Learned(scaled.withColumn("segment", F.lit(0)), {"unexplained_share": None})
     vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(scaled)
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment").fit(vectors)
+    kmeans = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment")
+    model = kmeans.fit(vectors)
     unexplained = model.summary.trainingCost / (moments["customers"] * len(varying))
     return Learned(model.transform(vectors).drop("features"), {"unexplained_share": unexplained})
 
 
 def _snapshots(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:
-    """Per customer, their past and their next period, as of the cutoff and as of one period before."""
+    """Each customer's past and next period, as of the cutoff and as of one period before."""
     age = F.col("age")
     past, later = age > 0, age <= 0
     period = days + 1
@@ -132,6 +133,7 @@ def _fit_and_predict(snapshots: DataFrame, label: Column, family: str) -> DataFr
     training, held_out = described.where("NOT held_out"), described.where("held_out")
     seen = figures(training, rows=F.count("*"), mean=F.avg("label"), spread=F.var_pop("label"))
     if seen["rows"] <= len(inputs) or not seen["spread"]:
-        return held_out.withColumn("prediction", F.lit(0.5 if seen["mean"] is None else seen["mean"]))
+        constant = 0.5 if seen["mean"] is None else seen["mean"]
+        return held_out.withColumn("prediction", F.lit(constant))
     model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-2, maxIter=15)
     return model.fit(training).transform(held_out)

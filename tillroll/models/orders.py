@@ -97,7 +97,8 @@ def predict_refunds(orders: DataFrame, products: DataFrame, cutoff: date | None)
 def _typical_gap(training: DataFrame, key: str, gap: Column) -> DataFrame:
     """Per key, about the median of `gap`, drawn towards 0 when it rests on few orders."""
     effect = F.percentile_approx(gap, 0.5, 100) * F.count("*") / (F.count("*") + 0.5)
-    return materialize(training.where(F.isnotnull(key)).groupBy(key).agg(effect.alias(f"{key}_effect")))
+    groups = training.where(F.isnotnull(key)).groupBy(key)
+    return materialize(groups.agg(effect.alias(f"{key}_effect")))
 
 
 def _relative_risks(training: DataFrame, key: str, chance: Column) -> DataFrame:

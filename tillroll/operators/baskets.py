@@ -85,7 +85,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
         singles.select(F.array("item").alias("itemset"), "baskets"),
         pairs.select(F.array("item_a", "item_b").alias("itemset"), "baskets"),
     ]
-    seeds = pruned.select(F.array().cast("array<int>").alias("itemset"), F.col("items").alias("rest"))
+    seeds = pruned.select(F.array().cast("array<int>"), "items").toDF("itemset", "rest")
     extended = extend(still_growing(extend(seeds)))
     while not levels[-1].isEmpty():
         frequent = lookup(extended, levels[-1].select("itemset"), ["itemset"], "left_semi")
@@ -96,7 +96,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
 
 
 def _gram_counter(chunk_items: int) -> Callable:
-    """A task function that counts shared baskets. Nested, so workers need not import this package."""
+    """A task function that counts shared baskets; nested, so workers need not import it."""
 
     def totals(chunk: list[pa.Array]) -> Iterator[tuple]:
         lists = pa.concat_arrays(chunk)

@@ -86,7 +86,7 @@ def round_measures(rows: DataFrame, cols: Sequence[str], scale: int = 2) -> Data
 
 
 def add_ratio(rows: DataFrame, num: str, den: str, name: str) -> DataFrame:
-    """Add a total divided by a count, to two decimals with halves to even; null for a count of 0."""
+    """Add a total divided by a count, to two decimals with halves to even; null for count 0."""
     return rows.withColumn(name, rounded_average(F.col(num), F.col(den)))
 
 

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         followed = lookup(earlier, labels.toDF("label", "final"), ["label"])
         labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")))
-    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, groups, ["label"]).drop("label")
 
 

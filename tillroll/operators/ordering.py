@@ -50,7 +50,7 @@ def with_running_totals(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the row before in the group, null for the first."""
+    """Add `previous`: a struct of `columns` from the group's row before, null for its first."""
     value = F.struct(*columns)
     if is_small(rows, TINY_BYTES):
         whole = Window.partitionBy(*keys).orderBy(*order)

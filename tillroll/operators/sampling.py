@@ -18,7 +18,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     """
     cols = rows.columns
     fingerprint = F.xxhash64(F.lit(seed), *cols, *[F.isnull(name) for name in cols])
-    distinct = rows.groupBy(*cols).agg(F.count("*").alias("_copies")).withColumn("_hash", fingerprint)
+    distinct = rows.groupBy(*cols).agg(F.count("*").alias("_copies"), fingerprint.alias("_hash"))
 
     def gap(drawn):
         uniform = (F.shiftrightunsigned(F.xxhash64("_hash", drawn), 11) + 1) / 2.0**53

@@ -26,6 +26,8 @@ SMALL_BYTES = Limit("spark.tillroll.smallBytes", 8 * 2**20)
 TINY_BYTES = Limit("spark.tillroll.tinyBytes", 32 * 2**10)
 # Measured size, uncompressed, up to which a table is broadcast.
 BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 64 * 2**20)
+# Size up to which a CSV file is always left to one task.
+CSV_FILE_BYTES = Limit("spark.tillroll.csvFileBytes", 256 * 2**20)
 # Rows of one key that one task may be given.
 TASK_ROWS = Limit("spark.tillroll.taskRows", 500_000)
 

@@ -83,7 +83,7 @@ def sort_rows(customers: DataFrame, col: str = "total_spend", ascending: bool =
 
 
 def sortings(customers: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The list sorted by each of `cols` in both directions, named by `sort_column` and `ascending`."""
+    """The list sorted by each of `cols` both ways, named by `sort_column` and `ascending`."""
     lists = [
         sort_rows(customers, col, ascending).select(
             F.lit(col).alias("sort_column"),

@@ -37,7 +37,7 @@ def listed_names(products: DataFrame) -> DataFrame:
 
 
 def single_listings(products: DataFrame) -> DataFrame:
-    """One row per listed `product`, with its smallest category, for joins that must not multiply."""
+    """One row per listed `product` with its smallest category, for joins that must not multiply."""
     named = products.dropna(subset=["product_name"])
     return named.groupBy(F.col("product_name").alias("product")).agg(
         F.min("category").alias("category")

@@ -21,7 +21,8 @@ def approx_product_medians(raw_orders: DataFrame, rank_error: float = 0.002) ->
     """Each product's 5th, 50th and 95th percentile amount, off by at most `rank_error` in rank."""
     quantiles = F.percentile_approx("amount", [0.05, 0.5, 0.95], round(1 / rank_error))
     named = [quantiles[index].alias(name) for index, name in enumerate(("p05", "p50", "p95"))]
-    return known_amounts(raw_orders).groupBy("product").agg(F.count("*").alias("known_rows"), *named)
+    products = known_amounts(raw_orders).groupBy("product")
+    return products.agg(F.count("*").alias("known_rows"), *named)
 
 
 def monthly_buyer_summaries(orders: DataFrame, customers: DataFrame) -> DataFrame:

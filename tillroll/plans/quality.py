@@ -88,7 +88,7 @@ def rejected_values(raw_orders: DataFrame) -> DataFrame:
 
 
 def unmatched_counts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: how many orders match no customer, have no customer id, match no product, or neither."""
+    """One row: the orders that match no customer, are anonymous, match no product, or neither."""
     per_customer = (
         flag_matches(orders, listed_names(products), "product", "has_product")
         .groupBy("customer_id")
@@ -155,14 +155,7 @@ def _padded(rows: DataFrame, other: DataFrame) -> DataFrame:
 def _profile(rows: DataFrame) -> DataFrame:
     """Count each value of each column in one scan, then describe the distinct values."""
     is_text = [isinstance(field.dataType, T.StringType) for field in rows.schema]
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = [
-        F.struct(
-            (F.col(name) if textual else no_text).alias("text"),
-            (no_number if textual else F.nanvl(F.col(name).cast("double"), no_number)).alias("number"),
-        )
-        for name, textual in zip(rows.columns, is_text)
-    ]
+    cells = [_cell(F.col(name), textual) for name, textual in zip(rows.columns, is_text)]
     # A row of nulls that counts for nothing gives every column a profile, also in an empty table.
     weightless = rows.sparkSession.range(1, numPartitions=1).toDF("_rows")
     values = (
@@ -190,3 +183,10 @@ def _profile(rows: DataFrame) -> DataFrame:
         F.max(F.length(text)).alias("max_length"),
     )
     return figures.drop("column_no")
+
+
+def _cell(value: Column, is_text: bool) -> Column:
+    """A value in a form that all columns share: as `text` or as `number`, NaN being null."""
+    nothing = F.lit(None)
+    text, number = (value, nothing) if is_text else (nothing, F.nanvl(value, nothing))
+    return F.struct(text.cast("string").alias("text"), number.cast("double").alias("number"))

@@ -180,7 +180,9 @@ def join_region_stats(counts: DataFrame, stats: DataFrame) -> DataFrame:
     return counts.join(stats, "region", "left")
 
 
-def all_reports(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+def all_reports(
+    orders: DataFrame, customers: DataFrame, products: DataFrame
+) -> dict[str, DataFrame]:
     """The four reports by name, from clean orders, clean customers and the catalogue."""
     lines = join_products(filter_status(orders), products.select("product_name", "category"))
     return {

@@ -15,7 +15,7 @@ def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_regional_buyers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of buyers per region and month, and estimate longer periods from those alone."""
+    """Store a sketch of buyers per region and month, and estimate longer periods from those."""
     shop = Shop(spark, data_dir)
     summaries = estimates.monthly_buyer_summaries(shop.typed_orders, shop.customers)
     path = child(output_folder(spark, out_dir), "buyer_summaries")

@@ -37,7 +37,8 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     }
     inputs = child(folder, "clean")
     _export(spark, tables, inputs)
-    return reports.report_rows(refresh.run_analysis(spark, inputs, inputs, child(folder, "reports")))
+    stored = refresh.run_analysis(spark, inputs, inputs, child(folder, "reports"))
+    return reports.report_rows(stored)
 
 
 def export_reports_json(
@@ -46,7 +47,8 @@ def export_reports_json(
     """Store the four reports as CSV, publish those as JSON and return the published records."""
     shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
     report_dir = child(folder, "reports")
-    refresh.store_reports(reports.all_reports(shop.orders, shop.customers, shop.products), report_dir)
+    named = reports.all_reports(shop.orders, shop.customers, shop.products)
+    refresh.store_reports(named, report_dir)
     return refresh.publish_reports(spark, report_dir, child(folder, "published"))
 
 

@@ -6,7 +6,8 @@ WITH calendar AS (
     FROM purchases
 ), states AS (
     SELECT month_end, month_end - max(order_date) > 90 AS churned,
-           lag(month_end - max(order_date) > 90) OVER (PARTITION BY customer_id ORDER BY month_end) AS was
+           lag(month_end - max(order_date) > 90)
+               OVER (PARTITION BY customer_id ORDER BY month_end) AS was
     FROM calendar JOIN purchases ON order_date <= month_end
     GROUP BY month_end, customer_id
 )

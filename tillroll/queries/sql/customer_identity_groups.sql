@@ -7,7 +7,7 @@ WITH RECURSIVE uses AS (
     )
     QUALIFY count(*) OVER (PARTITION BY email) <= 10
 ), reach AS (
-    SELECT DISTINCT customer_id, customer_id AS other FROM raw_customers WHERE customer_id IS NOT NULL
+    SELECT customer_id, customer_id AS other FROM raw_customers WHERE customer_id IS NOT NULL
     UNION
     SELECT reach.customer_id, far.customer_id
     FROM reach JOIN uses AS near ON other = near.customer_id JOIN uses AS far USING (email)

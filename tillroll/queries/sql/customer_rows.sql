@@ -1,4 +1,4 @@
--- The rows of raw_customers, with a null delivery_id, and of customer_feed: raw values beside clean.
+-- The rows of raw_customers, with a null delivery_id, and of customer_feed: raw beside clean.
 WITH source AS (
     SELECT *, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$' AS padding
     FROM (FROM raw_customers UNION ALL BY NAME FROM customer_feed)

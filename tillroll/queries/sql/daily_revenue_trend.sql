@@ -15,6 +15,7 @@ SELECT
     region, order_date, money::DOUBLE AS revenue,
     avg(money) OVER (PARTITION BY region ORDER BY order_date ROWS 6 PRECEDING)::DOUBLE AS avg_7d,
     avg(money) OVER (PARTITION BY region ORDER BY order_date ROWS 27 PRECEDING)::DOUBLE AS avg_28d,
-    sum(money) OVER (PARTITION BY region, date_trunc('month', order_date) ORDER BY order_date)::DOUBLE
+    sum(money)
+        OVER (PARTITION BY region, date_trunc('month', order_date) ORDER BY order_date)::DOUBLE
         AS month_to_date
 FROM daily

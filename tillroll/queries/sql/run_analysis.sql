@@ -18,7 +18,7 @@ FROM (
     FROM category_performance
     UNION ALL BY NAME
     SELECT 'regional_analysis' AS report, row_number() OVER (ORDER BY region) AS position,
-           region AS label, total_revenue AS total, avg_revenue_per_customer AS average, order_count,
-           customer_count
+           region AS label, total_revenue AS total, avg_revenue_per_customer AS average,
+           order_count, customer_count
     FROM regional_analysis
 )

@@ -1,2 +1,4 @@
 -- uses: clean_customers
-SELECT * FROM clean_customers WHERE contains(lower(name), 'coast') OR contains(lower(region), 'coast')
+SELECT *
+FROM clean_customers
+WHERE contains(lower(name), 'coast') OR contains(lower(region), 'coast')

@@ -1,10 +1,10 @@
 -- uses: top_customers
 WITH ranked AS (
     SELECT *, [
-        row_number() OVER (ORDER BY name COLLATE en NULLS LAST, total_spend DESC, customer_id),
-        row_number() OVER (ORDER BY name COLLATE en DESC NULLS LAST, total_spend DESC, customer_id),
-        row_number() OVER (ORDER BY region COLLATE en NULLS LAST, total_spend DESC, customer_id),
-        row_number() OVER (ORDER BY region COLLATE en DESC NULLS LAST, total_spend DESC, customer_id),
+        row_number() OVER (ORDER BY name COLLATE en NULLS LAST, -total_spend, customer_id),
+        row_number() OVER (ORDER BY name COLLATE en DESC NULLS LAST, -total_spend, customer_id),
+        row_number() OVER (ORDER BY region COLLATE en NULLS LAST, -total_spend, customer_id),
+        row_number() OVER (ORDER BY region COLLATE en DESC NULLS LAST, -total_spend, customer_id),
         row_number() OVER (ORDER BY total_spend, customer_id),
         row_number() OVER (ORDER BY total_spend DESC, customer_id)
     ] AS positions

@@ -2,7 +2,8 @@
 SELECT order_id, pending_since,
        min(received_at) FILTER (status <> 'pending' AND received_at >= pending_since) AS settled_at
 FROM (
-    SELECT *, min(received_at) FILTER (status = 'pending') OVER (PARTITION BY order_id) AS pending_since
+    SELECT *, min(received_at) FILTER (status = 'pending') OVER (PARTITION BY order_id)
+              AS pending_since
     FROM order_rows
     WHERE delivery_id IS NOT NULL AND order_id IS NOT NULL AND known_status
 )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import equi_join, lookup
 from tillroll.operators.ranking import first_per_key
 from tillroll.operators.sizing import sized
 from tillroll.schemas import COUNT, schema_of
@@ -148,23 +148,31 @@ class KeyedTable(AppendTable):
         candidates: DataFrame,
         order: Sequence[Column],
         batch: int,
-        defending: Column | bool = True,
+        rivals: DataFrame | None = None,
     ) -> None:
         """Store the candidates that come first in `order` for their key, stored rows included.
 
         A tie goes to the stored row, so neither the order of merges nor repeating one matters.
-        Stored rows that fail `defending` lose to any candidate and are skipped by the scan.
+        `rivals` are the stored rows to beat, for a caller that has read or narrowed them itself.
         """
-        rivals = self.read(batch, candidates.select(*self.keys), defending)
+        if rivals is None:
+            rivals = self.read(batch, candidates.select(*self.keys))
         field = rivals.withColumn("_new", F.lit(False)).union(
             candidates.select(*self.schema.names, F.lit(True))
         )
         self.write(first_per_key(field, self.keys, [*order, "_new"]).where("_new"), batch)
 
-    def changes(self, batch: int) -> DataFrame:
-        """What a finished batch did: its rows with `sign` 1, and the rows they replaced with -1."""
+    def changes(self, batch: int, rivals: DataFrame | None = None) -> DataFrame:
+        """What a finished batch did: its rows with `sign` 1, and the rows they replaced with -1.
+
+        Given the `rivals` of its merge, the table is not scanned again.
+        """
         added = self.scan([batch]).drop("batch")
-        removed = self.read(before=batch, matching=added.select(*self.keys))
+        keys = added.select(*self.keys)
+        if rivals is None:
+            removed = self.read(batch, keys)
+        else:
+            removed = equi_join(rivals, keys, self.keys, "left_semi", null_safe=True)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
 

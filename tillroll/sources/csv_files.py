@@ -1,15 +1,21 @@
 """CSV files and folders of CSV files, with a header and RFC 4180 quoting."""
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.cells import cell_value
+from tillroll.operators.sizing import CSV_FILE_BYTES, is_small
 from tillroll.schemas import REPORTS
+from tillroll.sources.csv_records import has_quoted_line_breaks, whole_records
 from tillroll.sources.folders import child
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -50,19 +56,17 @@ def read_csv(
     path: str,
     schema: T.StructType,
     require_rows: bool = True,
-    multi_line: bool = True,
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Read CSV into `schema`, binding columns by header name and nulling missing markers.
 
     All files of a folder must have the same header; the scan fails on one that differs rather than
-    shift its columns. A file whose cells may hold line breaks cannot be split between tasks, so
-    deliver large tables as many files, or pass `multi_line=False` when no cell has one.
-    `mode="FAILFAST"` refuses records with too few or too many fields.
+    shift its columns. `mode="FAILFAST"` refuses records with too few or too many fields. Files are
+    read one per task, unless one is so large that it would hold up the rest.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode=mode, enforceSchema=False)
+    path, options = str(path), {**_DIALECT, "mode": mode, "enforceSchema": False}
     try:
-        cells = reader.csv(str(path))
+        cells = spark.read.options(**options, multiLine=True).csv(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"{path} does not exist") from error
@@ -76,6 +80,8 @@ def read_csv(
         raise HeaderOnlyInputError(f"{path} has a header but no records")
     if absent := [name for name in schema.names if name not in header]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
+    if _has_outsized_file(cells, path):
+        cells = _read_in_splits(cells, path, options)
     return cells.select([cell_value(cells[f.name], f.dataType).alias(f.name) for f in schema])
 
 
@@ -94,3 +100,29 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     # The reader takes its null text for null even when quoted, so name one that cannot occur.
     reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(rows.schema).csv(str(path))
+
+
+def _has_outsized_file(cells: DataFrame, path: str) -> bool:
+    """Whether one file is large and holds over a quarter of the bytes, or four cores' share."""
+    if is_small(cells, CSV_FILE_BYTES):
+        return False
+    spark = cells.sparkSession
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    share = min(4 / spark.sparkContext.defaultParallelism, 1 / 4)
+    return largest > max(CSV_FILE_BYTES.of(cells), share * total)
+
+
+def _read_in_splits(cells: DataFrame, path: str, options: dict) -> DataFrame:
+    """The same rows as the scan `cells`, with each file read by many tasks where that is safe."""
+    spark = cells.sparkSession
+    if not has_quoted_line_breaks(spark, path):
+        return spark.read.options(**options).schema(cells.schema).csv(path)
+    if (records := whole_records(spark, path)) is not None:
+        dialect = {name: str(value) for name, value in options.items()}
+        parsed = records.withColumn("cells", F.from_csv("record", cells.schema.toDDL(), dialect))
+        headers = parsed.where("is_header").select("cells.*").distinct().take(2)
+        if [list(header) for header in headers] == [cells.columns]:
+            return parsed.where("NOT is_header").select("cells.*")
+    log.warning("%s has stray quotes or differing headers, so each file is read by one task", path)
+    return cells

@@ -1,0 +1,82 @@
+"""Finding the records of a huge CSV file in parallel, although its cells may hold line breaks.
+
+A task that starts in the middle of a file cannot tell whether it is inside quotes, which is why
+Spark reads such a file in one task. Lines, though, can be read by many. A record spans several
+exactly from one line with an odd number of quotes to the next such line, so pairing those few lines
+is enough to put the broken records together again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.cells import FIELD, QUOTED, QUOTED_TEXT
+from tillroll.operators.joins import lookup
+from tillroll.operators.ordering import with_position, with_running_totals
+from tillroll.sources.folders import materialize
+
+# A span of more lines than this is taken for the work of a stray quote, not for a record.
+_MAX_RECORD_LINES = 100_000
+
+_LEAVES_A_QUOTE_OPEN = rf'\A(?:(?!"{QUOTED_TEXT}\z){FIELD},)*+"{QUOTED_TEXT}\z'
+_STRICT_FIELD = rf'(?:{QUOTED}|[^",]*+)'
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any record of the files goes on after the end of its line."""
+    return not spark.read.text(path).where(F.col("value").rlike(_LEAVES_A_QUOTE_OPEN)).isEmpty()
+
+
+def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of every `record` of the files and whether it `is_header`.
+
+    Gives None when quotes occur outside quoted cells, since counting them then proves nothing.
+    """
+    lines = _numbered_lines(spark, path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    edges = with_position(materialize(lines.where(quotes % 2 == 1).select("line")), ["line"])
+    spans = materialize(
+        edges.groupBy(F.ceil(F.col("position") / 2).alias("span")).agg(
+            F.min("line").alias("first"), F.max("line").alias("last")
+        )
+    )
+    if not spans.where(~F.expr("last - first").between(1, _MAX_RECORD_LINES)).isEmpty():
+        return None
+    each_line = F.explode(F.sequence("first", "last")).alias("line")
+    members = materialize(spans.select("span", each_line))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    rejoined = (
+        lines.join(members, "line")
+        .groupBy("span")
+        .agg(F.array_join(in_order, "\n").alias("value"), F.max("is_header").alias("is_header"))
+    )
+    records = (
+        lines.join(members, "line", "left_anti")
+        .unionByName(rejoined, allowMissingColumns=True)
+        .select(F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header")
+        .where("record <> ''")
+    )
+    return records if records.where(~F.col("record").rlike(_STRICT_RECORD)).isEmpty() else None
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `value`, its `line` number over all files, and whether it is a file's header."""
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            "value",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("id"),
+        )
+    )
+    split = ["file_path", "file_block_start"]
+    may_be_header = (F.col("file_block_start") == 0) & ~F.col("value").isin("", "\r")
+    splits = lines.groupBy(*split).agg(
+        F.count("*").alias("lines"),
+        F.max("id").alias("last_id"),
+        F.min(F.when(may_be_header, F.col("id"))).alias("header_id"),
+    )
+    splits = with_running_totals(materialize(splits), split, {"last_line": F.col("lines")})
+    return lookup(lines, splits, split, "inner").selectExpr(
+        "value", "last_line - (last_id - id) AS line", "id <=> header_id AS is_header"
+    )

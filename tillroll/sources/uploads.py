@@ -8,16 +8,13 @@ no shuffle, no Python, and the header of each file binds its own columns.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import cell_value
+from tillroll.functions.cells import FIELD, cell_value
 from tillroll.schemas import DATASETS, UPLOAD_REFUSALS
 
 OK = "ok"
 
-# A quote opens a quoted part only at the start of a field. The quantifiers are possessive, which
-# keeps matching linear and free of recursion on very long cells.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# The next record, after a byte-order mark and empty lines.
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:
@@ -80,7 +77,7 @@ def loaded_records(records: DataFrame, dataset: str) -> DataFrame:
     return (
         records.where((F.col("dataset") == dataset) & F.isnull("reason"))
         .withColumns({name: cell(name) for name in schema.names})
-        .withColumns({field.name: cell_value(F.col(field.name), field.dataType) for field in schema})
+        .withColumns({each.name: cell_value(F.col(each.name), each.dataType) for each in schema})
         .drop("header", "fields")
     )
 
@@ -96,7 +93,7 @@ def _data_records() -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
 
 
 def _unquoted(field: Column) -> Column:

@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With `every`, such as "1 minute", keep running; else end when caught up."""
+        """Start or resume. With `every`, such as "1 minute", keep going; else stop when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.plan(*feeds)

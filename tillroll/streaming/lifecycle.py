@@ -22,7 +22,7 @@ class StatusChanges(StreamJob):
     """Each order's path through its statuses, with the time spent in the one before.
 
     A late delivery can make an earlier repeat a change, or undo one. So all deliveries are kept, a
-    batch retraces the paths of the orders that it names, and only rows that differ are stored again.
+    batch retraces the paths of the orders it names, and only rows that differ are stored again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +89,8 @@ class StalledOrders(StreamJob):
         retraced = _waits(arrived.union(self.reports.read(before=batch, matching=named)))
         stalled = self._is_stalled(self.clock.read(before=batch + 1).scalar())
         newly_due = self.waits.read(before=batch).where(~F.col("stalled") & stalled)
-        revised = retraced.union(newly_due.join(named.distinct(), "order_id", "left_anti").drop("stalled"))
+        untouched = newly_due.join(named.distinct(), "order_id", "left_anti")
+        revised = retraced.union(untouched.drop("stalled"))
         self.waits.write(revised.withColumn("stalled", stalled), batch)
 
     def result(self) -> DataFrame:

@@ -15,7 +15,7 @@ from tillroll.streaming.job import StatefulJob, StreamJob
 
 
 class QualityWindows(StatefulJob):
-    """Counts deliveries and their faults in sliding periods. A period is never closed to late rows."""
+    """Counts deliveries and their faults in sliding periods, which stay open to late rows."""
 
     output_mode = "update"
 
@@ -79,7 +79,8 @@ class AnomalyAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         day = F.col("received_at").cast("date")
         self.figures.add(anomalies.daily_figures(rows, day, self.regions, self.categories), batch)
-        self.alerts.write(anomalies.find_alerts(self.figures.read(batch + 1), self.normal.read()), batch)
+        figures = self.figures.read(before=batch + 1)
+        self.alerts.write(anomalies.find_alerts(figures, self.normal.read()), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
