@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as its definition."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, sample_data
@@ -18,9 +20,22 @@ CORE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir) -> dict[str, Future]:
+    """The selected comparisons on awkward rows, run side by side: each is mostly waiting."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [*CORE, "product_affinity", "customer_directory_export"])

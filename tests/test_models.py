@@ -1,4 +1,4 @@
-"""The models are judged on held-out data by measures computed here, not by their own reports."""
+"""The models are scored on held-out data by measures computed here, not by their own reports."""
 
 import csv
 from collections import Counter, defaultdict

@@ -9,6 +9,7 @@ from tillroll.plans import customers as customer_plans
 from tillroll.plans import dashboard, reports
 from tillroll.plans.cleaning import clean_customers, clean_orders, typed_orders
 from tillroll.plans.enrichment import join_customers, join_products
+from tillroll.plans.lines import order_lines
 from tillroll.plans.quality import unmatched_counts
 from tillroll.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, REPORTS
 
@@ -65,6 +66,16 @@ def test_monthly_revenue_counts_every_catalogue_row_and_puts_undated_last(report
     assert report("monthly_revenue", orders, products=[LAMP, LAMP]) == expected
 
 
+def test_a_name_listed_many_times_is_weighed_not_repeated(spark):
+    orders = typed_orders(frame(spark, RAW_ORDERS, [order(), order(product="Unlisted")]))
+    products = frame(spark, RAW_PRODUCTS, [(f"P{n}", "Lamp", "Home", n / 2) for n in range(1000)])
+    lines = order_lines(orders, products)
+    assert lines.count() == 2
+    for rows in (lines, join_products(orders, products)):
+        assert rows_of(reports.monthly_revenue(rows)) == [("2024-05", 10_010.0)]
+        assert rows_of(reports.category_performance(rows)) == [("Home", 10_000.0, 10.0, 1000)]
+
+
 def test_churn_starts_after_exactly_ninety_days_before_any_last_order(report):
     orders = [
         order(customer_id="anchor", order_date="2024-06-19", status="cancelled"),

@@ -1,4 +1,4 @@
-"""Uploads judged and loaded with Python's own CSV reader, to compare the Spark plans with."""
+"""Uploads checked and loaded with Python's own CSV reader, to compare the Spark plans with."""
 
 import csv
 import io
@@ -37,7 +37,7 @@ class Upload:
 
 def read_uploads(data_dir: str) -> list[Upload]:
     rows = rows_of(run_sql(data_dir, "FROM csv_uploads"))
-    return [Upload(*row[:3], *_judge(*row[2:])) for row in rows]
+    return [Upload(*row[:3], *_inspect(*row[2:])) for row in rows]
 
 
 def loaded_rows(uploads: list[Upload], dataset: str) -> list[tuple]:
@@ -53,7 +53,7 @@ def intake_log(uploads: list[Upload]) -> list[tuple]:
     return [(*key, sums["files"], sums["loaded"], sums["rejected"]) for key, sums in log.items()]
 
 
-def _judge(dataset: str | None, content: str | None) -> tuple:
+def _inspect(dataset: str | None, content: str | None) -> tuple:
     if dataset not in DATASETS:
         return ("unknown_dataset",)
     if content is None:

@@ -101,7 +101,7 @@ def find_alerts(
 
     `score` is the departure in standard deviations, negative below normal. In a large feed any
     wobble is significant, so an alert also needs the figure to be off by `min_factor`. Days without
-    deliveries count as volume 0, and the volume of the last day is not judged while it is open.
+    deliveries count as volume 0, and the volume of the last day is not tested while it is open.
     """
     first, last = (figures.agg(edge("day")).scalar() for edge in (F.min, F.max))
     calendar = normal.withColumns({"first": first, "last": last}).select(

@@ -1,7 +1,7 @@
 """Who will stop buying, who will spend most, and which buyers are alike.
 
 The two predictions describe each customer as of a day, from earlier orders only, and ask what
-happened in the period after it. They are trained on the period that ends at the cutoff and judged
+happened in the period after it. They are trained on the period that ends at the cutoff and scored
 on the one that starts there.
 """
 

@@ -13,6 +13,7 @@ from tillroll.functions.status import COMPLETED, REFUNDED
 from tillroll.models.holdout import Learned, classifier_quality, days_before, figures
 from tillroll.operators.joins import lookup
 from tillroll.operators.medians import group_medians
+from tillroll.operators.sizing import Sized, measured, sized
 from tillroll.plans.enrichment import single_listings
 from tillroll.sources.folders import materialize
 
@@ -32,7 +33,7 @@ def impute_amounts(orders: DataFrame, cutoff: date | None) -> Learned:
     orders = orders.where(F.isnotnull("product")).withColumn("age", days_before(cutoff))
     orders = materialize(orders.select(*_ORDER, amount, age))
     training = orders.where((age > 0) & (amount > 0))
-    medians = materialize(group_medians(training, ["product"], "amount", "median_amount"))
+    medians = measured(group_medians(training, ["product"], "amount", "median_amount"))
     gap = F.log(amount) - F.log("median_amount")
     training = lookup(training, medians, ["product"], "inner")
     single = training.where(F.abs(gap) < _SINGLE_UNIT_BAND)
@@ -94,14 +95,14 @@ def predict_refunds(orders: DataFrame, products: DataFrame, cutoff: date | None)
     return Learned(rows, classifier_quality(rows, "refunded", "refund_probability"))
 
 
-def _typical_gap(training: DataFrame, key: str, gap: Column) -> DataFrame:
+def _typical_gap(training: DataFrame, key: str, gap: Column) -> Sized:
     """Per key, about the median of `gap`, drawn towards 0 when it rests on few orders."""
     effect = F.percentile_approx(gap, 0.5, 100) * F.count("*") / (F.count("*") + 0.5)
     groups = training.where(F.isnotnull(key)).groupBy(key)
-    return materialize(groups.agg(effect.alias(f"{key}_effect")))
+    return measured(groups.agg(effect.alias(f"{key}_effect")))
 
 
-def _relative_risks(training: DataFrame, key: str, chance: Column) -> DataFrame:
+def _relative_risks(training: DataFrame, key: str, chance: Column) -> Sized:
     """Per key, refunds seen over refunds expected, drawn towards 1 by empirical Bayes.
 
     The more the keys differ beyond what chance explains, the less each is drawn.
@@ -119,4 +120,4 @@ def _relative_risks(training: DataFrame, key: str, chance: Column) -> DataFrame:
     excess = F.sum(((seen - due) ** 2 - F.col("noise")) / (due + 1) ** 2)
     variance = F.greatest(F.try_divide(excess, F.sum((due / (due + 1)) ** 2)), F.lit(0.01))
     prior = counts.agg(1 / variance).scalar()
-    return counts.select(key, ((seen + prior) / (due + prior)).alias(f"{key}_risk"))
+    return sized(counts.select(key, ((seen + prior) / (due + prior)).alias(f"{key}_risk")))

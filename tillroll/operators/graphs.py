@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import Sized, sized
+from tillroll.operators.sizing import Sized, measured, sized
 from tillroll.sources.folders import materialize
 
 # Steps chained into one plan before the scores are stored and tested.
@@ -21,19 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.toDF("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(measured(_lowest_neighbours(edges, seed=len(merges))))
         for end in "ab":
-            edges = lookup(edges, merges[-1].toDF(end, f"new_{end}"), [end])
+            edges = lookup(edges, merges[-1].named(end, f"new_{end}"), [end])
         ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         edges = materialize(edges.select(*ends).where("a <> b").distinct())
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = lookup(earlier, labels.toDF("label", "final"), ["label"])
-        labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")))
-    groups = labels.groupBy("label").agg(
+        followed = lookup(earlier.rows, labels.named("label", "final"), ["label"])
+        labels = measured(followed.select("node", F.coalesce("final", "label").alias("label")))
+    groups = labels.rows.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labels, groups, ["label"]).drop("label")
+    return lookup(labels.rows, groups, ["label"]).drop("label")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:

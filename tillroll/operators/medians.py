@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import finite_or_null, is_finite
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import TASK_ROWS, Sized, is_small
+from tillroll.operators.sizing import TASK_ROWS, Sized, is_small, measured
 from tillroll.sources.folders import materialize
 
 # The first histogram knows no range, so its slices are logarithmic, each about 3% wide.
@@ -60,13 +60,13 @@ def _narrow(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     slice_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
     while True:
-        middle = materialize(_middle_ranges(values, keys, slice_no))
+        middle = measured(_middle_ranges(values, keys, slice_no))
         values = (
             lookup(values.select(*keys, value, "_weight"), middle, keys, "inner", null_safe=True)
             .groupBy(*keys, low, high, F.greatest(low, F.least(high, value)).alias("_value"))
             .agg(F.sum("_weight").alias("_weight"))
         )
-        if middle.where(F.col("_inside") > max(TASK_ROWS.of(values), 2)).isEmpty():
+        if middle.rows.where(F.col("_inside") > max(TASK_ROWS.of(values), 2)).isEmpty():
             return values
         values = materialize(values)
         slice_no = F.floor(F.try_divide(value - low, high - low) * _SLICES_PER_RANGE)

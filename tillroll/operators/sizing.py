@@ -39,6 +39,10 @@ class Sized:
     rows: DataFrame
     fits_broadcast: bool
 
+    def named(self, *columns: str) -> "Sized":
+        """The same table with its columns renamed."""
+        return Sized(self.rows.toDF(*columns), self.fits_broadcast)
+
 
 def is_small(rows: DataFrame, limit: Limit = SMALL_BYTES) -> bool:
     """Whether the planner can tell from file sizes alone, without a job, that `rows` is small."""
@@ -48,14 +52,17 @@ def is_small(rows: DataFrame, limit: Limit = SMALL_BYTES) -> bool:
 
 def sized(rows: DataFrame) -> Sized:
     """Check the size of a table. Unless it is plainly small, it is stored and measured."""
-    if is_small(rows):
-        return Sized(rows, True)
+    return Sized(rows, True) if is_small(rows) else measured(rows)
+
+
+def measured(rows: DataFrame) -> Sized:
+    """Store a table that will be used more than once, and check its real size."""
     stored = materialize(rows)
     if is_small(stored):
         return Sized(stored, True)
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    measured = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return Sized(stored, measured <= BROADCAST_BYTES.of(rows))
+    total_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return Sized(stored, total_bytes <= BROADCAST_BYTES.of(rows))
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

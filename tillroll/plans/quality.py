@@ -66,7 +66,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def rejected_values(raw_orders: DataFrame) -> DataFrame:
     """The order dates and statuses that cleaning cannot interpret, and how many rows hold each.
 
-    Values are counted before they are judged, so each spelling is parsed once.
+    Values are counted before they are tested, so each spelling is parsed once.
     """
     spellings = (
         drop_unrecoverable(raw_orders)

@@ -1,8 +1,8 @@
 """The four standing reports and their building blocks.
 
-They take `lines`: clean orders joined to the catalogue. Customer columns are not needed on them,
-because orders are summed per customer first and only those sums meet the customer table. That
-keeps the widest shuffle small, and a hot account is one row by the time it is joined.
+They take order `lines` or the wide order table. Customer columns are not needed on them, because
+orders are summed per customer first and only those sums meet the customer table. That keeps the
+widest shuffle small, and a hot account is one row by the time it is joined.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,7 @@ from tillroll.functions.status import COMPLETED
 from tillroll.operators.columns import add_ratio, as_doubles, round_measures, zero_fill
 from tillroll.operators.ordering import with_position
 from tillroll.operators.ranking import top_k
-from tillroll.plans.enrichment import join_products
+from tillroll.plans.lines import completed_lines, line_count, line_revenue, order_count, order_lines
 from tillroll.schemas import REPORTS
 
 CHURN_DAYS = 90
@@ -69,20 +69,20 @@ def order_report(report: DataFrame, name: str) -> DataFrame:
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Completed revenue per month, the undated month included."""
-    months = filter_status(lines).groupBy("order_year_month")
-    return as_doubles(months.agg(money_sum().alias("total_revenue")))
+    months = completed_lines(lines).groupBy("order_year_month")
+    return as_doubles(months.agg(line_revenue().alias("total_revenue")))
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per buying customer id: completed rows, those with an order id, exact spend and last date."""
     return (
-        filter_status(lines)
+        completed_lines(lines)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("order_rows"),
-            F.count("order_id").alias("order_count"),
-            money_sum().alias("total_spend"),
+            line_count().alias("order_rows"),
+            order_count(),
+            line_revenue().alias("total_spend"),
             F.max("order_date").alias("last_order_date"),
         )
     )
@@ -126,13 +126,13 @@ def category_performance(lines: DataFrame) -> DataFrame:
     need not be the revenue divided by the count.
     """
     return (
-        filter_status(lines)
+        completed_lines(lines)
         .where(F.isnotnull("category"))
         .groupBy("category")
         .agg(
-            money_sum().alias("total_revenue"),
-            F.count("amount").alias("priced_rows"),
-            F.count("order_id").alias("order_count"),
+            line_revenue().alias("total_revenue"),
+            line_count(F.isnotnull("amount")).alias("priced_rows"),
+            order_count(),
         )
         .transform(add_ratio, "total_revenue", "priced_rows", "avg_order_value")
         .transform(round_measures, ["total_revenue"])
@@ -184,7 +184,7 @@ def all_reports(
     orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> dict[str, DataFrame]:
     """The four reports by name, from clean orders, clean customers and the catalogue."""
-    lines = join_products(filter_status(orders), products.select("product_name", "category"))
+    lines = order_lines(filter_status(orders), products)
     return {
         "monthly_revenue": monthly_revenue(lines),
         "top_customers": top_customers(lines, customers, anchor_date(orders).scalar()),

@@ -11,10 +11,11 @@ from tillroll.jobs.month_store import MonthStore
 from tillroll.jobs.restatement import IncrementalRevenue, restate_regions
 from tillroll.jobs.together import run_together
 from tillroll.jobs.upserts import CustomerStore, OrderStore, ProductStore
+from tillroll.operators.sizing import measured
 from tillroll.plans import cleaning, reports
 from tillroll.queries.shop import Shop
 from tillroll.sources.csv_files import csv_path, write_csv
-from tillroll.sources.folders import child, materialize, output_folder
+from tillroll.sources.folders import child, output_folder
 from tillroll.sources.tables import arrival_batches
 from tillroll.sources.uploads import validate_uploads
 
@@ -75,7 +76,7 @@ def store_orders_by_month(
 ) -> DataFrame:
     """Store the clean orders by month, reload one month, and summarise what is stored."""
     shop = Shop(spark, data_dir)
-    orders = cleaning.clean_orders(shop.raw_orders, materialize(shop.medians))
+    orders = cleaning.clean_orders(shop.raw_orders, measured(shop.medians))
     store = MonthStore(spark, output_folder(spark, out_dir))
     store.write(orders)
     store.replace_month(orders, reload_month)

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.plans import cleaning, enrichment, reports
+from tillroll.plans import cleaning, lines, reports
 from tillroll.sources.tables import read_table
 
 
@@ -54,8 +54,8 @@ class Shop:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Completed clean orders joined to the catalogue."""
-        return enrichment.join_products(reports.filter_status(self.orders), self.products)
+        """The lines of the completed clean orders, with their category."""
+        return lines.order_lines(reports.filter_status(self.orders), self.products)
 
     @cached_property
     def anchor(self) -> Column:

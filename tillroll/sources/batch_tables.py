@@ -125,7 +125,8 @@ class KeyedTable(AppendTable):
         passes them must never be replaced by one that does not.
         """
         batches, copies = self.batches(before), self._copies.batches(before)
-        wanted = sized(matching.distinct()) if batches and matching is not None else None
+        start = copies[-1:] or batches[:1]
+        wanted = sized(matching.distinct()) if start and matching is not None else None
 
         def narrowed(layer: DataFrame) -> DataFrame:
             layer = layer.where(F.lit(where))
@@ -133,7 +134,6 @@ class KeyedTable(AppendTable):
                 return layer
             return lookup(layer, wanted, matching.columns, "left_semi", null_safe=True)
 
-        start = copies[-1:] or batches[:1]
         full = narrowed((self._copies if copies else self).scan(start)).drop("batch")
         later = [number for number in batches if number > start[0]]
         if not later:

@@ -17,6 +17,7 @@ from tillroll.sources.folders import materialize
 # A span of more lines than this is taken for the work of a stray quote, not for a record.
 _MAX_RECORD_LINES = 100_000
 
+_EMPTY_LINES = ("", "\r")
 _LEAVES_A_QUOTE_OPEN = rf'\A(?:(?!"{QUOTED_TEXT}\z){FIELD},)*+"{QUOTED_TEXT}\z'
 _STRICT_FIELD = rf'(?:{QUOTED}|[^",]*+)'
 _STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
@@ -50,13 +51,16 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
         .groupBy("span")
         .agg(F.array_join(in_order, "\n").alias("value"), F.max("is_header").alias("is_header"))
     )
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     records = (
         lines.join(members, "line", "left_anti")
         .unionByName(rejoined, allowMissingColumns=True)
-        .select(F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header")
-        .where("record <> ''")
+        .where(~value.isin(*_EMPTY_LINES))
     )
-    return records if records.where(~F.col("record").rlike(_STRICT_RECORD)).isEmpty() else None
+    if records.where(value.contains('"') & ~record.rlike(_STRICT_RECORD)).count():
+        return None
+    return records.select(record.alias("record"), "is_header")
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +74,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     split = ["file_path", "file_block_start"]
-    may_be_header = (F.col("file_block_start") == 0) & ~F.col("value").isin("", "\r")
+    may_be_header = (F.col("file_block_start") == 0) & ~F.col("value").isin(*_EMPTY_LINES)
     splits = lines.groupBy(*split).agg(
         F.count("*").alias("lines"),
         F.max("id").alias("last_id"),

@@ -17,7 +17,7 @@ OK = "ok"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def with_verdict(uploads: DataFrame) -> DataFrame:
     """Add each file's `header` and its `verdict`, for which only its first two records are read."""
     content, dataset = F.col("content"), F.col("dataset")
     required = F.coalesce(
@@ -38,7 +38,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
 def validate_uploads(uploads: DataFrame) -> DataFrame:
     """Replace each file's content by its verdict and, if it is ok, its counts of records."""
     widths = F.transform(_data_records(), lambda record: F.size(_fields(record)))
-    measured = judge_uploads(uploads).withColumns(
+    measured = with_verdict(uploads).withColumns(
         {"widths": F.when(F.col("verdict") == OK, widths), "header": F.size("header")}
     )
     counted = {
@@ -59,7 +59,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     accepted = F.col("verdict") == OK
     too_long = F.size("fields") > F.size("header")
     return (
-        judge_uploads(uploads)
+        with_verdict(uploads)
         .select("*", F.posexplode_outer(F.when(accepted, _data_records())).alias("index", "record"))
         .withColumns({"record_no": F.col("index") + 1, "fields": _fields(F.col("record"))})
         .withColumn("reason", F.when(~accepted, F.col("verdict")).when(too_long, "too_many_fields"))

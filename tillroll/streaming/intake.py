@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.jobs.together import run_together
-from tillroll.operators.sizing import sized
+from tillroll.operators.sizing import measured
 from tillroll.plans.cleaning import clean_orders, customer_versions, is_recoverable, tidy_customers
 from tillroll.schemas import COUNT, DATE, FLAG, MOMENT, TEXT, schema_of
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
@@ -57,7 +57,7 @@ class CleanOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, medians: DataFrame, late_days: int = 7):
         super().__init__(spark, folder)
-        self.medians = sized(materialize(medians))
+        self.medians = measured(medians)
         self.late_days = late_days
         schema = schema_of(
             schemas.DELIVERY, schemas.CLEAN_ORDERS, days_late=T.IntegerType(), is_late=FLAG

@@ -34,23 +34,9 @@ class StatusChanges(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = _status_reports(rows).withColumn("is_new", F.lit(True))
         earlier = self.table.read(before=batch, matching=arrived.select("order_id"))
-        order = ["received_at", "delivery_id"]
-        steps = arrived.unionByName(earlier, allowMissingColumns=True)
-        steps = materialize(with_previous(steps, ["order_id"], order, ["status"]))
-        is_repeat = F.col("status").eqNullSafe(F.col("previous.status"))
-        repeats = steps.where(is_repeat & (F.col("is_new") | F.isnotnull("change")))
-        change = F.struct(
-            F.col("previous.status").alias("from_status"),
-            seconds_between(F.col("previous.received_at"), F.col("received_at")).alias(
-                "seconds_in_previous"
-            ),
-        )
-        changes = with_previous(
-            steps.where(~is_repeat), ["order_id"], order, ["status", "received_at"]
-        ).where(~change.eqNullSafe(F.col("change")))
-        kept = _STATUS_REPORTS.names
-        revised = changes.select(*kept, change.alias("change"))
-        self.table.write(revised.unionByName(repeats.select(kept), allowMissingColumns=True), batch)
+        earlier = earlier.withColumnRenamed("change", "stored_change")
+        traced = _with_changes(arrived.unionByName(earlier, allowMissingColumns=True))
+        self.table.write(traced.where("is_new OR change IS DISTINCT FROM stored_change"), batch)
 
     def result(self) -> DataFrame:
         changes = self.table.read().where(F.isnotnull("change"))
@@ -162,6 +148,20 @@ def _status_reports(deliveries: DataFrame) -> DataFrame:
     return normalize_status(deliveries.where(F.isnotnull("order_id"))).select(_STATUS_REPORTS.names)
 
 
+def _with_changes(reports: DataFrame) -> DataFrame:
+    """Add `change`: the status left and the seconds spent in it, or null for a mere repeat."""
+    order = ["received_at", "delivery_id"]
+    steps = materialize(with_previous(reports, ["order_id"], order, ["status"]))
+    is_repeat = F.col("status").eqNullSafe(F.col("previous.status"))
+    turns = with_previous(steps.where(~is_repeat), ["order_id"], order, ["status", "received_at"])
+    seconds = seconds_between(F.col("previous.received_at"), F.col("received_at"))
+    change = F.struct(
+        F.col("previous.status").alias("from_status"), seconds.alias("seconds_in_previous")
+    )
+    changes = turns.withColumn("change", change).drop("previous")
+    return changes.unionByName(steps.where(is_repeat).drop("previous"), allowMissingColumns=True)
+
+
 def _waits(reports: DataFrame) -> DataFrame:
     """Per order that was ever pending: since when, and when it was first settled after that."""
     pending, moment = F.col("status") == PENDING, F.col("received_at")

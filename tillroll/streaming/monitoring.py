@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models import anomalies
-from tillroll.operators.sizing import sized
+from tillroll.operators.sizing import measured
 from tillroll.plans.cleaning import is_recoverable
 from tillroll.plans.enrichment import single_listings
 from tillroll.plans.quality import value_faults
 from tillroll.schemas import COUNT, MOMENT, schema_of
 from tillroll.sources.batch_tables import KeyedTable, SnapshotTable, TotalsTable
-from tillroll.sources.folders import materialize
 from tillroll.streaming.job import StatefulJob, StreamJob
 
 
@@ -54,7 +53,7 @@ class QualityWindows(StatefulJob):
 class AnomalyAlerts(StreamJob):
     """Raises an alert when a day's deliveries of a region or category depart from the `history`.
 
-    What is normal is learned on the first run and stored with the job, so a restart judges alike.
+    What is normal is learned on the first run and stored with the job, so a restart keeps it.
     """
 
     def __init__(
@@ -66,8 +65,8 @@ class AnomalyAlerts(StreamJob):
         products: DataFrame,
     ):
         super().__init__(spark, folder)
-        self.regions = sized(materialize(customers.select("customer_id", "region")))
-        self.categories = sized(single_listings(products))
+        self.regions = measured(customers.select("customer_id", "region"))
+        self.categories = measured(single_listings(products))
         self.normal = SnapshotTable(spark, self.path("normal"), anomalies.NORMAL)
         self.figures = TotalsTable(
             spark, self.path("daily_figures"), anomalies.FIGURES, anomalies.FIGURE_KEYS
