@@ -132,6 +132,14 @@ def test_the_cleaning_report_counts_rows_and_nulls_as_read_and_as_stored(
     assert_same_rows(loading.run_cleaning(spark, awkward_dir), expected)
 
 
+def test_cleaning_may_leave_no_orders_at_all(spark, raw_dir, tmp_path, either_size):
+    header, *_, unrecoverable = RAW_FILES["orders.csv"].splitlines()
+    (raw_dir / "orders.csv").write_text(f"{header}\n{unrecoverable}")
+    report = refresh.run_cleaning(spark, raw_dir, tmp_path / "out")["cleaning_report"]
+    expected = [("orders", "order_id", 1, 0, 1, 1, 0)]
+    assert rows_of(report.where("column_name = 'order_id'")) == expected
+
+
 def test_published_records_hold_the_reports_in_order(spark, awkward_dir, tmp_path):
     records = sorted(rows_of(loading.export_reports_json(spark, awkward_dir, tmp_path)))
     positions = "-- uses: run_analysis\nSELECT report, position, label FROM run_analysis"

@@ -5,10 +5,11 @@ can simply be run again after a stop.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
@@ -31,25 +32,17 @@ def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, D
     These are `customers_clean`, `orders_clean`, the `cleaning_report` with rows and nulls before
     and after, and the dates and statuses that could not be read, as `rejected_values`.
     """
-    inputs = run_together(
+    customers, orders = run_together(
         spark, [partial(read_raw, spark, raw_dir, name) for name in ("customers", "orders")]
     )
+    steps = [partial(_clean_customers, customers, out_dir), partial(_clean_orders, orders, out_dir)]
     with scratch_scope(spark):
-        # Cleaning looks at the rows several times; the text is parsed only once.
-        customers, orders = run_together(spark, [partial(materialize, rows) for rows in inputs])
-        clean_customers = cleaning.clean_customers(customers)
-        steps = {
-            "customers_clean": lambda: store_customers(clean_customers, out_dir),
-            "orders_clean": lambda: store_orders(cleaning.clean_orders(orders), out_dir),
-            "rejected_values": lambda: _report_rejects(orders, out_dir),
-        }
-        stored = dict(zip(steps, run_together(spark, steps.values())))
-        report = quality.cleaning_report(customers, stored["customers_clean"], "customers").union(
-            quality.cleaning_report(orders, stored["orders_clean"], "orders")
+        (customer_outputs, customer_report), (order_outputs, order_report) = run_together(
+            spark, steps
         )
-        report = report.orderBy("table_name", "column_name")
-        stored["cleaning_report"] = write_csv(report, csv_path(out_dir, "cleaning_report"))
-    return stored
+        report = customer_report.union(order_report).orderBy("table_name", "column_name")
+        report = write_csv(report, csv_path(out_dir, "cleaning_report"))
+    return customer_outputs | order_outputs | {"cleaning_report": report}
 
 
 def run_analysis(
@@ -59,7 +52,7 @@ def run_analysis(
 
     A fifth output, `analysis_notes`, gives the counts of unmatched orders and the churn anchor.
     """
-    inputs = run_together(
+    customers, orders, products = run_together(
         spark,
         [
             lambda: read_csv(spark, csv_path(clean_dir, "customers_clean"), CLEAN_CUSTOMERS),
@@ -67,17 +60,12 @@ def run_analysis(
             lambda: read_raw(spark, raw_dir, "products"),
         ],
     )
+    steps = [
+        lambda: store_reports(reports.all_reports(orders, customers, products), out_dir),
+        lambda: _report_notes(orders, customers, products, out_dir),
+    ]
     with scratch_scope(spark):
-        customers, orders, products = run_together(
-            spark, [partial(materialize, rows) for rows in inputs]
-        )
-        stored, notes = run_together(
-            spark,
-            [
-                lambda: store_reports(reports.all_reports(orders, customers, products), out_dir),
-                lambda: _report_notes(orders, customers, products, out_dir),
-            ],
-        )
+        stored, notes = run_together(spark, steps)
     return stored | {"analysis_notes": notes}
 
 
@@ -137,6 +125,37 @@ def store_reports(named: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
     return dict(zip(named, run_together(spark, steps)))
 
 
+def _clean_customers(raw: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The stored outputs for customers, and their part of the cleaning report."""
+    stored = store_customers(cleaning.clean_customers(raw), out_dir)
+    report = materialize(quality.cleaning_report(raw, stored, "customers"))
+    return {"customers_clean": stored}, report
+
+
+def _clean_orders(text: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The stored outputs for orders, and their part of the cleaning report."""
+    # The medians need further looks at the rows, so the text is parsed only once, into Parquet.
+    raw, before = _profiled(text, materialize)
+    store = partial(store_orders, out_dir=out_dir)
+    steps = [
+        lambda: _profiled(cleaning.clean_orders(raw), store),
+        lambda: _report_rejects(raw, out_dir),
+    ]
+    (stored, after), rejected = run_together(raw.sparkSession, steps)
+    outputs = {"orders_clean": stored, "rejected_values": rejected}
+    return outputs, quality.compare_profiles(before, after, "orders")
+
+
+def _profiled(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Store the rows and count their nulls on the way; return the scan and the null profile."""
+    observation = Observation()
+    stored = store(rows.observe(observation, quality.null_figures(rows.columns)))
+    figures = pa.Table.from_pylist([row.asDict() for row in observation.get["figures"]])
+    return stored, rows.sparkSession.createDataFrame(figures)
+
+
 def _report_rejects(raw_orders: DataFrame, out_dir: str) -> DataFrame:
     path = csv_path(out_dir, "rejected_values")
     rejected = write_csv(quality.rejected_values(raw_orders), path)
@@ -148,8 +167,7 @@ def _report_rejects(raw_orders: DataFrame, out_dir: str) -> DataFrame:
 def _report_notes(
     orders: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str
 ) -> DataFrame:
-    notes = quality.unmatched_counts(orders, customers, products)
-    notes = notes.withColumn("churn_anchor", reports.anchor_date(orders).scalar())
+    notes = quality.analysis_notes(orders, customers, products)
     notes = write_csv(notes, csv_path(out_dir, "analysis_notes"))
     found = notes.first()
     log.info("%d orders match no customer and %d no product", found.no_customer, found.no_product)

@@ -13,7 +13,7 @@ from tillroll.operators.columns import as_doubles
 from tillroll.operators.joins import lookup
 from tillroll.operators.medians import group_medians
 from tillroll.plans.cleaning import clean_customers, known_amounts, typed_orders
-from tillroll.plans.lines import line_revenue, order_lines
+from tillroll.plans.lines import with_listings
 from tillroll.plans.reports import filter_status, regional_report
 from tillroll.plans.revenue import region_moves
 from tillroll.schemas import COUNT, NUMBER, TEXT, schema_of
@@ -94,10 +94,10 @@ class IncrementalRevenue:
 
     def _revenue(self, before: int) -> DataFrame:
         medians = group_medians(self._amounts.read(before), ["product"], "amount", weight="rows")
+        sales = with_listings(lookup(self._sales.read(before), medians, ["product"]), self.products)
         amount = F.zeroifnull("known") + F.zeroifnull(exact("median") * F.col("unpriced"))
-        sales = lookup(self._sales.read(before), medians, ["product"]).withColumn("amount", amount)
-        lines = order_lines(sales, self.products, details=[])
-        return lines.groupBy(MONTH).agg(line_revenue().alias("total_revenue"))
+        total = money_sum(amount * F.col("listings"))
+        return sales.groupBy(MONTH).agg(total.alias("total_revenue"))
 
 
 def restate_regions(

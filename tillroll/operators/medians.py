@@ -40,7 +40,7 @@ def group_medians(
         *keys, F.col(value).alias("_value"), times.cast("long").alias("_weight")
     )
     if not is_small(values):
-        values = _narrow(values, keys)
+        values = _narrow(values, keys).repartition(*keys)
     return values.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_weight")).alias(name))
 
 

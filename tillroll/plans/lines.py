@@ -1,8 +1,9 @@
 """Order lines: orders joined to the catalogue, in the form in which reports add them up.
 
 An order counts once for every catalogue row with its product's name. Rather than repeat the order
-that often, a line says how many `copies` it stands for. So even a name that is listed a thousand
-times costs one row per order and category.
+that often, a line carries what it stands for: `rows`, those of them with an order id and with an
+amount, and exact `revenue`. So a name that is listed a thousand times costs one line per order and
+category, and a sum of lines is again a line.
 """
 
 from collections.abc import Sequence
@@ -13,19 +14,27 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact, money_sum
 from tillroll.functions.status import COMPLETED
 from tillroll.plans.enrichment import join_products
+from tillroll.sources.folders import materialize
+
+_COUNTS = ("rows", "order_count", "priced_rows")
 
 
 def order_lines(
     orders: DataFrame, products: DataFrame, details: Sequence[str] = ("category",)
 ) -> DataFrame:
-    """Add the catalogue's `details` and `copies`. An unlisted product has null details, once."""
-    entries = products.groupBy("product_name", *details).agg(F.count("*").alias("copies"))
-    return join_products(orders, entries).drop("product_name").fillna({"copies": 1})
+    """The lines of clean orders, with the catalogue's `details`."""
+    return _weighed(with_listings(orders, products, details), F.col("listings")).drop("listings")
+
+
+def with_listings(rows: DataFrame, products: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add the catalogue's `details` and how many `listings` have them; 1 for an unlisted name."""
+    entries = products.groupBy("product_name", *details).agg(F.count("*").alias("listings"))
+    return join_products(rows, entries).drop("product_name").fillna({"listings": 1})
 
 
 def as_lines(rows: DataFrame) -> DataFrame:
-    """Accept the wide order table too, in which every row is one copy."""
-    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
+    """Accept the wide order table too, in which every row stands for itself."""
+    return rows if "revenue" in rows.columns else _weighed(rows, F.lit(1))
 
 
 def completed_lines(rows: DataFrame) -> DataFrame:
@@ -33,16 +42,47 @@ def completed_lines(rows: DataFrame) -> DataFrame:
     return as_lines(rows).where(F.col("status") == COMPLETED)
 
 
+def condense(lines: DataFrame, *groupings: Sequence[str]) -> list[DataFrame]:
+    """Sum the lines by each grouping in one pass, so that several reports can share that pass.
+
+    The sums keep their latest `order_date`. Their `status` is completed, or null for all others.
+    """
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    sums = materialize(
+        lines.withColumn("status", F.when(F.col("status") == COMPLETED, COMPLETED))
+        .groupingSets([["status", *grouping] for grouping in groupings], "status", *keys)
+        .agg(
+            F.array(*[F.grouping(key) == 0 for key in keys]).alias("grouped_by"),
+            line_revenue().alias("revenue"),
+            F.max("order_date").alias("order_date"),
+            *[F.sum(count).alias(count) for count in _COUNTS],
+        )
+    )
+    patterns = [F.lit([key in grouping for key in keys]) for grouping in groupings]
+    return [sums.where(F.col("grouped_by") == pattern) for pattern in patterns]
+
+
 def line_count(where: Column | bool = True) -> Column:
     """Aggregate: how many rows the lines that satisfy `where` stand for."""
-    return F.sum(F.when(F.lit(where), F.col("copies")).otherwise(0))
+    return F.sum(F.when(F.lit(where), F.col("rows")).otherwise(0))
 
 
 def order_count() -> Column:
     """Aggregate: the rows with an order id, repeats included, as `order_count`."""
-    return line_count(F.isnotnull("order_id")).alias("order_count")
+    return F.sum("order_count").alias("order_count")
 
 
 def line_revenue(where: Column | None = None) -> Column:
     """Aggregate: the exact amount of the lines that satisfy `where`, 0 when there is none."""
-    return money_sum(exact("amount") * F.col("copies"), where)
+    return money_sum("revenue", where)
+
+
+def _weighed(orders: DataFrame, copies: Column) -> DataFrame:
+    return orders.withColumns(
+        {
+            "rows": copies,
+            "order_count": F.when(F.isnotnull("order_id"), copies).otherwise(0),
+            "priced_rows": F.when(F.isnotnull("amount"), copies).otherwise(0),
+            "revenue": exact(exact("amount") * copies),
+        }
+    )

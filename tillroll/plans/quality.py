@@ -1,9 +1,9 @@
 """How dirty the tables are, and what cleaning did about it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,40 +15,46 @@ from tillroll.operators.joins import flag_matches
 from tillroll.plans.cleaning import drop_unrecoverable, is_recoverable
 from tillroll.plans.enrichment import flag_known_parties, listed_names
 
+_SIDES = ("before", "after")
+
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per `column_name`, the table's `row_count` and the column's `null_count`, in one scan."""
-    profiles = [
+    return rows.agg(null_figures(rows.columns)).select(F.inline("figures"))
+
+
+def null_figures(columns: Sequence[str]) -> Column:
+    """Aggregate: the rows of a null profile as one array, `figures`, which a write can observe."""
+    figures = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count(F.when(F.isnull(name), 1)).alias("null_count"),
         )
-        for name in rows.columns
+        for name in columns
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return F.array(*figures).alias("figures")
 
 
 def cleaning_report(raw: DataFrame, clean: DataFrame, table: str) -> DataFrame:
-    """Rows and nulls per column before and after cleaning. An absent column has no nulls."""
-    sides = [
-        null_profile(rows).withColumn("side", F.lit(side))
-        for side, rows in (("before", _padded(raw, clean)), ("after", _padded(clean, raw)))
-    ]
+    """Rows and nulls per column before and after cleaning."""
+    return compare_profiles(null_profile(raw), null_profile(clean), table)
 
-    def on(side: str, figure: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col(figure)))
 
-    return (
-        reduce(DataFrame.union, sides)
-        .groupBy(F.lit(table).alias("table_name"), "column_name")
-        .agg(
-            on("before", "row_count").alias("rows_before"),
-            on("after", "row_count").alias("rows_after"),
-            (on("before", "row_count") - on("after", "row_count")).alias("rows_removed"),
-            on("before", "null_count").alias("nulls_before"),
-            on("after", "null_count").alias("nulls_after"),
-        )
+def compare_profiles(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+    """The cleaning report from two null profiles. A column that one lacks has no nulls there."""
+    sides = before.toDF("column_name", "rows_before", "nulls_before").join(
+        after.toDF("column_name", "rows_after", "nulls_after"), "column_name", "full"
+    )
+    all_columns = Window.partitionBy()
+    rows_before, rows_after = (F.max(f"rows_{side}").over(all_columns) for side in _SIDES)
+    return sides.select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        rows_before.alias("rows_before"),
+        rows_after.alias("rows_after"),
+        (rows_before - rows_after).alias("rows_removed"),
+        *[F.zeroifnull(f"nulls_{side}").alias(f"nulls_{side}") for side in _SIDES],
     )
 
 
@@ -89,10 +95,19 @@ def rejected_values(raw_orders: DataFrame) -> DataFrame:
 
 def unmatched_counts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row: the orders that match no customer, are anonymous, match no product, or neither."""
+    return analysis_notes(orders, customers, products).drop("churn_anchor")
+
+
+def analysis_notes(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The `unmatched_counts` and, from the same scan, the latest order date as `churn_anchor`."""
     per_customer = (
         flag_matches(orders, listed_names(products), "product", "has_product")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("rows"), F.count_if(~F.col("has_product")).alias("unlisted"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(~F.col("has_product")).alias("unlisted"),
+            F.max("order_date").alias("latest"),
+        )
     )
     known = customers.select("customer_id").distinct().withColumn("known", F.lit(True))
 
@@ -105,6 +120,7 @@ def unmatched_counts(orders: DataFrame, customers: DataFrame, products: DataFram
         total("rows", F.isnull("customer_id")).alias("anonymous"),
         total("unlisted").alias("no_product"),
         total("unlisted", F.isnull("known")).alias("no_match"),
+        F.max("latest").alias("churn_anchor"),
     )
 
 
@@ -148,10 +164,6 @@ def email_quality_by_domain(customers: DataFrame) -> DataFrame:
     )
 
 
-def _padded(rows: DataFrame, other: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(0) for name in other.columns if name not in rows.columns})
-
-
 def _profile(rows: DataFrame) -> DataFrame:
     """Count each value of each column in one scan, then describe the distinct values."""
     is_text = [isinstance(field.dataType, T.StringType) for field in rows.schema]

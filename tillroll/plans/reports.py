@@ -17,7 +17,14 @@ from tillroll.functions.status import COMPLETED
 from tillroll.operators.columns import add_ratio, as_doubles, round_measures, zero_fill
 from tillroll.operators.ordering import with_position
 from tillroll.operators.ranking import top_k
-from tillroll.plans.lines import completed_lines, line_count, line_revenue, order_count, order_lines
+from tillroll.plans.lines import (
+    completed_lines,
+    condense,
+    line_count,
+    line_revenue,
+    order_count,
+    order_lines,
+)
 from tillroll.schemas import REPORTS
 
 CHURN_DAYS = 90
@@ -131,7 +138,7 @@ def category_performance(lines: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             line_revenue().alias("total_revenue"),
-            line_count(F.isnotnull("amount")).alias("priced_rows"),
+            F.sum("priced_rows").alias("priced_rows"),
             order_count(),
         )
         .transform(add_ratio, "total_revenue", "priced_rows", "avg_order_value")
@@ -164,14 +171,13 @@ def region_customer_counts(customers: DataFrame) -> DataFrame:
 
 def region_order_stats(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and exact revenue per region. Orders of unknown customers count in none."""
+    # The outer join leaves the customer side unfiltered, so the customer counts reuse its shuffle.
     return (
-        customer_totals(lines)
-        .join(customers.select("customer_id", "region"), "customer_id")
+        customers.select("customer_id", "region")
+        .join(customer_totals(lines), "customer_id", "left")
         .groupBy("region")
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            money_sum("total_spend").alias("total_revenue"),
-        )
+        .agg(order_count(), money_sum("total_spend").alias("total_revenue"))
+        .where(F.isnotnull("order_count"))
     )
 
 
@@ -183,13 +189,15 @@ def join_region_stats(counts: DataFrame, stats: DataFrame) -> DataFrame:
 def all_reports(
     orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> dict[str, DataFrame]:
-    """The four reports by name, from clean orders, clean customers and the catalogue."""
-    lines = order_lines(filter_status(orders), products)
+    """The four reports by name, from a single pass over the clean orders."""
+    periods, buyers = condense(
+        order_lines(orders, products), ["order_year_month", "category"], ["customer_id"]
+    )
     return {
-        "monthly_revenue": monthly_revenue(lines),
-        "top_customers": top_customers(lines, customers, anchor_date(orders).scalar()),
-        "category_performance": category_performance(lines),
-        "regional_analysis": regional_analysis(lines, customers),
+        "monthly_revenue": monthly_revenue(periods),
+        "top_customers": top_customers(buyers, customers, anchor_date(periods).scalar()),
+        "category_performance": category_performance(periods),
+        "regional_analysis": regional_analysis(buyers, customers),
     }
 
 

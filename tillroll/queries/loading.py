@@ -48,8 +48,7 @@ def export_reports_json(
     """Store the four reports as CSV, publish those as JSON and return the published records."""
     shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
     report_dir = child(folder, "reports")
-    named = reports.all_reports(shop.orders, shop.customers, shop.products)
-    refresh.store_reports(named, report_dir)
+    refresh.store_reports(shop.all_reports, report_dir)
     return refresh.publish_reports(spark, report_dir, child(folder, "published"))
 
 

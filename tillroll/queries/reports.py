@@ -64,8 +64,8 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
-    shop = Shop(spark, data_dir)
-    return dashboard.kpi_summary(shop.monthly_revenue, shop.top_customers)
+    named = Shop(spark, data_dir).all_reports
+    return dashboard.kpi_summary(named["monthly_revenue"], named["top_customers"])
 
 
 def revenue_month_range(
@@ -91,8 +91,7 @@ def sort_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer, category and region reports as display text."""
-    shop = Shop(spark, data_dir)
-    return dashboard.display_rows(reports.all_reports(shop.orders, shop.customers, shop.products))
+    return dashboard.display_rows(Shop(spark, data_dir).all_reports)
 
 
 def customer_directory_export(

@@ -72,6 +72,11 @@ class Shop:
         """The buyers with their name and region."""
         return reports.customer_spend(self.sales, self.customers, self.anchor)
 
+    @cached_property
+    def all_reports(self) -> dict[str, DataFrame]:
+        """The four reports by name, for queries that need more than one of them."""
+        return reports.all_reports(self.orders, self.customers, self.products)
+
     @cached_property
     def monthly_revenue(self) -> DataFrame:
         return reports.monthly_revenue(self.sales)
