@@ -76,7 +76,9 @@ def write_part(folder: Path, table: str, rows: Iterable[Sequence], part: str = "
     """Add a Parquet file with the given rows to one input table of a data folder."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(TABLES[table], rows), target / f"part-{part}.parquet")
+    # A running stream must not see the file until it is whole.
+    pq.write_table(_arrow(TABLES[table], rows), target / "_unfinished")
+    (target / "_unfinished").rename(target / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:

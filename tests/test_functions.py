@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, settings
 from tillroll.functions import dates, display, money, status, text
-from tillroll.functions.cells import MISSING_MARKERS, cell_value
+from tillroll.functions.cells import MISSING_MARKERS, cell_value, number_text
 from tillroll.schemas import DATE, FLAG, NUMBER, TEXT
 
 
@@ -124,3 +124,8 @@ def test_cells_become_typed_values(check):
     stored = dict.fromkeys(["2024-05-15", "2024-05-15 00:00:00"], date(2024, 5, 15))
     check(lambda cell: cell_value(cell, DATE), stored | {"44933": None, "NaT": None})
     check(lambda cell: cell_value(cell, FLAG), {"True": True, "false": False, "maybe": None})
+
+
+def test_large_numbers_are_written_out_in_full(check):
+    cases = {11114900.975: "11114900.975", -1e7: "-10000000.0", 1e7 + 1 / 3: "10000000.333333334"}
+    check(number_text, cases | {12.5: "12.5", 1e300: "1.0E300", nan: "NaN", None: None}, "double")

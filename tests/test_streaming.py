@@ -23,7 +23,8 @@ from tillroll.queries import streams
 from tillroll.queries.catalog import QUERIES
 from tillroll.queries.definitions import has_sql
 from tillroll.schemas import DATASETS
-from tillroll.streaming.intake import CsvIntake
+from tillroll.sources.tables import stream_table
+from tillroll.streaming.intake import CsvIntake, DistinctOrders
 from tillroll.streaming.job import StreamJob
 
 FEEDS = ("order_feed", "customer_feed", "csv_uploads")
@@ -99,6 +100,19 @@ def test_the_session_time_zone_does_not_matter(spark, awkward_dir, name):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", order_feed=[(1, START, *order())])
+    job = DistinctOrders(spark, tmp_path / "out")
+    running = job.start(stream_table(spark, data_dir, "order_feed"), every="1 second")
+    try:
+        running.processAllAvailable()
+        write_part(data_dir, "order_feed", [(2, START, *order()), (3, START, *order("O2"))], "more")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), [order(), order("O2")])
+
+
 def test_deliveries_without_ids_are_quarantined(spark, deliver, tmp_path):
     assert len(deliver(streams.stream_clean_orders, (0, order()), (1, order(None, None)))) == 1
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))

@@ -1,4 +1,4 @@
-"""How the text of a CSV cell becomes a typed value."""
+"""How the text of a CSV cell becomes a typed value, and back."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,3 +50,9 @@ def cell_value(cell: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.DateType):
         return parse_date(F.substring_index(cell, " ", 1), [ISO])
     return cell.try_cast(kind)
+
+
+def number_text(number: Column) -> Column:
+    """A double as text that reads back the same, with no exponent for ten million and more."""
+    digits = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(?<=\d)0+$", "")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, digits), number.cast("string"))

@@ -37,12 +37,11 @@ def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, D
     )
     steps = [partial(_clean_customers, customers, out_dir), partial(_clean_orders, orders, out_dir)]
     with scratch_scope(spark):
-        (customer_outputs, customer_report), (order_outputs, order_report) = run_together(
-            spark, steps
-        )
-        report = customer_report.union(order_report).orderBy("table_name", "column_name")
+        of_customers, of_orders = run_together(spark, steps)
+        report = of_customers.pop("report").union(of_orders.pop("report"))
+        report = report.orderBy("table_name", "column_name")
         report = write_csv(report, csv_path(out_dir, "cleaning_report"))
-    return customer_outputs | order_outputs | {"cleaning_report": report}
+    return of_customers | of_orders | {"cleaning_report": report}
 
 
 def run_analysis(
@@ -125,15 +124,15 @@ def store_reports(named: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
     return dict(zip(named, run_together(spark, steps)))
 
 
-def _clean_customers(raw: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The stored outputs for customers, and their part of the cleaning report."""
+def _clean_customers(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The stored outputs for customers, and their part of the cleaning `report`."""
     stored = store_customers(cleaning.clean_customers(raw), out_dir)
     report = materialize(quality.cleaning_report(raw, stored, "customers"))
-    return {"customers_clean": stored}, report
+    return {"customers_clean": stored, "report": report}
 
 
-def _clean_orders(text: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The stored outputs for orders, and their part of the cleaning report."""
+def _clean_orders(text: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The stored outputs for orders, and their part of the cleaning `report`."""
     # The medians need further looks at the rows, so the text is parsed only once, into Parquet.
     raw, before = _profiled(text, materialize)
     store = partial(store_orders, out_dir=out_dir)
@@ -142,8 +141,8 @@ def _clean_orders(text: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame],
         lambda: _report_rejects(raw, out_dir),
     ]
     (stored, after), rejected = run_together(raw.sparkSession, steps)
-    outputs = {"orders_clean": stored, "rejected_values": rejected}
-    return outputs, quality.compare_profiles(before, after, "orders")
+    report = quality.compare_profiles(before, after, "orders")
+    return {"orders_clean": stored, "rejected_values": rejected, "report": report}
 
 
 def _profiled(
@@ -151,7 +150,7 @@ def _profiled(
 ) -> tuple[DataFrame, DataFrame]:
     """Store the rows and count their nulls on the way; return the scan and the null profile."""
     observation = Observation()
-    stored = store(rows.observe(observation, quality.null_figures(rows.columns)))
+    stored = store(rows.observe(observation, quality.null_figures(rows, CLEAN_ORDERS.names)))
     figures = pa.Table.from_pylist([row.asDict() for row in observation.get["figures"]])
     return stored, rows.sparkSession.createDataFrame(figures)
 

@@ -32,6 +32,7 @@ def with_running_totals(
     blocks = _in_blocks(rows, [*keys, *order])
     block_keys = [*keys, "_block"]
     carried = {name: f"_before_{name}" for name in terms}
+    # This window sees one row per block, so one per shuffle partition at most.
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocks.groupBy(*block_keys)

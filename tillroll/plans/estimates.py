@@ -79,7 +79,7 @@ def approx_active_customers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFr
 def approx_heavy_keys(rows: DataFrame, cols: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values of text columns that hold at least `share` of the rows, from one scan.
 
-    A frequent-items sketch per column undercounts by far less than a quarter of `share`, so cutting
+    A frequent-items sketch per column miscounts by far less than a quarter of `share`, so cutting
     at three quarters of it misses no such value and admits none below half.
     """
     listed, tracked = round(2 / share), round(50 / share)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,21 +15,19 @@ from tillroll.operators.joins import flag_matches
 from tillroll.plans.cleaning import drop_unrecoverable, is_recoverable
 from tillroll.plans.enrichment import flag_known_parties, listed_names
 
-_SIDES = ("before", "after")
 
-
-def null_profile(rows: DataFrame) -> DataFrame:
+def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per `column_name`, the table's `row_count` and the column's `null_count`, in one scan."""
-    return rows.agg(null_figures(rows.columns)).select(F.inline("figures"))
+    return rows.agg(null_figures(rows, columns or rows.columns)).select(F.inline("figures"))
 
 
-def null_figures(columns: Sequence[str]) -> Column:
-    """Aggregate: the rows of a null profile as one array, `figures`, which a write can observe."""
+def null_figures(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Aggregate: a null profile as one array, `figures`. A column that is absent has no nulls."""
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count(F.when(F.isnull(name), 1)).alias("null_count"),
+            (F.count("*") - F.count(name if name in rows.columns else "*")).alias("null_count"),
         )
         for name in columns
     ]
@@ -38,23 +36,23 @@ def null_figures(columns: Sequence[str]) -> Column:
 
 def cleaning_report(raw: DataFrame, clean: DataFrame, table: str) -> DataFrame:
     """Rows and nulls per column before and after cleaning."""
-    return compare_profiles(null_profile(raw), null_profile(clean), table)
+    columns = list(dict.fromkeys(raw.columns + clean.columns))
+    return compare_profiles(null_profile(raw, columns), null_profile(clean, columns), table)
 
 
 def compare_profiles(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    """The cleaning report from two null profiles. A column that one lacks has no nulls there."""
+    """The cleaning report from two null profiles of the same columns."""
     sides = before.toDF("column_name", "rows_before", "nulls_before").join(
-        after.toDF("column_name", "rows_after", "nulls_after"), "column_name", "full"
+        after.toDF("column_name", "rows_after", "nulls_after"), "column_name"
     )
-    all_columns = Window.partitionBy()
-    rows_before, rows_after = (F.max(f"rows_{side}").over(all_columns) for side in _SIDES)
     return sides.select(
         F.lit(table).alias("table_name"),
         "column_name",
-        rows_before.alias("rows_before"),
-        rows_after.alias("rows_after"),
-        (rows_before - rows_after).alias("rows_removed"),
-        *[F.zeroifnull(f"nulls_{side}").alias(f"nulls_{side}") for side in _SIDES],
+        "rows_before",
+        "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+        "nulls_before",
+        "nulls_after",
     )
 
 

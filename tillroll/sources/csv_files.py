@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.cells import cell_value
+from tillroll.functions.cells import cell_value, number_text
 from tillroll.operators.sizing import CSV_FILE_BYTES, is_small
 from tillroll.schemas import REPORTS
 from tillroll.sources.csv_records import has_quoted_line_breaks, whole_records
@@ -96,7 +96,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Sorted rows stay sorted when the parts are read in the order of their names. The scan gives
     back exactly what was written: null is stored as nothing, and empty text as a pair of quotes.
     """
-    rows.write.options(**_DIALECT, lineSep="\n").csv(str(path), mode="overwrite")
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    cells = rows.withColumns({name: number_text(F.col(name)) for name in numbers})
+    cells.write.options(**_DIALECT, lineSep="\n").csv(str(path), mode="overwrite")
     # The reader takes its null text for null even when quoted, so name one that cannot occur.
     reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(rows.schema).csv(str(path))
