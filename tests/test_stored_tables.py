@@ -55,6 +55,14 @@ def test_keys_are_replaced_across_full_copies(spark, tmp_path, either_size):
     assert_same_rows(table.changes(1), [("a", 1, 1), ("a", 0, -1), ("a", 0, -1)])
 
 
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    table.write(frame(spark, PAIRS, [(str(number), 0) for number in range(100)]), 0)
+    table.write(frame(spark, PAIRS, [("7", 1)]), 1)
+    assert not (tmp_path / "full_copies").exists()
+    assert rows_of(table.read().where("key = '7'")) == [("7", 1)]
+
+
 def test_a_total_that_is_taken_back_disappears(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), PAIRS, ["key"])
     table.add(frame(spark, PAIRS, [("a", 1), (None, 2)]), 0)

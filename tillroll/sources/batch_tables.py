@@ -91,7 +91,8 @@ class KeyedTable(AppendTable):
 
     The first batch may repeat keys; later ones have one row per key, null being a key too. A batch
     writes only its own rows, and reading lays the batches over the last full copy. So that reads
-    stay cheap, a new full copy is written every `compact_every` batches.
+    stay cheap, every `compact_every` batches a new full copy is written, provided that the rows
+    written since the last one come to a tenth of it.
     """
 
     def __init__(
@@ -110,7 +111,9 @@ class KeyedTable(AppendTable):
     def write(self, rows: DataFrame, batch: int) -> None:
         super().write(rows, batch)
         if batch and batch % self.compact_every == 0:
-            self._copies.write(self.read(before=batch + 1), batch)
+            full, *changes = self._layers(before=batch + 1)
+            if changes and changes[0].count() * 10 >= full.count():
+                self._copies.write(self.read(before=batch + 1), batch)
 
     def read(
         self,
@@ -124,21 +127,15 @@ class KeyedTable(AppendTable):
         those that satisfy it. Both apply to every batch before anything is shuffled, so a row that
         passes them must never be replaced by one that does not.
         """
-        batches, copies = self.batches(before), self._copies.batches(before)
-        start = copies[-1:] or batches[:1]
-        wanted = sized(matching.distinct()) if start and matching is not None else None
-
-        def narrowed(layer: DataFrame) -> DataFrame:
-            layer = layer.where(F.lit(where))
-            if wanted is None:
-                return layer
-            return lookup(layer, wanted, matching.columns, "left_semi", null_safe=True)
-
-        full = narrowed((self._copies if copies else self).scan(start)).drop("batch")
-        later = [number for number in batches if number > start[0]]
-        if not later:
-            return full
-        changes = narrowed(self.scan(later))
+        layers = [layer.where(F.lit(where)) for layer in self._layers(before)]
+        if not layers:
+            return self.scan([]).drop("batch")
+        if matching is not None:
+            wanted, on = sized(matching.distinct()), matching.columns
+            layers = [lookup(layer, wanted, on, "left_semi", null_safe=True) for layer in layers]
+        if len(layers) == 1:
+            return layers[0]
+        full, changes = layers
         changed_keys = changes.select(*self.keys).distinct()
         untouched = lookup(full, changed_keys, self.keys, "left_anti", null_safe=True)
         return untouched.union(first_per_key(changes, self.keys, [F.desc("batch")]).drop("batch"))
@@ -175,6 +172,15 @@ class KeyedTable(AppendTable):
             removed = equi_join(rivals, keys, self.keys, "left_semi", null_safe=True)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
+    def _layers(self, before: int | None) -> list[DataFrame]:
+        """The last full copy, if there is one, and then the batches after it, if there are any."""
+        batches, copies = self.batches(before), self._copies.batches(before)
+        if not (start := copies[-1:] or batches[:1]):
+            return []
+        full = (self._copies if copies else self).scan(start).drop("batch")
+        later = [number for number in batches if number > start[0]]
+        return [full, self.scan(later)] if later else [full]
+
 
 def net_totals(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add signed `changes` to `totals`, column by column and per key."""
