@@ -14,7 +14,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.medians import group_medians
 from tillroll.operators.ordering import with_position, with_previous, with_running_totals
 from tillroll.operators.sampling import sample_per_group
-from tillroll.operators.sizing import sized
+from tillroll.operators.sizing import is_small, measured, sized
 
 FACTS = [(key, number) for number, key in enumerate(["hot"] * 150 + [None] * 60 + [*"abc"] * 5)]
 DIMENSION = [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "none"), ("unused", "u")]
@@ -46,6 +46,24 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert max(loads.values()) < 3200 / 3
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, as_if_large):
+    facts = spark.range(3200, numPartitions=1).select(F.lit("hot").alias("key"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        joined = lookup(facts, frame(spark, "key string, tag string", DIMENSION[:1]), ["key"])
+        loads = Counter(rows_of(joined.select(F.spark_partition_id(), "tag")))
+    assert sum(loads.values()) == 3200
+    assert max(loads.values()) < 3200 / 3
+
+
+@pytest.mark.parametrize("check", [sized, measured])
+def test_a_highly_compressed_table_is_not_broadcast(spark, tmp_path, check):
+    path = str(tmp_path / "repetitive")
+    spark.range(2000).select("id", F.repeat(F.lit("x"), 50_000).alias("text")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    assert is_small(rows)
+    assert not check(rows).fits_broadcast
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark):
     rows = frame(spark, "word string, tags array<string>", [("x" * 500, ["y" * 500]), (None, None)])
     for limit, fits in (("1000", False), ("1100", True)):

@@ -1,5 +1,6 @@
 """Joins of a large, skewed table to a dimension of unknown size."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -54,29 +55,31 @@ def equi_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def hot_keys(facts: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
+    """Keys with over `task_rows` rows, and into how many `_slices` to cut each.
+
+    The sample only steers where rows go, never which rows are joined. It is stored so that both
+    sides of the join, and any retry, see the same list.
+    """
+    fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
+    slices = F.ceil(F.count("*") / (fraction * task_rows)).cast("int").alias("_slices")
+    counted = facts.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(slices)
+    return materialize(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(_HOT_KEYS))
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(hot_keys(facts, keys, TASK_ROWS.of(facts)))
     slices = F.coalesce(F.col("_slices"), F.lit(1))
-    # The partition number splits even identical rows, and a retried task gets the same one.
+    # The content splits the rows of one partition, and the partition number splits identical rows.
+    # A retried task finds the same of both.
+    hashable = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
     salted = equi_join(facts, hot, keys, "left", null_safe=True).select(
-        *facts.columns, (F.spark_partition_id() % slices).alias("_salt")
+        *facts.columns, salt.alias("_salt")
     )
     copied = equi_join(dimension, hot, keys, "left", null_safe=True).select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
     )
     return equi_join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that overfill a task, and into how many slices to cut each.
-
-    The sample only steers where rows go, never which rows are joined. It is stored so that both
-    sides of the join, and any retry, see the same list.
-    """
-    task_rows = TASK_ROWS.of(facts)
-    fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
-    slices = F.ceil(F.count("*") / (fraction * task_rows)).cast("int").alias("_slices")
-    counted = facts.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(slices)
-    return materialize(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(_HOT_KEYS))

@@ -20,7 +20,7 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Planned size, in stored bytes, up to which a table is taken as small without measuring it.
+# Planned size, in stored bytes, up to which a table is cheaper to compute again than to store.
 SMALL_BYTES = Limit("spark.tillroll.smallBytes", 8 * 2**20)
 # Planned size up to which a table is sorted whole by one task: a report, not a customer list.
 TINY_BYTES = Limit("spark.tillroll.tinyBytes", 32 * 2**10)
@@ -45,24 +45,26 @@ class Sized:
 
 
 def is_small(rows: DataFrame, limit: Limit = SMALL_BYTES) -> bool:
-    """Whether the planner can tell from file sizes alone, without a job, that `rows` is small."""
+    """Whether `rows` comes from little stored data. Compression may hide a far larger table."""
     planned = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(planned) <= limit.of(rows)
 
 
 def sized(rows: DataFrame) -> Sized:
-    """Check the size of a table. Unless it is plainly small, it is stored and measured."""
-    return Sized(rows, True) if is_small(rows) else measured(rows)
+    """Measure the uncompressed size of a table, which is stored first if it is costly to make."""
+    return weighed(rows) if is_small(rows) else measured(rows)
 
 
 def measured(rows: DataFrame) -> Sized:
-    """Store a table that will be used more than once, and check its real size."""
-    stored = materialize(rows)
-    if is_small(stored):
-        return Sized(stored, True)
+    """Store a table that will be used more than once, and measure its uncompressed size."""
+    return weighed(materialize(rows))
+
+
+def weighed(rows: DataFrame) -> Sized:
+    """Measure the uncompressed size of a table that is cheap to read again."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    total_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return Sized(stored, total_bytes <= BROADCAST_BYTES.of(rows))
+    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return Sized(rows, total_bytes <= BROADCAST_BYTES.of(rows))
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:
@@ -73,6 +75,9 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
         total = F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
         return F.coalesce(total, slot)
+    if isinstance(kind, T.MapType):
+        keys = _bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes(F.map_values(value), T.ArrayType(kind.valueType))
     if isinstance(kind, T.StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
     return slot

@@ -36,3 +36,8 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on this machine."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ is the only thing it ever deletes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,16 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps read only the columns they need. The table lasts until the enclosing `scratch_scope`
     or the application ends.
     """
-    spark = rows.sparkSession
-    path = child(_scratch_folder(spark), uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `build`, and drop the scratch tables that it needed on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path whose content lasts as long as a table that is materialized now."""
+    return child(_scratch_folder(spark), uuid.uuid4().hex)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables materialized inside the block when it ends, as long-running jobs must."""
-    folder = child(_scratch_folder(spark), uuid.uuid4().hex)
+    folder = scratch_path(spark)
     token = _scope.set(folder)
     try:
         yield
@@ -73,6 +82,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and the root that Spark would assume for it."""
+    filesystem, path = _locate(spark, str(location))
+    return filesystem.makeQualified(path).toString()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     if scoped := _scope.get():
         return scoped
