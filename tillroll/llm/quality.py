@@ -35,6 +35,8 @@ class QualityRules:
     max_ngram_coverage: Mapping[int, float] = field(
         default_factory=lambda: {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
     )
+    # Characters that may always repeat, so that a short text can say its heading twice.
+    free_chars: int = 100
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -73,13 +75,14 @@ def _measures(rules: QualityRules) -> Column:
 
 def _assess(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
     found = _measure(texts, set(rules.max_ngram_coverage))
+    free_share = rules.free_chars / np.maximum(found["word_chars"], 1)
     broken = {
         "too_few_words": found["n_words"] < rules.min_words,
         "repeated_words": found["n_repeat_words"] > rules.max_repeat_words * found["n_words"],
-        "repeated_lines": found["line_coverage"] > rules.max_line_coverage,
+        "repeated_lines": found["line_coverage"] > free_share.clip(rules.max_line_coverage),
     }
     for n, limit in sorted(rules.max_ngram_coverage.items()):
-        broken[f"repeated_{n}grams"] = found[f"ngram_coverage_{n}"] > limit
+        broken[f"repeated_{n}grams"] = found[f"ngram_coverage_{n}"] > free_share.clip(limit)
     reason = np.select(list(broken.values()), list(broken), "")
     found["base_failed"] = broken["too_few_words"] | broken["repeated_words"]
     found["kept"] = reason == ""
