@@ -3,20 +3,31 @@
 The folder holds `documents`, `benchmark` and `pages` as Parquet, with the schemas in `corpus`.
 """
 
+import logging
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import read_corpus_table
 from tillroll.llm.decontamination import benchmark_overlap
+from tillroll.llm.language_id import identify_language, learn_languages
+from tillroll.llm.language_model import score_documents
+from tillroll.llm.line_dedup import deduplicate_lines
 from tillroll.llm.mixing import Recipe, list_sources, mix_report
+from tillroll.llm.pseudonyms import pseudonymize
 from tillroll.llm.quality import assess_quality
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.token_shards import write_token_shards
+from tillroll.llm.warc import read_warc, resolve_revisits, write_warc
 from tillroll.sources.folders import child, output_folder
 
+log = logging.getLogger(__name__)
+
+# The session setting with the key for pseudonyms. Spark hides settings named "secret" in its logs.
+PSEUDONYM_KEY = "spark.tillroll.pseudonyms.secret"
+
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word passages of the benchmark, and of which items."""
@@ -32,17 +43,50 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are at least 80% those of an earlier line."""
+    return deduplicate_lines(_texts(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, and into which shards."""
     docs = _documents(spark, data_dir)
     return mix_report(docs, standard_recipe(docs))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model learned from nine tenths of them."""
+    scores = score_documents(_documents(spark, data_dir), held_out=_in_fold(0, 10))
+    return scores.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, read those back, and describe every page's record."""
+    archives = write_warc(read_corpus_table(spark, data_dir, "pages"), output_folder(spark, out_dir))
+    return resolve_revisits(read_warc(archives, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced, under the key in the session's settings."""
+    if not (key := spark.conf.get(PSEUDONYM_KEY, None)):
+        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY)
+    return pseudonymize(_texts(spark, data_dir), key or "public trial key")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the group that fingerprints up to 3 bits apart put it in."""
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labels of three quarters of them."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
+    filters = learn_languages(docs.where("NOT held_out"))
+    return identify_language(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def training_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as shuffled shards of token ids, and list what every slot holds."""
     folder = output_folder(spark, out_dir)
@@ -66,6 +110,11 @@ def standard_tokenizer(folder: str | None = None) -> str:
     return child(folder, "byte_bpe_multi_50k.tiktoken")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document's id puts it in the given fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
