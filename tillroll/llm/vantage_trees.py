@@ -8,9 +8,12 @@ By the triangle inequality, the distances of two fingerprints that are `reach` a
 The overlap is what costs, and it shrinks with the reach. There is therefore one tree for each of
 `max_distance // 2 + 1` runs of bits: close fingerprints differ by at most one bit in some run.
 
-Spark grows the upper levels until every node is a shard that fits a task; the task grows the rest.
+One pass takes all fingerprints through the upper levels, which suffices unless they cluster. Nodes
+that are still too large are cut where their own distances suggest, until each is a shard that fits
+a task. The task grows the rest of the tree.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import scramble
 from tillroll.operators.joins import lookup
 from tillroll.operators.sizing import measured
 from tillroll.sources.folders import materialize
@@ -50,9 +54,11 @@ def spanning_links(
     if not 0 <= max_distance < 64 or shard_size < 1:
         raise ValueError("max_distance must be from 0 to 63, and shard_size positive")
     trees = _trees(max_distance)
-    roots = fingerprints.toDF("fingerprint").distinct()
-    roots = roots.withColumn("tree", F.explode(F.lit(list(range(len(trees))))))
-    shards = _shards(roots.withColumn("node", F.xxhash64("tree")), trees, shard_size)
+    distinct = materialize(fingerprints.toDF("fingerprint").distinct())
+    # Aiming at half a shard leaves room for uneven cuts.
+    route = partial(_route, trees, shard_size / 2 / max(distinct.count(), 1))
+    members = distinct.mapInArrow(route, "fingerprint long, tree int, node long")
+    shards = _shards(members, trees, shard_size)
 
     def link(shard: pa.Table) -> pa.Table:
         metric = trees[shard["tree"][0].as_py()]
@@ -67,11 +73,34 @@ def _trees(max_distance: int) -> list[_Metric]:
     return [_Metric(high - low, max_distance // count) for low, high in zip(edges, edges[1:])]
 
 
+def _route(
+    trees: list[_Metric], share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Descend each tree until a node is expected to hold at most `share` of all fingerprints.
+
+    The name of a node is a hash, and serves as its vantage point. Distances to such a random point
+    are binomial, so their median is known without a look at the data.
+    """
+    for batch in batches:
+        for number, tree in enumerate(trees):
+            bits = tree.mask.bit_count()
+            radius = (bits - tree.reach) // 2
+            inner_share = sum(math.comb(bits, d) for d in range(radius + tree.reach + 1)) / 2**bits
+            points = batch["fingerprint"].to_numpy().view(np.uint64)
+            nodes = scramble(np.full(len(points), number))
+            for _ in range(math.ceil(math.log(share, inner_share))):
+                distances = np.bitwise_count((points ^ nodes) & np.uint64(tree.mask))
+                inner, outer = distances <= radius + tree.reach, distances > radius
+                points = np.concatenate([points[inner], points[outer]])
+                nodes = scramble(np.concatenate([nodes[inner], ~nodes[outer]]))
+            columns = [points.view(np.int64), np.full(len(points), number, np.int32), nodes.view(np.int64)]
+            yield pa.record_batch(columns, ["fingerprint", "tree", "node"])
+
+
 def _shards(members: DataFrame, trees: list[_Metric], shard_size: int) -> DataFrame:
     """Cut all nodes level by level until none has over `shard_size` members or is worth cutting."""
     masks = np.array([tree.mask for tree in trees], np.uint64).view(np.int64)
     reach = trees[0].reach
-    # The name of a node is a hash, and serves as its vantage point.
     differing = F.col("fingerprint").bitwiseXOR(F.col("node"))
     distance = F.bit_count(differing.bitwiseAND(F.lit(masks)[F.col("tree")]))
     sides = F.sequence(
