@@ -108,7 +108,7 @@ def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
         gram = _gram_words(width, rule)
         hashes = F.array(*[_gram_hash(F.lit(at), gram) for at in range(width - gram + 1)])
         least = F.array_min(hashes)
-        offset = (F.array_position(hashes, least) - 1).cast("int")
+        offset = (width - gram + 1 - F.array_position(F.reverse(hashes), least)).cast("int")
         named = {"width": F.lit(width), "fingerprint": least, "offset": offset}
         chosen = F.struct(*[value.alias(name) for name, value in named.items()])
         choices.append(F.when(size >= width, chosen))
