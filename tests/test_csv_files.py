@@ -4,16 +4,14 @@ import csv
 from random import Random
 
 import pytest
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, frame, rows_of, settings
 from tillroll.schemas import NUMBER, TEXT, schema_of
 from tillroll.sources import csv_files
-from tillroll.sources.csv_files import read_csv, read_report, write_csv
+from tillroll.sources.csv_files import read_csv, read_records, read_report, write_csv
 
 PRICES = schema_of(name=TEXT, price=NUMBER)
-AS_IF_OUTSIZED = {"spark.tillroll.csvFileBytes": "10", "spark.sql.files.maxPartitionBytes": "1500"}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500"}
 
 
 @pytest.mark.parametrize(
@@ -45,41 +43,68 @@ def test_columns_bind_by_name_and_markers_are_null(spark, tmp_path):
     path.write_bytes("\r\n".join(records).encode())
     expected = [('Tray, 6"', 1.5), (None, None), (" a\\", None), (None, 2.0)]
     assert rows_of(read_csv(spark, path, PRICES)) == expected
-    with settings(spark, AS_IF_OUTSIZED):
-        assert_same_rows(read_csv(spark, path, PRICES), expected)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_an_outsized_file_with_line_breaks_in_cells_is_read_in_splits(
-    spark, tmp_path, caplog, either_size, ending
-):
+def test_cells_may_hold_line_breaks_however_small_the_splits(spark, tmp_path, ending):
     random = Random(11)
-    pieces = ["a", "é", " ", ",", '"', "\n", "\n\n", "name,price", "\nLamp,1\n"]
+    pieces = ["a", "é", " ", ",", '"', "\n", "\n\n", "\r\n", "name,price", "\nLamp,1\n"]
     rows = [("".join(random.choices(pieces, k=random.randrange(1, 6))), n / 2) for n in range(600)]
     rows.append(("many\n" * 900, 0.0))
     for name, part in (("a.csv", rows[:50]), ("b.csv", rows[50:])):
         with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=ending).writerows([PRICES.names, [], *part])
-    with settings(spark, AS_IF_OUTSIZED):
+    with settings(spark, SMALL_SPLITS):
         assert_same_rows(read_csv(spark, tmp_path, PRICES), rows)
-    assert "one task" not in caplog.text
 
 
 @pytest.mark.parametrize("strays", [1, 2])
-def test_stray_quotes_leave_an_outsized_file_to_one_task(spark, tmp_path, caplog, strays):
+def test_stray_quotes_are_text(spark, tmp_path, strays):
     path = tmp_path / "prices.csv"
     path.write_text("name,price\n" + 'Tray 6",1\n' * strays + '"two\nlines",2\n')
-    with settings(spark, AS_IF_OUTSIZED):
-        rows = rows_of(read_csv(spark, path, PRICES))
-    assert rows == [('Tray 6"', 1.0)] * strays + [("two\nlines", 2.0)]
-    assert "one task" in caplog.text
+    expected = [('Tray 6"', 1.0)] * strays + [("two\nlines", 2.0)]
+    assert rows_of(read_csv(spark, path, PRICES)) == expected
+
+
+@pytest.mark.parametrize("broken", [[], [("two\r\nlines", 9.0)]])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_change_no_value_with_either_parser(spark, tmp_path, header_end, broken):
+    body = '1,Lamp\r\n2,Rake\n\r\n  \n3,"Tray, 6"""\r\n4\r\n,\r\n,\n5,NA\r\n6, a\rb \n#7,x\r\n'
+    rows = [("Lamp", 1.0), ("Rake", 2.0), ('Tray, 6"', 3.0), (None, 4.0), (None, None)]
+    rows += [(None, None), (None, 5.0), (" a\rb ", 6.0), ("x", None)]
+    path = tmp_path / "prices.csv"
+    last = "".join(f'{price},"{name}"' for name, price in broken)
+    path.write_bytes(f"\r\nprice,name{header_end}{body * 100}{last}".encode())
+    assert_same_rows(read_csv(spark, path, PRICES), rows * 100 + broken)
+    with settings(spark, SMALL_SPLITS):
+        split = read_csv(spark, path, PRICES)
+    assert_same_rows(split, rows * 100 + broken)
+    assert (len(split.inputFiles()) > 1) != bool(broken)
+
+
+def test_lines_may_all_end_in_a_carriage_return(spark, tmp_path):
+    (tmp_path / "prices.csv").write_bytes(b"name,price\rLamp,1\rRake,2\r")
+    assert rows_of(read_csv(spark, tmp_path, PRICES)) == [("Lamp", 1.0), ("Rake", 2.0)]
+
+
+@pytest.mark.parametrize("last", ["Sofa,3", '"So\nfa",3'])
+def test_records_with_too_many_fields_are_refused_even_if_those_are_empty(spark, tmp_path, last):
+    records = '"Lamp, tall",1\r\nLamp, tall,1\r\nRake,2,,\nRake\n'
+    (tmp_path / "prices.csv").write_bytes(f"name,price\n{records * 50_000}{last}".encode())
+    counted = read_records(spark, tmp_path, PRICES).groupBy("field_count", "refused", "record")
+    expected = [(1, False, None), (3, True, "Lamp, tall,1"), (4, True, "Rake,2,,")]
+    assert_same_rows(counted.count(), [(2, False, None, 50_001), *[(*e, 50_000) for e in expected]])
+    with pytest.raises(csv_files.TooManyFieldsError, match="prices.csv has a record with 3 fields"):
+        read_csv(spark, tmp_path, PRICES)
 
 
-def test_parts_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("name,price\nLamp,1\n")
-    (tmp_path / "b.csv").write_text("price,name\n2,Rake\n")
-    with pytest.raises((PySparkException, Py4JError)):
-        read_csv(spark, tmp_path, PRICES).collect()
+def test_parts_may_differ_in_line_ends_but_not_in_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"name,price\nLamp,1\n")
+    (tmp_path / "b.csv").write_bytes(b"name,price\r\nSofa,3\r\n")
+    assert_same_rows(read_csv(spark, tmp_path, PRICES), [("Lamp", 1.0), ("Sofa", 3.0)])
+    (tmp_path / "c.csv").write_text("price,name\n2,Rake\n")
+    with pytest.raises(csv_files.MixedHeadersError):
+        read_csv(spark, tmp_path, PRICES)
 
 
 def test_a_report_may_be_header_only_and_regains_its_types(spark, tmp_path):

@@ -16,7 +16,12 @@ from tillroll.jobs.quarantine import quarantine_orders
 from tillroll.queries import loading, reports
 from tillroll.queries.shop import Shop
 from tillroll.schemas import REPORTS
-from tillroll.sources.csv_files import EmptyInputError, HeaderOnlyInputError, MissingInputError
+from tillroll.sources.csv_files import (
+    EmptyInputError,
+    HeaderOnlyInputError,
+    MissingInputError,
+    TooManyFieldsError,
+)
 
 RAW_FILES = {
     "customers.csv": """customer_id,name,email,region,signup_date
@@ -112,6 +117,34 @@ def test_a_bad_input_stops_the_refresh_before_anything_is_written(spark, raw_dir
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("header_end, record_end", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_mixed_line_ends_lose_no_row_and_no_date(spark, raw_dir, tmp_path, header_end, record_end):
+    for name, content in RAW_FILES.items():
+        header, *lines = content.splitlines()
+        mixed = header + header_end + record_end.join([*lines, "  ", ""])
+        (raw_dir / name).write_bytes(mixed.encode())
+    refresh.full_refresh(spark, raw_dir, tmp_path)
+    assert stored(tmp_path, "customers_clean") == [
+        ["C2", f'Bø "B"{record_end}Lind', "bo-at-shop", "Unknown", "2023-05-01", "false"],
+        ["C1", "Ada", "ada@shop.example", "North", "2023-01-10", "true"],
+        ["C3", "", "", "East", "", "false"],
+    ]
+    assert stored(tmp_path, "category_performance") == [["Home", "45.02", "15.0", "3"]]
+    assert stored(tmp_path, "analysis_notes") == [["5", "1", "1", "1", "1", "2024-07-01"]]
+
+
+def test_too_many_fields_stop_a_job_and_are_listed_by_the_check(spark, raw_dir, tmp_path):
+    record, path = "C4,Doe, Jane,e@x.y,N,2024-01-02", raw_dir / "customers.csv"
+    path.write_text(f"{RAW_FILES[path.name]}{record}\n", encoding="utf-8")
+    with pytest.raises(TooManyFieldsError, match=path.name):
+        refresh.run_cleaning(spark, raw_dir, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+    counts = [("customers", 5, 4, False, 3), ("customers", 6, 1, True, None)]
+    counts += [("orders", 6, 6, False, 3), ("products", 4, 2, False, 0)]
+    assert_same_rows(refresh.check_raw_files(spark, raw_dir, tmp_path), counts)
+    assert stored(tmp_path, "refused_records") == [["customers", f"file:{path}", "6", "5", record]]
+
+
 def test_the_cleaning_report_counts_rows_and_nulls_as_read_and_as_stored(
     spark, awkward_dir, tmp_path
 ):

@@ -12,7 +12,7 @@ from tillroll.jobs import refresh
 from tillroll.queries.catalog import QUERIES
 from tillroll.session import build_session
 from tillroll.sources.csv_files import InputError
-from tillroll.sources.folders import child
+from tillroll.sources.folders import child, scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -24,14 +24,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
+    spark = build_session(options.local)
     try:
-        options.run(build_session(options.local), options)
+        with scratch_scope(spark):
+            options.run(spark, options)
     except InputError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the raw records that have too many fields"""
+    refresh.check_raw_files(spark, options.raw_dir, options.out_dir).show(truncate=False)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """clean customers.csv and orders.csv"""
     stored = refresh.run_cleaning(spark, options.raw_dir, options.out_dir)
@@ -71,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=None)
     folders = {
+        _check: ["--raw-dir"],
         _clean: ["--raw-dir"],
         _analyze: ["--clean-dir", "--raw-dir"],
         _refresh: ["--raw-dir"],

@@ -5,7 +5,7 @@ can simply be run again after a stop.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -16,9 +16,9 @@ from tillroll.functions.money import money_sum
 from tillroll.jobs.together import run_together
 from tillroll.operators.ordering import with_position
 from tillroll.plans import cleaning, quality, reports
-from tillroll.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, DATASETS, REPORTS
-from tillroll.sources.csv_files import csv_path, read_csv, read_report, write_csv
-from tillroll.sources.folders import child, materialize, scratch_scope
+from tillroll.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, DATASETS, REPORTS, TEXT
+from tillroll.sources.csv_files import csv_path, read_csv, read_records, read_report, write_csv
+from tillroll.sources.folders import child, materialize, materialize_alone, scratch_scope
 from tillroll.sources.json_files import export_json, json_record
 
 log = logging.getLogger(__name__)
@@ -32,16 +32,8 @@ def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, D
     These are `customers_clean`, `orders_clean`, the `cleaning_report` with rows and nulls before
     and after, and the dates and statuses that could not be read, as `rejected_values`.
     """
-    customers, orders = run_together(
-        spark, [partial(read_raw, spark, raw_dir, name) for name in ("customers", "orders")]
-    )
-    steps = [partial(_clean_customers, customers, out_dir), partial(_clean_orders, orders, out_dir)]
     with scratch_scope(spark):
-        of_customers, of_orders = run_together(spark, steps)
-        report = of_customers.pop("report").union(of_orders.pop("report"))
-        report = report.orderBy("table_name", "column_name")
-        report = write_csv(report, csv_path(out_dir, "cleaning_report"))
-    return of_customers | of_orders | {"cleaning_report": report}
+        return _clean(*_read_raw_tables(spark, raw_dir, "customers", "orders"), out_dir)
 
 
 def run_analysis(
@@ -51,37 +43,21 @@ def run_analysis(
 
     A fifth output, `analysis_notes`, gives the counts of unmatched orders and the churn anchor.
     """
-    customers, orders, products = run_together(
-        spark,
-        [
-            lambda: read_csv(spark, csv_path(clean_dir, "customers_clean"), CLEAN_CUSTOMERS),
-            lambda: read_csv(spark, csv_path(clean_dir, "orders_clean"), CLEAN_ORDERS),
-            lambda: read_raw(spark, raw_dir, "products"),
-        ],
-    )
-    steps = [
-        lambda: store_reports(reports.all_reports(orders, customers, products), out_dir),
-        lambda: _report_notes(orders, customers, products, out_dir),
-    ]
     with scratch_scope(spark):
-        stored, notes = run_together(spark, steps)
-    return stored | {"analysis_notes": notes}
+        return _analyze(clean_dir, read_raw(spark, raw_dir, "products"), out_dir)
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Clean, then analyse what was stored; return the size and money total of the six outputs."""
-    # A bad catalogue must stop the run before the clean tables get ahead of the reports.
-    read_raw(spark, raw_dir, "products")
-    stored = run_cleaning(spark, raw_dir, out_dir) | run_analysis(spark, out_dir, raw_dir, out_dir)
+    with scratch_scope(spark):
+        customers, orders, products = _read_raw_tables(spark, raw_dir, *DATASETS)
+        stored = _clean(customers, orders, out_dir) | _analyze(out_dir, products, out_dir)
     names = ["customers_clean", "orders_clean", *REPORTS]
     return reduce(DataFrame.union, [_measure(stored[name], name) for name in names])
 
 
 def publish_reports(spark: SparkSession, report_dir: str, out_dir: str) -> DataFrame:
     """Write each stored report as JSON Lines in its order, and return the numbered records."""
-    loaded = run_together(
-        spark, [partial(read_report, spark, csv_path(report_dir, name), name) for name in REPORTS]
-    )
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         published = export_json(reports.order_report(report, name), child(out_dir, f"{name}.json"))
@@ -92,12 +68,45 @@ def publish_reports(spark: SparkSession, report_dir: str, out_dir: str) -> DataF
             json_record(report.columns).alias("record"),
         )
 
-    records = run_together(spark, [partial(publish, *named) for named in zip(REPORTS, loaded)])
-    return reduce(DataFrame.union, records)
+    def publish_all() -> DataFrame:
+        reads = [partial(read_report, spark, csv_path(report_dir, name), name) for name in REPORTS]
+        steps = [partial(publish, *named) for named in zip(REPORTS, run_together(spark, reads))]
+        return reduce(DataFrame.union, run_together(spark, steps))
+
+    return materialize_alone(spark, publish_all)
+
+
+def check_raw_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Find every record with too many fields, which would stop the jobs, in the three raw files.
+
+    These records are written to `refused_records` with their file and field counts, for the sender
+    to mend. Returns per table and `field_count` the `record_count`, whether such records are
+    `refused`, and if not, how many of their text cells are empty or marked missing: `null_cells`.
+    """
+
+    def describe(dataset: str) -> DataFrame:
+        schema = DATASETS[dataset]
+        records = read_records(spark, csv_path(raw_dir, dataset), schema, require_rows=False)
+        nulls = sum(F.isnull(field.name).cast("int") for field in schema if field.dataType == TEXT)
+        named = records.select(F.lit(dataset).alias("table_name"), "*")
+        return named.withColumn("nulls", F.when(~F.col("refused"), nulls)).drop(*schema.names)
+
+    def check() -> DataFrame:
+        described = run_together(spark, [partial(describe, dataset) for dataset in DATASETS])
+        records = reduce(DataFrame.union, described)
+        refused = records.where("refused").drop("refused", "nulls")
+        write_csv(refused, csv_path(out_dir, "refused_records"))
+        return records.groupBy("table_name", "field_count").agg(
+            F.count("*").alias("record_count"),
+            F.bool_or("refused").alias("refused"),
+            F.sum("nulls").alias("null_cells"),
+        )
+
+    return materialize_alone(spark, check)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, dataset: str) -> DataFrame:
-    """Check and scan the raw CSV of customers, orders or products."""
+    """Check and load the raw CSV of customers, orders or products."""
     return read_csv(spark, csv_path(raw_dir, dataset), DATASETS[dataset])
 
 
@@ -124,35 +133,64 @@ def store_reports(named: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
     return dict(zip(named, run_together(spark, steps)))
 
 
-def _clean_customers(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """The stored outputs for customers, and their part of the cleaning `report`."""
-    stored = store_customers(cleaning.clean_customers(raw), out_dir)
-    report = materialize(quality.cleaning_report(raw, stored, "customers"))
-    return {"customers_clean": stored, "report": report}
+def report_notes(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str
+) -> DataFrame:
+    """Log and write `analysis_notes`, the unmatched orders and the churn anchor; return a scan."""
+    notes = quality.analysis_notes(orders, customers, products)
+    notes = write_csv(notes, csv_path(out_dir, "analysis_notes"))
+    found = notes.first()
+    log.info("%d orders match no customer and %d no product", found.no_customer, found.no_product)
+    log.info("Churn is measured from %s", found.churn_anchor)
+    return notes
+
+
+def _read_raw_tables(spark: SparkSession, raw_dir: str, *datasets: str) -> list[DataFrame]:
+    return run_together(spark, [partial(read_raw, spark, raw_dir, name) for name in datasets])
 
 
-def _clean_orders(text: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """The stored outputs for orders, and their part of the cleaning `report`."""
-    # The medians need further looks at the rows, so the text is parsed only once, into Parquet.
-    raw, before = _profiled(text, materialize)
-    store = partial(store_orders, out_dir=out_dir)
+def _clean(customers: DataFrame, orders: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     steps = [
-        lambda: _profiled(cleaning.clean_orders(raw), store),
-        lambda: _report_rejects(raw, out_dir),
+        partial(_clean_customers, customers, out_dir),
+        partial(_clean_orders, orders, out_dir),
+        partial(_report_rejects, orders, out_dir),
     ]
-    (stored, after), rejected = run_together(raw.sparkSession, steps)
-    report = quality.compare_profiles(before, after, "orders")
-    return {"orders_clean": stored, "rejected_values": rejected, "report": report}
+    of_customers, of_orders, rejected = run_together(orders.sparkSession, steps)
+    report = of_customers.pop("report").union(of_orders.pop("report"))
+    report = report.orderBy("table_name", "column_name")
+    report = write_csv(report, csv_path(out_dir, "cleaning_report"))
+    return of_customers | of_orders | {"rejected_values": rejected, "cleaning_report": report}
 
 
-def _profiled(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Store the rows and count their nulls on the way; return the scan and the null profile."""
-    observation = Observation()
-    stored = store(rows.observe(observation, quality.null_figures(rows, CLEAN_ORDERS.names)))
-    figures = pa.Table.from_pylist([row.asDict() for row in observation.get["figures"]])
-    return stored, rows.sparkSession.createDataFrame(figures)
+def _clean_customers(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The stored customers, and their part of the cleaning `report`."""
+    clean = materialize(cleaning.clean_customers(raw))
+    report = quality.cleaning_report(raw, clean, "customers")
+    return {"customers_clean": store_customers(clean, out_dir), "report": report}
+
+
+def _clean_orders(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The stored orders, and their part of the cleaning `report`, counted as they are written."""
+    clean, written = cleaning.clean_orders(raw), Observation()
+    observed = clean.observe(written, quality.null_figures(clean, clean.columns))
+    stored = store_orders(observed, out_dir)
+    figures = pa.Table.from_pylist([row.asDict() for row in written.get["figures"]])
+    after = raw.sparkSession.createDataFrame(figures)
+    report = quality.compare_profiles(quality.null_profile(raw, clean.columns), after, "orders")
+    return {"orders_clean": stored, "report": report}
+
+
+def _analyze(clean_dir: str, products: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    spark = products.sparkSession
+    inputs = {"customers_clean": CLEAN_CUSTOMERS, "orders_clean": CLEAN_ORDERS}
+    reads = [partial(read_csv, spark, csv_path(clean_dir, name), inputs[name]) for name in inputs]
+    customers, orders = run_together(spark, reads)
+    steps = [
+        lambda: store_reports(reports.all_reports(orders, customers, products), out_dir),
+        lambda: report_notes(orders, customers, products, out_dir),
+    ]
+    stored, notes = run_together(spark, steps)
+    return stored | {"analysis_notes": notes}
 
 
 def _report_rejects(raw_orders: DataFrame, out_dir: str) -> DataFrame:
@@ -163,17 +201,6 @@ def _report_rejects(raw_orders: DataFrame, out_dir: str) -> DataFrame:
     return rejected
 
 
-def _report_notes(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str
-) -> DataFrame:
-    notes = quality.analysis_notes(orders, customers, products)
-    notes = write_csv(notes, csv_path(out_dir, "analysis_notes"))
-    found = notes.first()
-    log.info("%d orders match no customer and %d no product", found.no_customer, found.no_product)
-    log.info("Churn is measured from %s", found.churn_anchor)
-    return notes
-
-
 def _measure(output: DataFrame, name: str) -> DataFrame:
     money = [money_sum(col) for col in _MONEY_COLUMNS if col in output.columns] or [F.lit(None)]
     return output.agg(

@@ -26,8 +26,8 @@ SMALL_BYTES = Limit("spark.tillroll.smallBytes", 8 * 2**20)
 TINY_BYTES = Limit("spark.tillroll.tinyBytes", 32 * 2**10)
 # Measured size, uncompressed, up to which a table is broadcast.
 BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 64 * 2**20)
-# Size up to which a CSV file is always left to one task.
-CSV_FILE_BYTES = Limit("spark.tillroll.csvFileBytes", 256 * 2**20)
+# A broadcast takes several times that size in the application's own heap, and several live at once.
+_HEAP_SHARE = 1 / 48
 # Rows of one key that one task may be given.
 TASK_ROWS = Limit("spark.tillroll.taskRows", 500_000)
 
@@ -64,7 +64,8 @@ def weighed(rows: DataFrame) -> Sized:
     """Measure the uncompressed size of a table that is cheap to read again."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return Sized(rows, total_bytes <= BROADCAST_BYTES.of(rows))
+    heap_bytes = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return Sized(rows, total_bytes <= min(BROADCAST_BYTES.of(rows), heap_bytes * _HEAP_SHARE))
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

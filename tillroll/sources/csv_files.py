@@ -1,21 +1,19 @@
 """CSV files and folders of CSV files, with a header and RFC 4180 quoting."""
 
-import logging
+import csv
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.cells import cell_value, number_text
-from tillroll.operators.sizing import CSV_FILE_BYTES, is_small
-from tillroll.schemas import REPORTS
-from tillroll.sources.csv_records import has_quoted_line_breaks, whole_records
-from tillroll.sources.folders import child
-
-log = logging.getLogger(__name__)
+from tillroll.functions.cells import FIELD, QUOTED_TEXT, cell_value, number_text
+from tillroll.schemas import REPORTS, TEXT, schema_of
+from tillroll.sources.folders import child, materialize
 
+_BLANK = r"\A[\x00-\x20]*+\z"
+_LEAVES_A_QUOTE_OPEN = rf'\A(?:(?!"{QUOTED_TEXT}\z){FIELD},)*+"{QUOTED_TEXT}\z'
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -46,43 +44,75 @@ class MissingColumnsError(InputError):
     """The header lacks a required column."""
 
 
+class MixedHeadersError(InputError):
+    """A file of a folder has another header than the rest."""
+
+
+class TooManyFieldsError(InputError):
+    """A record has more fields than the header, so its values cannot be told to their columns."""
+
+
 def csv_path(folder: str, table: str) -> str:
     """Where a table's CSV lies in a folder: one file, or a folder of parts, of this name."""
     return child(folder, f"{table}.csv")
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    require_rows: bool = True,
-    mode: str = "PERMISSIVE",
+    spark: SparkSession, path: str, schema: T.StructType, require_rows: bool = True
+) -> DataFrame:
+    """The rows of `read_records` in `schema`. A record with too many fields is an error."""
+    records = read_records(spark, path, schema, require_rows)
+    if first := records.where("refused").first():
+        raise TooManyFieldsError(
+            f"{first.file} has a record with {first.field_count} fields instead of "
+            f"{first.expected_fields}: {first.record[:200]!r}"
+        )
+    return records.select(schema.names)
+
+
+def read_records(
+    spark: SparkSession, path: str, schema: T.StructType, require_rows: bool = True
 ) -> DataFrame:
-    """Read CSV into `schema`, binding columns by header name and nulling missing markers.
+    """Parse a CSV file or folder once, into a scratch table with a row for every data record.
 
-    All files of a folder must have the same header; the scan fails on one that differs rather than
-    shift its columns. `mode="FAILFAST"` refuses records with too few or too many fields. Files are
-    read one per task, unless one is so large that it would hold up the rest.
+    It has the columns of `schema`, bound by header name and with missing markers and absent fields
+    as null; the record's `file`, `field_count` and `expected_fields`; whether it is `refused` for
+    having more; and then its text as `record`. Lines may end in LF or CRLF in any mix. Blank lines
+    and lines that repeat the header are no records, and all files must have the same header.
+
+    Files are split among many tasks unless a cell holds a line break. A task that starts in the
+    middle could not know whether it is inside quotes, so then each file is read by one task.
     """
-    path, options = str(path), {**_DIALECT, "mode": mode, "enforceSchema": False}
-    try:
-        cells = spark.read.options(**options, multiLine=True).csv(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"{path} does not exist") from error
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise EmptyInputError(f"{path} holds no files") from error
-        raise
-    header = cells.columns
-    if not header:
-        raise EmptyInputError(f"{path} is empty")
-    if require_rows and cells.isEmpty():
-        raise HeaderOnlyInputError(f"{path} has a header but no records")
+    path = str(path)
+    header, line_end = _header(spark, path)
     if absent := [name for name in schema.names if name not in header]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
-    if _has_outsized_file(cells, path):
-        cells = _read_in_splits(cells, path, options)
-    return cells.select([cell_value(cells[f.name], f.dataType).alias(f.name) for f in schema])
+    parsed = _parse(spark, path, len(header), line_end)
+    cells = [F.col(f"cell_{number}") for number in range(len(header))]
+    refused = F.col("field_count") > len(header)
+    is_header = F.array(*[F.coalesce(cell, F.lit("")) for cell in cells]) == F.lit(header)
+    records = materialize(
+        parsed.select(
+            *[cell_value(cells[header.index(f.name)], f.dataType).alias(f.name) for f in schema],
+            "file",
+            "field_count",
+            F.lit(len(header)).alias("expected_fields"),
+            refused.alias("refused"),
+            F.when(refused, F.col("record")).alias("record"),
+            (is_header & ~refused).alias("is_header"),
+        )
+    )
+    files = records.groupBy("file").agg(
+        F.bool_or("is_header").alias("has_header"), F.bool_and("is_header").alias("has_no_rows")
+    )
+    stranger, has_no_rows = files.agg(
+        F.min(F.when(~F.col("has_header"), F.col("file"))), F.bool_and("has_no_rows")
+    ).first()
+    if stranger:
+        raise MixedHeadersError(f"{stranger} does not have the header {','.join(header)}")
+    if require_rows and has_no_rows:
+        raise HeaderOnlyInputError(f"{path} has a header but no records")
+    return records.where("NOT is_header").drop("is_header")
 
 
 def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -104,27 +134,49 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return reader.schema(rows.schema).csv(str(path))
 
 
-def _has_outsized_file(cells: DataFrame, path: str) -> bool:
-    """Whether one file is large and holds over a quarter of the bytes, or four cores' share."""
-    if is_small(cells, CSV_FILE_BYTES):
-        return False
-    spark = cells.sparkSession
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    share = min(4 / spark.sparkContext.defaultParallelism, 1 / 4)
-    return largest > max(CSV_FILE_BYTES.of(cells), share * total)
-
-
-def _read_in_splits(cells: DataFrame, path: str, options: dict) -> DataFrame:
-    """The same rows as the scan `cells`, with each file read by many tasks where that is safe."""
-    spark = cells.sparkSession
-    if not has_quoted_line_breaks(spark, path):
-        return spark.read.options(**options).schema(cells.schema).csv(path)
-    if (records := whole_records(spark, path)) is not None:
-        dialect = {name: str(value) for name, value in options.items()}
-        parsed = records.withColumn("cells", F.from_csv("record", cells.schema.toDDL(), dialect))
-        headers = parsed.where("is_header").select("cells.*").distinct().take(2)
-        if [list(header) for header in headers] == [cells.columns]:
-            return parsed.where("NOT is_header").select("cells.*")
-    log.warning("%s has stray quotes or differing headers, so each file is read by one task", path)
-    return cells
+def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names, and the character that ends lines: LF, unless CR alone ends the header."""
+    try:
+        first = spark.read.text(path, lineSep="\n").where(~F.col("value").rlike(_BLANK)).first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInputError(f"{path} does not exist") from error
+        raise
+    if first is None:
+        raise EmptyInputError(f"{path} is empty")
+    line, carriage_return, _ = first.value.strip("\r").partition("\r")
+    return next(csv.reader([line])), carriage_return or "\n"
+
+
+def _parse(spark: SparkSession, path: str, width: int, line_end: str) -> DataFrame:
+    """Every line or lines that make a record, as `file`, `field_count`, `record` and `cell_<n>`."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep=line_end)
+    unfinished = lines.where(line.contains('"') & line.rlike(_LEAVES_A_QUOTE_OPEN))
+    options = {
+        **_DIALECT,
+        "header": False,
+        # Left to guess, Spark would take the end of the first line for that of all.
+        "lineSep": line_end,
+        "multiLine": not unfinished.isEmpty(),
+        "columnNameOfCorruptRecord": "misfit",
+    }
+    names = [f"cell_{number}" for number in range(width)]
+    as_text = schema_of(**dict.fromkeys(names, TEXT), misfit=TEXT)
+    # Spark keeps the text of just those records whose number of fields is not the header's.
+    record = F.btrim("misfit", F.lit("\r\n"))
+    fields = F.regexp_count(F.concat(record, F.lit(",")), F.lit(rf"\G{FIELD},"))
+
+    def without_line_end(number: int, cell: Column) -> Column:
+        ends_line = (F.col("field_count") == number + 1) & cell.endswith("\r")
+        return F.when(ends_line, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+
+    is_blank = (F.col("field_count") == 1) & F.coalesce("record", names[0], F.lit("")).rlike(_BLANK)
+    return (
+        spark.read.options(**options)
+        .csv(path, as_text)
+        .withColumn("file", F.col("_metadata.file_path"))
+        .withColumns({"record": record, "field_count": F.coalesce(fields, F.lit(width))})
+        .where(~is_blank)
+        .withColumns({name: without_line_end(n, F.col(name)) for n, name in enumerate(names)})
+    )
