@@ -39,6 +39,7 @@ FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 
 # A cast alone would also accept Java's spellings, such as 12d and 0x1p3.
 _DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_TIME_OF_DAY = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def cell_value(cell: Column, kind: T.DataType) -> Column:
@@ -48,7 +49,7 @@ def cell_value(cell: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.DoubleType):
         return F.when(cell.rlike(_DECIMAL_NUMBER), finite_or_null(cell.try_cast(kind)))
     if isinstance(kind, T.DateType):
-        return parse_date(F.substring_index(cell, " ", 1), [ISO])
+        return parse_date(F.regexp_replace(cell, _TIME_OF_DAY, ""), [ISO])
     return cell.try_cast(kind)
 
 

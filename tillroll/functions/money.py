@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-AMOUNT = T.DecimalType(24, 4)
-TOTAL = T.DecimalType(34, 4)
+AMOUNT = T.DecimalType(34, 4)
+TOTAL = T.DecimalType(38, 4)
 
 
 def is_finite(number: Column) -> Column:
@@ -30,6 +30,15 @@ def exact(amount: Column | str) -> Column:
     return _column(amount).cast(AMOUNT)
 
 
+def exact_order_amount() -> Column:
+    """An order's `amount` to four decimals. One too large to add up is an error that names it."""
+    complaint = F.format_string(
+        "The amount %s of order %s is too large to add up", "amount", "order_id"
+    )
+    too_large = F.abs("amount") >= 10.0 ** (AMOUNT.precision - AMOUNT.scale)
+    return F.when(too_large, F.raise_error(complaint)).otherwise(exact("amount"))
+
+
 def money_sum(amount: Column | str = "amount", where: Column | None = None) -> Column:
     """Aggregate: the exact sum of the amounts that satisfy `where`, 0 when there are none."""
     term = exact(amount) if where is None else F.when(where, exact(amount))
@@ -50,7 +59,7 @@ def rounded_average(total: Column, count: Column) -> Column:
     paise = F.abs(exact(total)) * 100
     divisor = F.nullif(count, F.lit(0))
     remainder = paise % divisor
-    whole = ((paise - remainder) / divisor).cast("decimal(26,0)")
+    whole = ((paise - remainder) / divisor).cast("decimal(33,0)")
     up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (whole % 2 == 1))
     paisa = F.when(total < 0, Decimal("-0.01")).otherwise(Decimal("0.01"))
     return (whole + up.cast("int")) * paisa

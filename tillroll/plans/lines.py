@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact, money_sum
+from tillroll.functions.money import exact, exact_order_amount, money_sum
 from tillroll.functions.status import COMPLETED
 from tillroll.plans.enrichment import join_products
 from tillroll.sources.folders import materialize
@@ -83,6 +83,6 @@ def _weighed(orders: DataFrame, copies: Column) -> DataFrame:
             "rows": copies,
             "order_count": F.when(F.isnotnull("order_id"), copies).otherwise(0),
             "priced_rows": F.when(F.isnotnull("amount"), copies).otherwise(0),
-            "revenue": exact(exact("amount") * copies),
+            "revenue": exact(exact_order_amount() * copies),
         }
     )

@@ -164,9 +164,9 @@ def regional_report(stats: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def region_customer_counts(customers: DataFrame) -> DataFrame:
-    """Identified customers per region, buyers or not. Clean customers have one row per id."""
+    """Distinct customer ids per region, buyers or not."""
     regions = customers.where(F.isnotnull("region")).groupBy("region")
-    return regions.agg(F.count("customer_id").alias("customer_count"))
+    return regions.agg(F.count_distinct("customer_id").alias("customer_count"))
 
 
 def region_order_stats(lines: DataFrame, customers: DataFrame) -> DataFrame:

@@ -62,15 +62,22 @@ class Shop:
         """The date from which churn is measured."""
         return reports.anchor_date(self.typed_orders).scalar()
 
+    @cached_property
+    def accounts(self) -> tuple[DataFrame, Column]:
+        """All lines summed per customer, and from those sums the anchor, at no further scan."""
+        (sums,) = lines.condense(lines.order_lines(self.orders, self.products, []), ["customer_id"])
+        return sums, reports.anchor_date(sums).scalar()
+
     @cached_property
     def buyers(self) -> DataFrame:
         """Spend and churn of every buyer."""
-        return reports.buyer_activity(self.sales, self.anchor)
+        return reports.buyer_activity(*self.accounts)
 
     @cached_property
     def spend(self) -> DataFrame:
         """The buyers with their name and region."""
-        return reports.customer_spend(self.sales, self.customers, self.anchor)
+        sums, anchor = self.accounts
+        return reports.customer_spend(sums, self.customers, anchor)
 
     @cached_property
     def all_reports(self) -> dict[str, DataFrame]:
@@ -83,4 +90,5 @@ class Shop:
 
     @cached_property
     def top_customers(self) -> DataFrame:
-        return reports.top_customers(self.sales, self.customers, self.anchor)
+        sums, anchor = self.accounts
+        return reports.top_customers(sums, self.customers, anchor)
