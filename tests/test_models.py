@@ -278,6 +278,25 @@ def test_planted_duplicates_are_linked_and_merged(spark, tmp_path):
     ]
 
 
+def test_products_outside_the_favourites_decide_between_namesakes(spark, tmp_path):
+    # All people are made up. Everyone has three favourites of their own, and six one-off purchases.
+    random = Random(13)
+    names = ["".join(random.choices("abdeiklmnorstu", k=14)) for _ in range(300)]
+    accounts = [customer(f"A{n}", name, f"{name}@shop.example") for n, name in enumerate(names)]
+    accounts += [(f"B{n}", *row[1:]) for n, row in enumerate(accounts[:60])]
+    accounts += [customer("B60", names[60], None), customer("C999", names[61], None)]
+    bought = [
+        order(customer_id=account, product=product)
+        for account, *_ in accounts
+        for number in range(6)
+        for product in (f"favourite {number % 3} of {account}", f"{account[1:]}/{number}")
+    ]
+    data_dir = write_tables(tmp_path / "data", raw_customers=accounts, raw_orders=bought)
+    predictions.learned_customer_linkage(spark, data_dir, tmp_path)
+    owners = dict(rows_of(spark.read.parquet(str(tmp_path / "account_persons"))))
+    assert (owners["B60"], owners["C999"]) == ("A60", "C999")
+
+
 @pytest.mark.parametrize(
     "query",
     [

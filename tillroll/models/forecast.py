@@ -33,7 +33,7 @@ def forecast_revenue(lines: DataFrame, anchor: Column, horizon: int = 28) -> Lea
         .withColumn("ahead", F.datediff("order_date", anchor))
         .withColumn("is_test", F.explode(F.lit([True, False])))
         .withColumn("ahead", ahead + F.when(F.col("is_test"), horizon).otherwise(0))
-        .where(ahead.between(-2 * _YEAR, horizon))
+        .where(ahead <= horizon)
         .withColumn("revenue", F.col("revenue").cast("double"))
         .withColumn("known", F.when(ahead <= 0, F.col("revenue")))
     )
