@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.queries.definitions import with_definitions
 from tillroll.schemas import TABLES
+from tillroll.sources.folders import shared_folder
 
 AS_IF_LARGE = {
     "spark.tillroll.smallBytes": "-1",
@@ -42,6 +45,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, by an event log in a new `folder`."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The scratch tables that the session has now."""
+    return set(Path(urlparse(shared_folder(spark)).path).glob("tillroll-scratch-*/*"))
+
+
 def order(
     order_id="O1",
     customer_id="C1",

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import refresh
+from tillroll.jobs import refresh, repair
+from tillroll.jobs.consolidation import consolidate
 from tillroll.jobs.intake import load_uploads
 from tillroll.jobs.month_store import MonthStore
 from tillroll.jobs.restatement import IncrementalRevenue, restate_regions
@@ -13,7 +14,9 @@ from tillroll.jobs.together import run_together
 from tillroll.jobs.upserts import CustomerStore, OrderStore, ProductStore
 from tillroll.operators.sizing import measured
 from tillroll.plans import cleaning, reports
+from tillroll.queries.scoping import keeps_only_its_result, leaves_no_scratch
 from tillroll.queries.shop import Shop
+from tillroll.schemas import TABLES
 from tillroll.sources.csv_files import csv_path, write_csv
 from tillroll.sources.folders import child, output_folder
 from tillroll.sources.tables import arrival_batches
@@ -28,6 +31,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return refresh.run_cleaning(spark, raw_dir, child(folder, "clean"))["cleaning_report"]
 
 
+@keeps_only_its_result
 def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean tables as CSV, run the analysis job on them and return all report rows."""
     shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
@@ -42,6 +46,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return reports.report_rows(stored)
 
 
+@keeps_only_its_result
 def export_reports_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +75,7 @@ def read_customer_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_csv(rows, csv_path(folder, "uploaded_customers"))
 
 
+@leaves_no_scratch
 def store_orders_by_month(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reload_month: str = "2025-10"
 ) -> DataFrame:
@@ -127,6 +133,7 @@ def incremental_monthly_revenue(
     return revenue.restatement()
 
 
+@keeps_only_its_result
 def late_customer_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -135,6 +142,22 @@ def late_customer_restatement(
     return restate_regions(shop.sales, shop.raw_customers, shop.table("customer_feed"), folder)
 
 
+@keeps_only_its_result
+def consolidate_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Combine the raw tables, the feeds and the uploads, and return all rows of their reports."""
+    tables = {name: Shop(spark, data_dir).table(name) for name in TABLES}
+    return reports.report_rows(consolidate(tables, output_folder(spark, out_dir)))
+
+
+@keeps_only_its_result
+def repair_and_restate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend mistyped keys, drop repeated orders and listings, and show how the reports change."""
+    shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
+    return repair.repair_and_restate(shop.orders, shop.customers, shop.products, folder)
+
+
 def _export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     run_together(
         spark, [partial(write_csv, rows, csv_path(folder, name)) for name, rows in tables.items()]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.quarantine import quarantine_orders
 from tillroll.plans import amounts, audits, cleaning, products, quality
+from tillroll.queries.scoping import leaves_no_scratch
 from tillroll.queries.shop import Shop
 from tillroll.sources.folders import output_folder
 
@@ -27,6 +28,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile({name: shop.table(name) for name in names})
 
 
+@leaves_no_scratch
 def order_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store sound and faulty raw orders apart, and return the faulty ones with their reasons."""
     shop = Shop(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.refresh import store_customers, store_orders, store_report
 from tillroll.plans import dashboard, enrichment, reports
+from tillroll.queries.scoping import leaves_no_scratch
 from tillroll.queries.shop import Shop
 from tillroll.sources.csv_files import csv_path, write_csv
 from tillroll.sources.folders import materialize, output_folder
@@ -19,6 +20,7 @@ def clean_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store_customers(Shop(spark, data_dir).customers, output_folder(spark, out_dir))
 
 
+@leaves_no_scratch
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the orders with dates read, amounts filled and statuses unified."""
     return store_orders(Shop(spark, data_dir).orders, output_folder(spark, out_dir))
@@ -30,18 +32,21 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_orders(shop.orders, shop.customers, shop.products)
 
 
+@leaves_no_scratch
 def monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the revenue of completed orders per month."""
     report = Shop(spark, data_dir).monthly_revenue
     return store_report(report, "monthly_revenue", output_folder(spark, out_dir))
 
 
+@leaves_no_scratch
 def top_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the ten biggest spenders and whether each has churned."""
     report = Shop(spark, data_dir).top_customers
     return store_report(report, "top_customers", output_folder(spark, out_dir))
 
 
+@leaves_no_scratch
 def category_performance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +55,7 @@ def category_performance(
     return store_report(report, "category_performance", output_folder(spark, out_dir))
 
 
+@leaves_no_scratch
 def regional_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return customers, orders, revenue and revenue per customer for each region."""
     shop = Shop(spark, data_dir)
@@ -94,6 +100,7 @@ def dashboard_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.display_rows(Shop(spark, data_dir).all_reports)
 
 
+@leaves_no_scratch
 def customer_directory_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, text: str = "coast"
 ) -> DataFrame:

@@ -17,15 +17,23 @@ from tillroll.operators.ranking import first_per_key
 from tillroll.operators.sizing import sized
 from tillroll.schemas import COUNT, schema_of
 from tillroll.sources.folders import child, matching_paths
+from tillroll.sources.sorted_files import near_keys, sorted_writer
 
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    Where rows are looked up by a column, name it as `sorted_by`. A lookup of few values then reads
+    only the pages near them, however large the table is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, sorted_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sorted_by = sorted_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; only those below `before` if given."""
@@ -45,12 +53,17 @@ class AppendTable:
         """Store a batch unless it is finished already, replacing what a stopped attempt left."""
         if not self.is_finished(batch):
             typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = sorted_writer(typed, self.sorted_by) if self.sorted_by else typed.write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(child(self.path, f"batch={batch}"), mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch."""
-        return self.scan(self.batches(before)).drop("batch")
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before the given batch.
+
+        `matching` keeps the rows that agree with one of its rows on all its columns.
+        """
+        (rows,) = self._narrowed([self.scan(self._current(before)).drop("batch")], matching)
+        return rows
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch` number."""
@@ -61,12 +74,22 @@ class AppendTable:
         folders = [child(self.path, f"batch={number}") for number in batches]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _current(self, before: int | None) -> list[int]:
+        return self.batches(before)
+
+    def _narrowed(self, scans: list[DataFrame], matching: DataFrame | None) -> list[DataFrame]:
+        if matching is None:
+            return scans
+        wanted, on = sized(matching.distinct()), matching.columns
+        near = near_keys(wanted.rows, self.sorted_by) if self.sorted_by in on else F.lit(True)
+        return [lookup(rows.where(near), wanted, on, "left_semi", null_safe=True) for rows in scans]
+
 
 class SnapshotTable(AppendTable):
     """A small table that each batch replaces whole. Earlier states stay readable."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.scan(self.batches(before)[-1:]).drop("batch")
+    def _current(self, before: int | None) -> list[int]:
+        return self.batches(before)[-1:]
 
 
 class TotalsTable(SnapshotTable):
@@ -101,12 +124,13 @@ class KeyedTable(AppendTable):
         path: str,
         schema: T.StructType,
         keys: Sequence[str],
+        sorted_by: str | None = None,
         compact_every: int = 32,
     ):
-        super().__init__(spark, child(path, "batches"), schema)
+        super().__init__(spark, child(path, "batches"), schema, sorted_by)
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._copies = AppendTable(spark, child(path, "full_copies"), schema)
+        self._copies = AppendTable(spark, child(path, "full_copies"), schema, sorted_by)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         super().write(rows, batch)
@@ -130,9 +154,7 @@ class KeyedTable(AppendTable):
         layers = [layer.where(F.lit(where)) for layer in self._layers(before)]
         if not layers:
             return self.scan([]).drop("batch")
-        if matching is not None:
-            wanted, on = sized(matching.distinct()), matching.columns
-            layers = [lookup(layer, wanted, on, "left_semi", null_safe=True) for layer in layers]
+        layers = self._narrowed(layers, matching)
         if len(layers) == 1:
             return layers[0]
         full, changes = layers
@@ -159,6 +181,11 @@ class KeyedTable(AppendTable):
         )
         self.write(first_per_key(field, self.keys, [*order, "_new"]).where("_new"), batch)
 
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """In a table of sums, add signed `changes` to the rows of the keys that they name."""
+        earlier = self.read(batch, changes.select(*self.keys))
+        self.write(net_totals(earlier, changes.select(self.schema.names), self.keys), batch)
+
     def changes(self, batch: int, rivals: DataFrame | None = None) -> DataFrame:
         """What a finished batch did: its rows with `sign` 1, and the rows they replaced with -1.
 
