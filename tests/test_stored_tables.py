@@ -1,19 +1,28 @@
 """Tables that are merged into or reloaded: any order, repeats and stops give the same rows."""
 
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    order,
+    rows_of,
+    run_sql,
+    scratch_tables,
+)
 from tests.uploads_by_hand import read_uploads
 from tillroll.jobs.month_store import MonthStore
 from tillroll.jobs.restatement import IncrementalRevenue
 from tillroll.jobs.upserts import CustomerStore, OrderStore, ProductStore
-from tillroll.queries import loading
+from tillroll.queries import loading, predictions, reports
 from tillroll.queries.shop import Shop
-from tillroll.schemas import COUNT, TEXT, schema_of
+from tillroll.schemas import COUNT, ORDER_FEED, RAW_ORDERS, RAW_PRODUCTS, TEXT, schema_of
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
 from tillroll.sources.csv_files import csv_path, read_report
 from tillroll.sources.folders import materialize, scratch_scope, shared_folder
@@ -146,6 +155,26 @@ def test_the_monthly_report_catches_up_after_a_stop(spark, shop, tmp_path):
     assert_matches_sql(revenue.restatement(), shop.data_dir, "incremental_monthly_revenue")
 
 
+def test_a_batch_of_one_product_restates_its_months_and_writes_no_other_state(spark, tmp_path):
+    lamps = [order("O1", amount=10.0), order("O2", amount=None, order_date="2023-01-01")]
+    rakes = [order(f"R{n}", product="Rake", amount=float(n)) for n in range(100)]
+    revenue = IncrementalRevenue(spark, tmp_path, frame(spark, RAW_PRODUCTS, []))
+    revenue.load(frame(spark, RAW_ORDERS, lamps + rakes))
+    revenue.merge(frame(spark, ORDER_FEED, [(1, datetime(2026, 1, 1), *order("O1", amount=30.0))]))
+    expected = [("2023-01", 10.0, 30.0, 20.0), ("2024-05", 4960.0, 4980.0, 20.0)]
+    assert_same_rows(revenue.restatement(), expected)
+    assert_same_rows(revenue.amounts.scan([1]), [("Lamp", 10.0, -1, 1), ("Lamp", 30.0, 1, 1)])
+    assert rows_of(revenue.sales.scan([1]).select("product")) == [("Lamp",)] * 2
+
+
+@pytest.mark.parametrize("query, left", [(reports.top_customers, 0), (predictions.refund_risk, 1)])
+def test_a_query_leaves_no_scratch_but_its_result(spark, shop, tmp_path, query, left):
+    before = scratch_tables(spark)
+    result = query(spark, shop.data_dir, tmp_path)
+    assert len(scratch_tables(spark) - before) == left
+    assert rows_of(result)
+
+
 def test_the_restated_report_agrees_with_the_moves(spark, shop, tmp_path):
     loading.late_customer_restatement(spark, shop.data_dir, tmp_path)
     report = read_report(spark, csv_path(tmp_path, "regional_analysis"), "regional_analysis")

@@ -1,23 +1,21 @@
 """Keeping published reports true when late orders and customers arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import TOTAL, exact, money_sum
+from tillroll.functions.money import TOTAL, exact, exact_order_amount, money_sum
 from tillroll.jobs.refresh import store_report
-from tillroll.jobs.together import run_together
 from tillroll.jobs.upserts import OrderStore
 from tillroll.operators.columns import as_doubles
 from tillroll.operators.joins import lookup
 from tillroll.operators.medians import group_medians
+from tillroll.operators.sizing import measured
 from tillroll.plans.cleaning import clean_customers, known_amounts, typed_orders
 from tillroll.plans.lines import with_listings
 from tillroll.plans.reports import filter_status, regional_report
 from tillroll.plans.revenue import region_moves
 from tillroll.schemas import COUNT, NUMBER, TEXT, schema_of
-from tillroll.sources.batch_tables import SnapshotTable, TotalsTable
+from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable, net_totals
 from tillroll.sources.folders import child, materialize, scratch_scope
 
 MONTH = "order_year_month"
@@ -27,30 +25,22 @@ class IncrementalRevenue:
     """The monthly revenue report, updated from the orders that each batch adds and replaces.
 
     A batch can move a product's median, and with it filled amounts in months that it never names.
-    So two summaries are kept from which the report follows without the orders: how often each
-    product had each amount, and its completed sales per month with the unpriced rows counted apart.
+    So two summaries are kept per product: signed counts of its amounts, to which batches append,
+    and its completed sales per month, with the unpriced rows counted apart. A batch reads and
+    writes them only for the products that it touches, and adds the difference to the report.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         self.spark = spark
         self.products = products
         self.orders = OrderStore(spark, folder)
-        self.report = SnapshotTable(
-            spark,
-            child(folder, "monthly_revenue"),
-            schema_of(order_year_month=TEXT, total_revenue=TOTAL),
-        )
-        self._amounts = TotalsTable(
-            spark,
-            child(folder, "product_amounts"),
-            schema_of(product=TEXT, amount=NUMBER, rows=COUNT),
-            ["product", "amount"],
-        )
-        self._sales = TotalsTable(
-            spark,
-            child(folder, "product_sales"),
-            schema_of(product=TEXT, order_year_month=TEXT, rows=COUNT, unpriced=COUNT, known=TOTAL),
-            ["product", MONTH],
+        report = schema_of(order_year_month=TEXT, rows=COUNT, total_revenue=TOTAL)
+        amounts = schema_of(product=TEXT, amount=NUMBER, rows=COUNT)
+        sales = schema_of(report, product=TEXT, unpriced=COUNT, known=TOTAL)
+        self.report = TotalsTable(spark, child(folder, "monthly_revenue"), report, [MONTH])
+        self.amounts = AppendTable(spark, child(folder, "product_amounts"), amounts, "product")
+        self.sales = KeyedTable(
+            spark, child(folder, "product_sales"), sales, ["product", MONTH], sorted_by="product"
         )
 
     def load(self, raw_orders: DataFrame) -> None:
@@ -65,8 +55,8 @@ class IncrementalRevenue:
 
     def restatement(self) -> DataFrame:
         """Per month, the revenue in the starting report and now, and the difference."""
-        before = self.report.read(before=1).toDF(MONTH, "revenue_before")
-        after = self.report.read().toDF(MONTH, "revenue_after")
+        before = self.report.read(before=1).drop("rows").toDF(MONTH, "revenue_before")
+        after = self.report.read().drop("rows").toDF(MONTH, "revenue_after")
         difference = F.zeroifnull("revenue_after") - F.zeroifnull("revenue_before")
         return as_doubles(before.join(after, MONTH, "full").withColumn("difference", difference))
 
@@ -74,30 +64,35 @@ class IncrementalRevenue:
         """Report on every merged batch that has no report yet, as after a stop."""
         for batch in sorted(set(self.orders.table.batches()) - set(self.report.batches())):
             with scratch_scope(self.spark):
-                self._summarise(typed_orders(self.orders.table.changes(batch)), batch)
-                self.report.write(self._revenue(before=batch + 1), batch)
+                self._apply(typed_orders(self.orders.table.changes(batch)), batch)
 
-    def _summarise(self, changes: DataFrame, batch: int) -> None:
-        # Finding the replaced rows scans the order table, which should happen once, not twice.
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        # Finding the replaced rows reads the order table, which should happen only once.
         changes = materialize(changes) if batch else changes
         sign = F.col("sign")
-        amounts = known_amounts(changes).select("product", "amount", sign.alias("rows"))
-        sales = filter_status(changes).select(
+        amounts = known_amounts(changes).groupBy("product", "amount").agg(F.sum(sign).alias("rows"))
+        self.amounts.write(amounts.where("rows <> 0"), batch)
+        sold = filter_status(changes).select(
             "product",
             MONTH,
             sign.alias("rows"),
             F.when(F.isnull("amount"), sign).otherwise(0).alias("unpriced"),
-            (exact("amount") * sign).alias("known"),
+            (exact_order_amount() * sign).alias("known"),
         )
-        additions = [(self._amounts, amounts), (self._sales, sales)]
-        run_together(self.spark, [partial(table.add, rows, batch) for table, rows in additions])
-
-    def _revenue(self, before: int) -> DataFrame:
-        medians = group_medians(self._amounts.read(before), ["product"], "amount", weight="rows")
-        sales = with_listings(lookup(self._sales.read(before), medians, ["product"]), self.products)
+        earlier = materialize(self.sales.read(batch, matching=changes.select("product")))
+        sales = materialize(net_totals(earlier.drop("total_revenue"), sold, self.sales.keys))
+        self.sales.write(self._with_revenue(sales, before=batch + 1), batch)
+        signed = [(F.col(name) * sign).alias(name) for name in ("rows", "total_revenue")]
+        self.report.add(self.sales.changes(batch, earlier).select(MONTH, *signed), batch)
+
+    def _with_revenue(self, sales: DataFrame, before: int) -> DataFrame:
+        """Add `total_revenue`. Medians are taken only of the products that have a gap to fill."""
+        counts = self.amounts.read(before, matching=sales.where("unpriced > 0").select("product"))
+        counts = counts.groupBy("product", "amount").agg(F.sum("rows").alias("rows"))
+        medians = group_medians(counts.where("rows > 0"), ["product"], "amount", weight="rows")
         amount = F.zeroifnull("known") + F.zeroifnull(exact("median") * F.col("unpriced"))
-        total = money_sum(amount * F.col("listings"))
-        return sales.groupBy(MONTH).agg(total.alias("total_revenue"))
+        listed = with_listings(lookup(sales, measured(medians), ["product"]), self.products)
+        return listed.withColumn("total_revenue", amount * F.col("listings"))
 
 
 def restate_regions(

@@ -1,5 +1,7 @@
 """What a normal day of orders looks like per region and category, and which days are not normal."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,14 +19,17 @@ FAULTS = ("no_customer_id", "no_amount", "bad_date", "unknown_status")
 
 # A segment is all orders, one region or one category; unmatched orders have a null segment.
 _SEGMENT = schema_of(dimension=TEXT, segment=TEXT)
+# Sales are the completed orders with a positive amount, which alone have a logarithm.
 _SUMS = schema_of(
-    rows=COUNT, sales=COUNT, log_sum=NUMBER, log_squares=NUMBER, **dict.fromkeys(FAULTS, COUNT)
+    **dict.fromkeys(["rows", "completed", "sales", *FAULTS], COUNT),
+    **dict.fromkeys(["revenue", "squares", "log_sum", "log_squares"], NUMBER),
 )
 FIGURE_KEYS = ["day", *_SEGMENT.names]
 FIGURES = schema_of(schema_of(day=DATE), _SEGMENT, _SUMS)
 NORMAL = schema_of(
     _SEGMENT,
     weekday_rows=T.ArrayType(NUMBER),
+    revenue_unit=NUMBER,
     log_mean=NUMBER,
     log_variance=NUMBER,
     past_sales=COUNT,
@@ -34,12 +39,22 @@ ALERTS = schema_of(
     schema_of(day=DATE), _SEGMENT, metric=TEXT, observed=NUMBER, expected=NUMBER, score=NUMBER
 )
 
-# Volume and prices drift, so they are learned from recent weeks; fault rates from all history.
-_RECENT_WEEKS = 13
-# Days of the stream that show how many deliveries it sends per order, and the fewest that will do.
-_PACE_DAYS, _WARM_UP_DAYS = 14, 7
-# Sales needed before a mean of logarithms is close enough to normal to be tested.
-_MIN_SALES = 20
+
+@dataclass(frozen=True)
+class Sensitivity:
+    """What a day is compared with, and how far it must depart to raise an alert."""
+
+    # Volume and prices drift, so they are learned from recent weeks; fault rates from all history.
+    recent_weeks: int = 13
+    # The stream's last days, which show how many deliveries and how much revenue it has per order.
+    pace_days: int = 14
+    # A new stream swells while later statuses set in, so for this long only shortfalls count.
+    warm_up_days: int = 7
+    # Sales needed before a mean of logarithms is close enough to normal to be tested.
+    min_sales: int = 20
+    # Standard deviations. In a large feed any wobble is significant, so a factor is needed too.
+    min_score: float = 5.0
+    min_factor: float = 1.5
 
 
 def daily_figures(orders: DataFrame, day: Column, regions: Sized, categories: Sized) -> DataFrame:
@@ -50,17 +65,22 @@ def daily_figures(orders: DataFrame, day: Column, regions: Sized, categories: Si
         "customer_id",
         "product",
         day.alias("day"),
-        F.when(completed, F.log(finite_or_null(F.col("amount")))).alias("log"),
+        completed.alias("completed"),
+        F.when(completed, finite_or_null(F.col("amount"))).alias("earned"),
         *[flags[fault].alias(fault) for fault in FAULTS],
     )
+    earned, log = F.col("earned"), F.log("earned")
     cells = (
         lookup(lookup(facts, categories, ["product"]), regions, ["customer_id"])
         .groupBy("day", "region", "category")
         .agg(
             F.count("*").alias("rows"),
-            F.count("log").alias("sales"),
-            F.sum("log").alias("log_sum"),
-            F.sum(F.col("log") * F.col("log")).alias("log_squares"),
+            F.count_if("completed").alias("completed"),
+            F.count(log).alias("sales"),
+            F.sum(earned).alias("revenue"),
+            F.sum(earned * earned).alias("squares"),
+            F.sum(log).alias("log_sum"),
+            F.sum(log * log).alias("log_squares"),
             *[F.count_if(fault).alias(fault) for fault in FAULTS],
         )
         .withColumn("all", F.lit("all"))
@@ -69,11 +89,13 @@ def daily_figures(orders: DataFrame, day: Column, regions: Sized, categories: Si
     return _summed(cells)
 
 
-def learn_normal(history: DataFrame, regions: Sized, categories: Sized) -> DataFrame:
+def learn_normal(
+    history: DataFrame, regions: Sized, categories: Sized, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """Per segment of the raw orders: orders by weekday, the spread of amounts, and fault rates."""
     day = parse_date(F.col("order_date"))
     figures = materialize(daily_figures(history, day, regions, categories))
-    latest = figures.agg(F.max("day")).scalar()
+    latest, weeks = figures.agg(F.max("day")).scalar(), sensitivity.recent_weeks
 
     def recent(col: str, where: Column | bool = True) -> Column:
         return F.sum(F.when(F.col("is_recent") & where, F.col(col)).otherwise(0))
@@ -82,10 +104,12 @@ def learn_normal(history: DataFrame, regions: Sized, categories: Sized) -> DataF
     log_mean = F.try_divide(recent("log_sum"), recent("sales"))
     log_variance = F.try_divide(recent("log_squares"), recent("sales")) - log_mean * log_mean
     return (
-        figures.withColumn("is_recent", F.datediff(latest, "day") < 7 * _RECENT_WEEKS)
+        figures.withColumn("is_recent", F.datediff(latest, "day") < 7 * weeks)
         .groupBy(*_SEGMENT.names)
         .agg(
-            F.array(*[rows / _RECENT_WEEKS for rows in weekdays]).alias("weekday_rows"),
+            F.array(*[rows / weeks for rows in weekdays]).alias("weekday_rows"),
+            # Measured in this unit, a day's revenue varies about as much as a count does.
+            F.try_divide(F.sum("squares"), F.abs(F.sum("revenue"))).alias("revenue_unit"),
             log_mean.alias("log_mean"),
             log_variance.alias("log_variance"),
             recent("sales").alias("past_sales"),
@@ -95,60 +119,103 @@ def learn_normal(history: DataFrame, regions: Sized, categories: Sized) -> DataF
 
 
 def find_alerts(
-    figures: DataFrame, normal: DataFrame, min_score: float = 5.0, min_factor: float = 1.5
+    figures: DataFrame, normal: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """The `ALERTS` among a stream's daily figures.
 
-    `score` is the departure in standard deviations, negative below normal. In a large feed any
-    wobble is significant, so an alert also needs the figure to be off by `min_factor`. Days without
-    deliveries count as volume 0, and the volume of the last day is not tested while it is open.
+    `score` is the departure in standard deviations, negative below normal. Days without deliveries
+    count as volume 0. The first and the last day may be incomplete, so their volume and revenue are
+    not tested. A segment without history is expected to be rare, and as sound as all orders are.
     """
     first, last = (figures.agg(edge("day")).scalar() for edge in (F.min, F.max))
+    normal = _for_all_segments(normal, figures)
     calendar = normal.withColumns({"first": first, "last": last}).select(
         each_day(F.col("first"), F.col("last")).alias("day"), *_SEGMENT.names
     )
     days = _summed(figures.unionByName(calendar, allowMissingColumns=True)).fillna(0)
     checks = (
         equi_join(days, normal, _SEGMENT.names, "inner", null_safe=True)
-        .withColumns(_expectations())
+        .withColumns(_expectations(sensitivity))
         .withColumn("is_closed", F.col("day") < last)
-        .select(*FIGURE_KEYS, F.inline(F.array(*_checks())))
+        .select(*FIGURE_KEYS, F.inline(F.array(*_checks(sensitivity))))
     )
-    observed, expected = F.col("observed"), F.col("expected")
-    is_far = (observed > expected * min_factor) | (observed * min_factor < expected)
-    return checks.where((F.abs("score") >= min_score) & is_far)
+    observed, expected, factor = F.col("observed"), F.col("expected"), sensitivity.min_factor
+    is_far = (observed > expected * factor) | (observed * factor < expected)
+    return checks.where((F.abs("score") >= sensitivity.min_score) & is_far)
+
 
+def _for_all_segments(normal: DataFrame, figures: DataFrame) -> DataFrame:
+    """`normal` and a row, marked `is_new`, for each segment that only the stream has."""
+    seen, known = (rows.select(*_SEGMENT.names).distinct() for rows in (figures, normal))
+    overall = normal.where("dimension = 'all'")
+    rates = {f"{fault}_rate": overall.agg(F.max(f"{fault}_rate")).scalar() for fault in FAULTS}
+    new = equi_join(seen, known, _SEGMENT.names, "left_anti", null_safe=True)
+    new = new.withColumns({"is_new": F.lit(True), "weekday_rows": F.lit([1.0] * 7), **rates})
+    return normal.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
-def _expectations() -> dict[str, Column]:
-    """The volume and fault rates due on a day: history, adjusted by the stream's last days.
+
+def _expectations(sensitivity: Sensitivity) -> dict[str, Column]:
+    """What is due on a day: history, adjusted by the stream's last days.
 
     History has a row per order and the stream one per status, so the stream must set its own pace.
     It may raise a fault rate too, but only so far that a lasting defect never becomes normal.
     """
-    lately = Window.partitionBy(*_SEGMENT.names).orderBy("day").rowsBetween(-_PACE_DAYS, -1)
+    by_day = Window.partitionBy(*_SEGMENT.names).orderBy("day")
+    before = by_day.rowsBetween(-sensitivity.pace_days, -1)
+
+    def lately(figure: Column | str) -> Column:
+        return F.sum(figure).over(before)
+
     usual = F.col("weekday_rows")[F.weekday("day")]
-    pace = (F.sum("rows").over(lately) + 1) / F.sum(usual).over(lately)
-    due = {"due_rows": F.when(F.count("*").over(lately) >= _WARM_UP_DAYS, usual * pace)}
+    # A median, since one day of hundredfold amounts would spoil a mean for weeks.
+    earnings = F.percentile(F.col("revenue") / usual, 0.5).over(before)
+    due = {
+        "is_warm": F.col("is_new") | (F.row_number().over(by_day) > sensitivity.warm_up_days),
+        "due_rows": (lately("rows") + 1) * usual / lately(usual),
+        "due_revenue": (F.abs(earnings) + F.col("revenue_unit") / lately(usual)) * usual,
+        "completed_rate": (lately("completed") + 0.5) / (F.nullifzero(lately("rows")) + 1),
+        "rows_lately": lately("rows"),
+        # An expectation from few days is itself uncertain, which widens the variance this much.
+        "doubt": 1 + usual / lately(usual),
+    }
     for fault in FAULTS:
         rate = F.col(f"{fault}_rate")
-        recent = F.try_divide(F.sum(fault).over(lately), F.sum("rows").over(lately))
+        recent = F.try_divide(lately(fault), lately("rows"))
         due[f"{fault}_rate"] = F.least(F.greatest(rate, recent), 2 * rate, (1 + rate) / 2)
     return due
 
 
-def _checks() -> list[Column]:
+def _checks(sensitivity: Sensitivity) -> list[Column]:
     """For each metric, a struct of what was observed, what was expected and their distance."""
     rows, sales, past_sales = F.col("rows"), F.col("sales"), F.col("past_sales")
-    due = F.when(F.col("is_closed"), F.col("due_rows"))
-    checks = [_check("volume", rows, due, _deviance(rows, due))]
-    log_mean = F.when(F.least(sales, past_sales) >= _MIN_SALES, F.col("log_sum") / sales)
+
+    def paced(metric: str, observed: Column, expected: Column, distance: Column) -> Column:
+        is_tested = F.col("is_warm") | (observed < expected)
+        return _check(metric, observed, expected, F.when(is_tested, distance))
+
+    def total(metric: str, figure: str, unit: Column) -> Column:
+        observed, due = F.col(figure), F.when(F.col("is_closed"), F.col(f"due_{figure}"))
+        distance = _deviance(F.try_divide(observed, unit), F.try_divide(due, unit))
+        return paced(metric, observed, due, distance / F.col("doubt"))
+
+    def share_distance(found: Column, rate: Column) -> Column:
+        return _deviance(found, rows * rate) + _deviance(rows - found, rows * (1 - rate))
+
+    completed, rate = F.col("completed"), F.col("completed_rate")
+    distance = share_distance(completed, rate) / (1 + F.try_divide(rows, F.col("rows_lately")))
+    checks = [
+        total("volume", "rows", F.lit(1)),
+        total("revenue", "revenue", F.col("revenue_unit")),
+        paced("completed_orders", completed, rows * rate, distance),
+    ]
+    has_enough = F.least(sales, past_sales) >= sensitivity.min_sales
+    log_mean = F.when(has_enough, F.try_divide(F.col("log_sum"), sales))
     variance = F.col("log_variance") * F.try_divide(sales + past_sales, sales * 1.0 * past_sales)
     distance = F.try_divide((log_mean - F.col("log_mean")) ** 2, variance)
     checks.append(_check("revenue_per_order", F.exp(log_mean), F.exp("log_mean"), distance))
     for fault in FAULTS:
         found, rate = F.col(fault), F.col(f"{fault}_rate")
-        distance = _deviance(found, rows * rate) + _deviance(rows - found, rows * (1 - rate))
-        share = F.try_divide(found, rows)
+        share, distance = F.try_divide(found, rows), share_distance(found, rate)
         checks.append(_check(f"{fault}_rate", share, rate, F.when(share > rate, distance)))
     return checks
 

@@ -11,6 +11,7 @@ from tillroll.operators.columns import normalize_status
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_previous
 from tillroll.schemas import COUNT, FLAG, MOMENT, TEXT, schema_of
+from tillroll.session import shuffle_partitions
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
 from tillroll.sources.folders import materialize
 from tillroll.streaming.job import StatefulJob, StreamJob
@@ -29,7 +30,8 @@ class StatusChanges(StreamJob):
         super().__init__(spark, folder)
         change = schema_of(from_status=TEXT, seconds_in_previous=COUNT)
         schema = schema_of(_STATUS_REPORTS, change=change)
-        self.table = KeyedTable(spark, self.path("status_changes"), schema, ["delivery_id"])
+        path = self.path("status_changes")
+        self.table = KeyedTable(spark, path, schema, ["delivery_id"], sorted_by="order_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = _status_reports(rows).withColumn("is_new", F.lit(True))
@@ -61,50 +63,61 @@ class StalledOrders(StreamJob):
         super().__init__(spark, folder)
         self.patience = patience
         self.clock = SnapshotTable(spark, self.path("clock"), schema_of(received_at=MOMENT))
-        self.reports = KeyedTable(spark, self.path("statuses"), _STATUS_REPORTS, ["delivery_id"])
+        self.reports = KeyedTable(
+            spark, self.path("statuses"), _STATUS_REPORTS, ["delivery_id"], sorted_by="order_id"
+        )
         waits = schema_of(order_id=TEXT, pending_since=MOMENT, settled_at=MOMENT, stalled=FLAG)
         self.waits = KeyedTable(spark, self.path("waits"), waits, ["order_id"])
+        # Every deadline that was ever ahead, in order, so that a batch reads only those it passes.
+        due = schema_of(order_id=TEXT, second=COUNT)
+        self.deadlines = KeyedTable(spark, self.path("deadlines"), due, due.names, "second")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrivals = rows.select("received_at").union(self.clock.read(before=batch))
         self.clock.write(arrivals.agg(F.max("received_at").alias("received_at")), batch)
-        arrived = _status_reports(rows).where(F.col("status").isin(*STATUSES))
-        self.reports.write(arrived, batch)
-        arrived = self.reports.scan([batch]).drop("batch")
-        named = arrived.select("order_id")
-        retraced = _waits(arrived.union(self.reports.read(before=batch, matching=named)))
-        stalled = self._is_stalled(self.clock.read(before=batch + 1).scalar())
-        newly_due = self.waits.read(before=batch).where(~F.col("stalled") & stalled)
-        untouched = newly_due.join(named.distinct(), "order_id", "left_anti")
-        revised = retraced.union(untouched.drop("stalled"))
-        self.waits.write(revised.withColumn("stalled", stalled), batch)
+        self.reports.write(_status_reports(rows).where(F.col("status").isin(*STATUSES)), batch)
+        named = self.reports.scan([batch]).select("order_id").union(self._newly_due(batch))
+        waits = _waits(materialize(self.reports.read(before=batch + 1, matching=named)))
+        now = self.clock.read(before=batch + 1).scalar()
+        deadline = F.col("pending_since") + F.lit(self.patience)
+        is_unsettled = F.coalesce(F.col("settled_at") > deadline, F.lit(True))
+        self.waits.write(waits.withColumn("stalled", is_unsettled & (deadline < now)), batch)
+        ahead = self.waits.scan([batch]).where(is_unsettled & ~F.col("stalled"))
+        self.deadlines.write(ahead.withColumn("second", seconds_since_epoch(deadline)), batch)
 
     def result(self) -> DataFrame:
         return self.waits.read().where("stalled").drop("stalled")
 
-    def _is_stalled(self, now: Column) -> Column:
-        deadline = F.col("pending_since") + F.lit(self.patience)
-        return (deadline < now) & F.coalesce(F.col("settled_at") > deadline, F.lit(True))
+    def _newly_due(self, batch: int) -> DataFrame:
+        """The `order_id` of each deadline between the clock before the batch and after it."""
+        second = seconds_since_epoch(F.col("received_at"))
+        ticks = self.clock.read(before=batch).union(self.clock.read(before=batch + 1))
+        passed = F.col("second").between(*ticks.agg(F.min(second), F.max(second)).first())
+        return self.deadlines.read(before=batch, where=passed).select("order_id")
 
 
 class OrdersAfterSignup(StatefulJob):
     """Pairs each customer delivery with that customer's order deliveries `within` a time after it.
 
     The two streams are joined on the customer, a slot of time and a salt. The slot keeps a lookup
-    from walking an account's whole history, and the salt spreads a hot account's orders over
-    `salts` tasks. Neither setting can change once the job has a checkpoint.
+    from walking an account's whole history. The salt spreads a hot account over as many of the
+    shuffle partitions as its share of the `known_orders` would fill. Salts are stored at the first
+    start, for like `within` they cannot change once the job has state.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        known_orders: DataFrame,
         within: timedelta = timedelta(hours=72),
-        salts: int = 8,
     ):
         super().__init__(spark, folder)
         self.within = within
-        self.salts = salts
+        salts = schema_of(customer_id=TEXT, salts=COUNT)
+        self.hot_accounts = SnapshotTable(spark, self.path("hot_accounts"), salts)
+        if not self.hot_accounts.batches():
+            self.hot_accounts.write(_hot_accounts(known_orders), 0)
         schema = schema_of(
             customer_delivery_id=COUNT,
             order_delivery_id=COUNT,
@@ -118,20 +131,24 @@ class OrdersAfterSignup(StatefulJob):
     def plan(self, customer_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
         registered, ordered = F.col("registered_at"), F.col("received_at")
         deadline = registered + F.lit(self.within)
+        # Each hot account fills over a partition, so there are fewer of them than partitions.
+        hot, salts = F.broadcast(self.hot_accounts.read()), F.coalesce("salts", F.lit(1))
         signups = (
             customer_feed.select("customer_id", "delivery_id", "received_at")
             .toDF("customer_id", "customer_delivery_id", "registered_at")
             .withColumn("slot", F.explode(F.sequence(self._slot(registered), self._slot(deadline))))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+            .join(hot, "customer_id", "left")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            .drop("salts")
         )
-        orders = normalize_status(order_feed).select(
+        orders = normalize_status(order_feed.join(hot, "customer_id", "left")).select(
             "customer_id",
             F.col("delivery_id").alias("order_delivery_id"),
             ordered,
             "order_id",
             "status",
             self._slot(ordered).alias("slot"),
-            F.pmod(F.hash("delivery_id"), self.salts).alias("salt"),
+            F.pmod(F.hash("delivery_id"), salts).alias("salt"),
         )
         return (
             signups.join(orders, ["customer_id", "slot", "salt"])
@@ -144,6 +161,13 @@ class OrdersAfterSignup(StatefulJob):
         return F.floor(seconds_since_epoch(moment) / max(4 * self.within.total_seconds(), 1))
 
 
+def _hot_accounts(orders: DataFrame) -> DataFrame:
+    """The accounts with over one shuffle partition's share of the orders, and their `salts`."""
+    share = F.count("*") / orders.agg(F.count("*")).scalar()
+    salts = F.ceil(share * shuffle_partitions(orders.sparkSession)).alias("salts")
+    return orders.groupBy("customer_id").agg(salts).where("salts > 1")
+
+
 def _status_reports(deliveries: DataFrame) -> DataFrame:
     return normalize_status(deliveries.where(F.isnotnull("order_id"))).select(_STATUS_REPORTS.names)
 

@@ -63,8 +63,10 @@ class AnomalyAlerts(StreamJob):
         history: DataFrame,
         customers: DataFrame,
         products: DataFrame,
+        sensitivity: anomalies.Sensitivity = anomalies.Sensitivity(),
     ):
         super().__init__(spark, folder)
+        self.sensitivity = sensitivity
         self.regions = measured(customers.select("customer_id", "region"))
         self.categories = measured(single_listings(products))
         self.normal = SnapshotTable(spark, self.path("normal"), anomalies.NORMAL)
@@ -73,13 +75,14 @@ class AnomalyAlerts(StreamJob):
         )
         self.alerts = SnapshotTable(spark, self.path("alerts"), anomalies.ALERTS)
         if not self.normal.batches():
-            self.normal.write(anomalies.learn_normal(history, self.regions, self.categories), 0)
+            normal = anomalies.learn_normal(history, self.regions, self.categories, sensitivity)
+            self.normal.write(normal, 0)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         day = F.col("received_at").cast("date")
         self.figures.add(anomalies.daily_figures(rows, day, self.regions, self.categories), batch)
-        figures = self.figures.read(before=batch + 1)
-        self.alerts.write(anomalies.find_alerts(figures, self.normal.read()), batch)
+        figures, normal = self.figures.read(before=batch + 1), self.normal.read()
+        self.alerts.write(anomalies.find_alerts(figures, normal, self.sensitivity), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
