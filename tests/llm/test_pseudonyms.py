@@ -114,11 +114,12 @@ def test_odd_rows_and_columns_need_neither_python_nor_a_shuffle(spark, tmp_path)
     assert replaced(spark, []) == []
 
 
-def test_the_query_leaves_no_personal_data_in_the_sample(spark):
+def test_the_query_leaves_of_the_samples_numbers_only_those_that_are_no_cards(spark):
     personal = r"\S+@\S+|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b"
     result = queries.pseudonymized_documents(spark, sample_data("sf0.01"))
-    after, before = dict(rows_of(result.select("doc_id", "text"))), sample_rows("sf0.01", "doc_id", "text")
-    assert any(re.search(personal, text) for _, text in before)
-    for doc_id, text in before:
-        assert not any(value in after[doc_id] for value in re.findall(personal, text))
+    after = dict(rows_of(result.select("doc_id", "text")))
+    assert not result.where("n_replaced > 0").isEmpty()
+    for doc_id, text in sample_rows("sf0.01", "doc_id", "text"):
+        for value in re.findall(personal, text):
+            assert (value in after[doc_id]) == (value.isdigit() and luhn_sum(value) != 0)
         assert re.sub(personal, "", after[doc_id]) == re.sub(personal, "", text)

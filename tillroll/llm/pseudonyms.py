@@ -271,10 +271,7 @@ _FORMATS = (
         "iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _read_iban, _write_iban
     ),
     _Format(
-        "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        _read_card,
-        _write_card,
+        "card", r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _read_card, _write_card
     ),
     _Format(
         "phone",
