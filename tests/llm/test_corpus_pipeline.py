@@ -5,7 +5,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, scratch_tables
 from tillroll.llm.corpus import TABLES
 from tillroll.llm.token_shards import read_layout
 from tillroll.sources.folders import materialize
@@ -39,11 +39,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         docs = kept
     mixed = ids(corpus_pipeline.source_mixing(spark, docs, folder))
     assert set(mixed) <= set(range(40)) and set(mixed.values()) == {1, 2}
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
-        index = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
+    before = scratch_tables(spark)
+    index = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
     assert {doc_id for row in index for doc_id in row.doc_ids} == set(mixed)
     assert sum(row.n_tokens for row in index) == read_layout(tmp_path / "out").token_count
-    assert len(list(tmp_path.glob("shared/*/*"))) == 1
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_each_stage_takes_odd_rows_and_columns(spark, tmp_path):

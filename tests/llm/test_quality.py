@@ -27,7 +27,7 @@ def by_hand(text: str | None) -> tuple:
 
     words, lines = words_of(text or ""), (text or "").split("\n")
     chars = len("".join(words))
-    later_lines = [line for line, n in Counter(lines).items() if words_of(line) for _ in range(n - 1)]
+    later_lines = list(filter(words_of, (Counter(lines) - Counter(set(lines))).elements()))
     triples = list(zip(words, words[1:], words[2:]))
     times = Counter(triples)
     repeats = {at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}

@@ -1,9 +1,9 @@
-"""Benchmark decontamination by winnowing (Schleimer, Wilkerson and Aiken, 2003), in plain Spark SQL.
+"""Benchmark decontamination by winnowing (Schleimer et al., 2003), in plain Spark SQL.
 
-Of the k-grams inside a window of words, the one with the least hash is its fingerprint. Neighbouring
-windows mostly share theirs, so a text has few, and yet equal windows always have the same. Where a
-document has a fingerprint of the benchmark, the hit is extended to the windows around it, and those
-are compared word for word. Nothing is missed, and hash collisions change no result.
+Of the k-grams inside a window of words, the one with the least hash is its fingerprint.
+Neighbouring windows mostly share theirs, so a text has few, and yet equal windows always have the
+same. Where a document has a fingerprint of the benchmark, the hit is extended to the windows around
+it, and those are compared word for word. Nothing is missed, and hash collisions change no result.
 
 The corpus is never shuffled: a Bloom filter of fixed size stops nearly all of its fingerprints in
 the scan, and only the rest travel, each with a few words of context.

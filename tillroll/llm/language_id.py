@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Every language has a Bloom filter of the n-grams that it uses. The filters share their hash functions
-and are stored across, one bit per language in each slot, so ANDing an n-gram's slots gives all the
-languages that contain it. A text's set bits are counted per language and corrected for that filter's
-false positives, and the highest count decides.
+Every language has a Bloom filter of the n-grams that it uses. The filters share their hash
+functions and are stored across, one bit per language in each slot, so ANDing an n-gram's slots
+gives all the languages that contain it. A text's set bits are counted per language and corrected
+for that filter's false positives, and the highest count decides.
 """
 
 import sys
@@ -84,9 +84,9 @@ def learn_languages(
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred`, and as its `score` the share of the text's n-grams that the language uses.
 
-    Only `text` is looked at, whole at any length. A null text, one without a letter, and any text if
-    nothing was learned, is `und` with score 0. A tie goes to the first language by name. Every row
-    is judged on its own, and no rows give no rows.
+    Only `text` is looked at, whole at any length. A null text, one without a letter, and any text
+    if nothing was learned, is `und` with score 0. A tie goes to the first language by name. Every
+    row is judged on its own, and no rows give no rows.
     """
     verdict = per_text(partial(_identify, filters), "lang_pred string, score double")
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})

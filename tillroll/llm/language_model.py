@@ -3,12 +3,12 @@
 The probability of a token mixes the maximum-likelihood estimate of its n-gram with the probability
 under the next shorter model, down to a uniform one:
 
-    P_n(w | h) = weight_n[bucket(c(h))] * c(h w) / c(h) + (1 - weight_n[bucket(c(h))]) * P_n-1(w | h)
+    P_n(w | h) = weight * c(h w) / c(h) + (1 - weight) * P_n-1(w | h)
 
-Contexts share a weight if their counts have the same number of binary digits. To learn the weights,
-part of the training set is deleted and predicted from the counts of the rest, and
-expectation-maximisation finds the likeliest mixture, from the shortest n-grams up. Scoring then
-uses the counts of the whole training set.
+Contexts of one length fall in one bucket, and share a weight, if their counts have the same number
+of binary digits. To learn the weights, part of the training set is deleted and predicted from the
+counts of the rest, and expectation-maximisation finds the likeliest mixture, from the shortest
+n-grams up. Scoring then uses the counts of the whole training set.
 """
 
 from collections.abc import Iterator, Sequence
@@ -86,8 +86,8 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A-Z lowercased, and then an end token.
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training), the `train_tokens`
-    of the model, and two log10 probabilities: `base_score` by an add-0.1 unigram model, and `score`.
-    A text decides whether it is among the deleted ones, so that no copy of it predicts it.
+    of the model, and two log10 probabilities: `base_score` by an add-0.1 unigram model, and
+    `score`. A text decides whether it is among the deleted ones, so that no copy of it predicts it.
 
     A null or blank text is just the end token, and texts of any length count whole. Repeated rows
     and those without an id are counted and scored like any other. With nothing to learn from, all
@@ -170,7 +170,7 @@ def _pool(
         buckets, estimates = mixture.estimates(len(mixture.weights), counts, firsts)
         ratios = estimates / mixture.probabilities(counts, firsts)
         octaves = np.log2(ratios.clip(2.0**-_OCTAVES, 2.0**_OCTAVES)) + _OCTAVES
-        cells = buckets.astype(np.int64) * bins_per_bucket + (octaves * _BINS_PER_OCTAVE).astype(int)
+        cells = buckets * bins_per_bucket + (octaves * _BINS_PER_OCTAVE).astype(int)
         sizes, totals = np.bincount(cells), np.bincount(cells, ratios)
         used = np.flatnonzero(sizes)
         columns = [*np.divmod(used, bins_per_bucket), sizes[used], totals[used]]

@@ -62,7 +62,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all pages as web archives, read those back, and describe every page's record."""
-    archives = write_warc(read_corpus_table(spark, data_dir, "pages"), output_folder(spark, out_dir))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archives = write_warc(pages, output_folder(spark, out_dir))
     return resolve_revisits(read_warc(archives, payloads=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

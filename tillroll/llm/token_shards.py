@@ -111,8 +111,8 @@ def write_token_shards(
         runs = materialize(texts.mapInArrow(tokenize, from_arrow_schema(_RUNS)))
         # One total for each input partition.
         totals = dict(sorted(runs.groupBy("part").sum("length").collect()))
-        *starts, token_count = offsets_of(np.array(list(totals.values()))).tolist()
-        layout = Layout(token_count, sequence_length, shard_sequences, dtype, tokenizer.end_id, seed)
+        *starts, total = offsets_of(np.array(list(totals.values()))).tolist()
+        layout = Layout(total, sequence_length, shard_sequences, dtype, tokenizer.end_id, seed)
         cut = partial(_cut_into_pieces, layout, dict(zip(totals, starts)))
         pieces = _by_slot_range(runs.mapInArrow(cut, from_arrow_schema(_PIECES)), layout)
         index = pieces.mapInArrow(partial(_write_shards, folder, layout), from_arrow_schema(_INDEX))

@@ -93,7 +93,8 @@ def _route(
                 inner, outer = distances <= radius + tree.reach, distances > radius
                 points = np.concatenate([points[inner], points[outer]])
                 nodes = scramble(np.concatenate([nodes[inner], ~nodes[outer]]))
-            columns = [points.view(np.int64), np.full(len(points), number, np.int32), nodes.view(np.int64)]
+            numbers = np.full(len(points), number, np.int32)
+            columns = [points.view(np.int64), numbers, nodes.view(np.int64)]
             yield pa.record_batch(columns, ["fingerprint", "tree", "node"])
 
 
@@ -135,7 +136,7 @@ def _best_cuts(histograms: DataFrame, reach: int, shard_size: int) -> DataFrame:
 
 
 def _tiles(shard_size: int) -> Column:
-    """Where a member of a final node goes. One too dense to cut is sliced, and slices meet in twos."""
+    """The shards of a final node. One too dense to cut is sliced, and its slices meet in twos."""
     slices = F.ceil(F.col("size") / shard_size)
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     return F.transform(
