@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sample_data
 from tillroll.llm import queries
+from tillroll.llm.batches import pack, unpack
 from tillroll.llm.language_model import maximise, score_documents
-from tillroll.llm.ngram_counts import pack, unpack
 
 
 def events(text: str | None) -> list[tuple]:

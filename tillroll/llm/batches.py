@@ -1,14 +1,17 @@
 """Helpers for tasks that work on Arrow batches of text in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import hash_pieces
+
 # Text handled at once. Working arrays are some twenty times as large, and should stay in cache.
 SLICE_BYTES = 2**18
 
@@ -51,6 +54,24 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Equally long columns of whole numbers, each byte position of each compressed by itself."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj(8 * sum(map(len, columns)))
+    parts = []
+    for column in columns:
+        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T:
+            parts.append(stream.compress(np.ascontiguousarray(plane)))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(packet: bytes, column_count: int) -> np.ndarray:
+    """The columns given to `pack`, as the rows of an array."""
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8)
+    planes = planes.reshape(column_count, 8, len(planes) // (8 * column_count))
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[:, :, 0]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: runs of anything but ASCII white space."""
@@ -59,7 +80,7 @@ class Words:
     text_offsets: np.ndarray  # Where each text starts in `data`.
     starts: np.ndarray  # Where each word starts in `data`.
     ends: np.ndarray
-    values: pa.Array
+    in_word: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
@@ -69,8 +90,13 @@ class Words:
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[0::2], edges[1::2]
         text_offsets = offsets_of(pc.binary_length(encoded).to_numpy() + 1)
-        values = cut_bytes(data[in_word], offsets_of(ends - starts))
-        return cls(data, text_offsets, starts, ends, values)
+        return cls(data, text_offsets, starts, ends, in_word)
+
+    def values(self) -> pa.Array:
+        return cut_bytes(self.data[self.in_word], offsets_of(self.ends - self.starts))
+
+    def hashes(self) -> np.ndarray:
+        return hash_pieces(self.data, self.starts, self.ends)
 
     def firsts(self) -> np.ndarray:
         """The number of the first word of each text, and last the number of all words."""

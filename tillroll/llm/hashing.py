@@ -1,8 +1,11 @@
 """Vectorised hashing and keyed permutations, which give the same answer in every task."""
 
 import numpy as np
+import xxhash
 
 _FEISTEL_STEPS = 8
+_SHORT_PIECE = 64
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -13,6 +16,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def hash_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pieces of a byte array. Short ones are hashed together, by 8 bytes."""
+    eights = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=1)
+    lengths = ends - starts
+    hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = scramble(hashes ^ eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_PIECE, 8):
+        masks = _FIRST_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ eights[starts[longer] + done] & masks)
+        longer = longer[lengths[longer] > done + 8]
+    for piece in longer:
+        hashes[piece] = xxhash.xxh3_64_intdigest(data[starts[piece] : ends[piece]])
+    return hashes
+
+
 def permute(numbers: np.ndarray, size: int | np.ndarray, key: int | np.ndarray) -> np.ndarray:
     """Where the permutation of `range(size)` that `key` selects takes each number.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import offsets_of
+from tillroll.llm.batches import offsets_of, pack, unpack
 from tillroll.llm.ngram_counts import (
     BLOCK_BYTES,
     DELETED,
@@ -29,9 +29,7 @@ from tillroll.llm.ngram_counts import (
     CountedCorpus,
     count_ngrams,
     held_out_counts,
-    pack,
     training_counts,
-    unpack,
 )
 from tillroll.sources.folders import materialize, materialize_alone
 

@@ -12,7 +12,7 @@ per block. Sorted hashes travel as compressed differences, and answers need no h
 import io
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Words, offsets_of, text_slices
+from tillroll.llm.batches import Words, offsets_of, pack, text_slices, unpack
 from tillroll.llm.files import create_file, open_file
 from tillroll.llm.hashing import scramble
 from tillroll.session import shuffle_partitions
@@ -67,7 +67,7 @@ class Block:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """The stored `blocks`, each a `path` and the `answers` to it, and totals of the training set."""
+    """The stored `blocks`, each a `path` with its `answers`, and totals of the training set."""
 
     blocks: DataFrame
     order: int
@@ -123,7 +123,7 @@ def training_counts(path: str, answers: str, order: int) -> tuple[Block, list[np
 
 
 def held_out_counts(path: str, answers: str, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The lengths of a block's deleted documents, and their n-grams' counts in the retained ones."""
+    """The lengths of a block's deleted documents, and the retained counts of their n-grams."""
     block = Block(*_load(path))
     ngrams, deleted = block.ngrams(order), block.token_roles() == DELETED
     keys = _distinct(ngrams)
@@ -132,24 +132,6 @@ def held_out_counts(path: str, answers: str, order: int) -> tuple[np.ndarray, li
     return block.lengths[block.roles == DELETED], counts
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long columns of whole numbers, each byte position of each compressed by itself."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(8 * sum(map(len, columns)))
-    parts = []
-    for column in columns:
-        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T:
-            parts.append(stream.compress(np.ascontiguousarray(plane)))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(packet: bytes, column_count: int) -> np.ndarray:
-    """The columns given to `pack`, as the rows of an array."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8)
-    planes = planes.reshape(column_count, 8, len(planes) // (8 * column_count))
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[:, :, 0]
-
-
 def _store_blocks(
     folder: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -181,7 +163,7 @@ def _regroup(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa
 
 def _tokenize(docs: pa.RecordBatch) -> Block:
     words = Words.of(pc.ascii_lower(docs["text"]))
-    encoded, firsts = words.values.dictionary_encode(), words.firsts()
+    encoded, firsts = words.values().dictionary_encode(), words.firsts()
     numbers = encoded.indices.to_numpy()
     # Common words get small numbers and rare ones are in alphabetical order, which compresses best.
     counted = pa.table({"count": np.bincount(numbers), "word": encoded.dictionary})
@@ -201,7 +183,7 @@ def _tokenize(docs: pa.RecordBatch) -> Block:
 def _ask(
     order: int, shard_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From each block to each shard: n-grams, and their counts in retained and deleted documents."""
+    """From each block to each shard: n-grams, with their retained and their deleted counts."""
     borders = np.arange(shard_count, dtype=np.uint64) * np.uint64((2**64 - 1) // shard_count)
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         keys, counts = _own_counts(Block(*_load(path)), order)
@@ -226,7 +208,7 @@ def _own_counts(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """To each block: its n-grams' training counts, and their retained counts where it needs them."""
+    """To each block: its n-grams' training counts, and retained counts where it needs them."""
     columns = [unpack(packet.as_buffer(), 3) for packet in asked["packet"]]
     cuts = offsets_of(np.array([each.shape[1] for each in columns]))
     keys = np.concatenate([np.cumsum(each[0]) for each in columns])

@@ -137,7 +137,7 @@ def _duplicated_ngrams(words: Words, longest: int) -> Iterator[tuple[int, np.nda
     so each length looks only at what the one before left, which in sound prose is soon nothing.
     """
     firsts = words.firsts()
-    word_hashes = scramble(_identities(words.values, firsts))
+    word_hashes = scramble(_identities(words.values(), firsts))
     text_ends = np.repeat(firsts[1:], np.diff(firsts))
     starts = np.arange(len(word_hashes))
     hashes = np.zeros_like(word_hashes)
