@@ -56,6 +56,13 @@ def test_the_mix_meets_its_targets_and_is_what_the_report_says(spark, either_siz
         assert {row[2] for row in mix if row[3] == shard} == {"hot", "b", None}
 
 
+def test_the_document_that_best_fills_the_gap_is_taken_last(spark):
+    rows = [(n, prose(n, 1000), "b") for n in range(9)] + [(9, prose(9, 1000 // 4), "b")]
+    for seed in range(3):
+        recipe = Recipe({"b": 1}, budget=1251 / 9250, seed=seed)
+        assert mix_report(frame(spark, SCHEMA, rows), recipe).agg(F.sum("taken")).first()[0] == 1250
+
+
 def test_the_seed_alone_decides_the_order(spark):
     first = rows_of(mix_sources(frame(spark, SCHEMA, ROWS), RECIPE))
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):

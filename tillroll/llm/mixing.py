@@ -62,10 +62,10 @@ class Recipe:
 def mix_sources(docs: DataFrame, recipe: Recipe, shard_column: str | None = None) -> DataFrame:
     """The mix: the drawn rows in training order, with their shard as `shard_column` if it is named.
 
-    Documents are never cut, however long, so a source misses its target by at most half a document.
-    Null and blank texts have no words and are not drawn. A null source is a source like any other.
-    Every row is a document of its own, even if it repeats another or has no id. The result does not
-    depend on the order or the partitioning of the input, and no rows give no rows.
+    Documents are never cut, however long, so a source may miss its target, by half a document at
+    most. Null and blank texts have no words and are not drawn. A null source is a source like any
+    other. Every row is a document of its own, even if it repeats another or has no id. The result
+    does not depend on the order or the partitioning of the input, and no rows give no rows.
     """
     _, draws = _plan(docs, recipe)
     drawn = draws.join(distinct_rows(docs).hint("merge"), "key")
@@ -153,18 +153,38 @@ def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     )
     block_words = max(recipe.block_words, math.ceil(sum(targets) / _MAX_BLOCKS))
     quotas = np.ceil(np.array(targets) / block_words).astype(np.int64)
-    # A document belongs to the block that holds its middle.
-    middle = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
     draws = (
-        documents.withColumn("epoch", F.explode(F.lit(list(range(math.ceil(recipe.max_epochs))))))
-        .where((F.col("size") > 0) & (middle < F.col("target")))
-        .withColumn("block", F.floor(middle / block_words))
+        _up_to_targets(documents, math.ceil(recipe.max_epochs))
+        .withColumn("block", F.floor(F.col("start") / block_words))
         .join(_dealt_blocks(spark, quotas, recipe).hint("merge"), ["stream", "block"])
         .withColumn("order", F.xxhash64(F.lit(recipe.seed), "stream", "number", "epoch"))
     )
     return documents, draws
 
 
+def _up_to_targets(documents: DataFrame, epochs: int) -> DataFrame:
+    """A row for each `epoch` in which a document is taken, with its `start` in the stream.
+
+    A stream ends with the last document that fits its target. Of the rest of that epoch, the one
+    that comes closest to filling the gap follows, unless it would overshoot by more.
+    """
+    start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size")
+    streams = documents.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
+    streams = streams.withColumn("start", start)
+    rest = streams.where("start + size > target AND epoch * source_size < target")
+    gaps = rest.where("start < target").selectExpr("stream", "start", "target - start AS gap")
+    columns = ["key", "number", "epoch", "start"]
+    choice = F.struct(F.expr("abs(size - gap) AS miss"), F.xxhash64("key").alias("lot"), *columns)
+    fillers = (
+        lookup(rest.drop("start"), weighed(gaps), ["stream"], "inner")
+        .where("size < 2 * gap")
+        .groupBy("stream")
+        .agg(F.min(choice).alias("best"))
+        .select("stream", *[f"best.{name}" for name in columns])
+    )
+    return streams.where("start + size <= target").select("stream", *columns).union(fillers)
+
+
 def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
     """The `shard` of every `block` of every `stream`, and the `task` that puts it together."""
     shard_count = max(1, math.ceil(quotas.sum() / recipe.shard_blocks))
