@@ -52,7 +52,10 @@ def is_small(rows: DataFrame, limit: Limit = SMALL_BYTES) -> bool:
 
 def sized(rows: DataFrame) -> Sized:
     """Measure the uncompressed size of a table, which is stored first if it is costly to make."""
-    return weighed(rows) if is_small(rows) else measured(rows)
+    if not is_small(rows):
+        return measured(rows)
+    # So little is added up faster by one task than through another shuffle.
+    return Sized(rows, weighed(rows.coalesce(1)).fits_broadcast)
 
 
 def measured(rows: DataFrame) -> Sized:

@@ -61,17 +61,15 @@ def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, require_rows: bool = True
 ) -> DataFrame:
     """The rows of `read_records` in `schema`. A record with too many fields is an error."""
-    records = read_records(spark, path, schema, require_rows)
-    if first := records.where("refused").first():
-        raise TooManyFieldsError(
-            f"{first.file} has a record with {first.field_count} fields instead of "
-            f"{first.expected_fields}: {first.record[:200]!r}"
-        )
-    return records.select(schema.names)
+    return read_records(spark, path, schema, require_rows, allow_refused=False).select(schema.names)
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: T.StructType, require_rows: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    require_rows: bool = True,
+    allow_refused: bool = True,
 ) -> DataFrame:
     """Parse a CSV file or folder once, into a scratch table with a row for every data record.
 
@@ -102,16 +100,19 @@ def read_records(
             (is_header & ~refused).alias("is_header"),
         )
     )
-    files = records.groupBy("file").agg(
-        F.bool_or("is_header").alias("has_header"), F.bool_and("is_header").alias("has_no_rows")
-    )
-    stranger, has_no_rows = files.agg(
-        F.min(F.when(~F.col("has_header"), F.col("file"))), F.bool_and("has_no_rows")
-    ).first()
-    if stranger:
-        raise MixedHeadersError(f"{stranger} does not have the header {','.join(header)}")
-    if require_rows and has_no_rows:
+    # One row per file, of which Spark holds a list anyway.
+    tests = "any(is_header) has_header", "any(NOT is_header) has_rows", "any(refused) has_refused"
+    files = records.groupBy("file").agg(*map(F.expr, tests)).collect()
+    if strangers := [each.file for each in files if not each.has_header]:
+        raise MixedHeadersError(f"{min(strangers)} does not have the header {','.join(header)}")
+    if require_rows and not any(each.has_rows for each in files):
         raise HeaderOnlyInputError(f"{path} has a header but no records")
+    if not allow_refused and any(each.has_refused for each in files):
+        first = records.where("refused").first()
+        raise TooManyFieldsError(
+            f"{first.file} has a record with {first.field_count} fields instead of "
+            f"{first.expected_fields}: {first.record[:200]!r}"
+        )
     return records.where("NOT is_header").drop("is_header")
 
 
