@@ -19,14 +19,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def text_key() -> Column:
     """`key`: never null, equal for rows with the same id and text, and ordered by id first."""
-    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
+    return _key(F.xxhash64("text"))
 
 
 def row_key(docs: DataFrame) -> Column:
     """`key`: like `text_key`, but equal only for rows that agree in every column."""
     others = [_column(name) for name in docs.columns if name != "text"]
-    content = F.xxhash64("text", F.to_json(F.struct(*others)))
-    return F.struct("doc_id", content.alias("content")).alias("key")
+    return _key(F.xxhash64("text", F.to_json(F.struct(*others))))
 
 
 def packed(docs: DataFrame, key: Column) -> DataFrame:
@@ -39,5 +38,10 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return packed(docs, row_key(docs)).dropDuplicates(["key"])
 
 
+def _key(content: Column) -> Column:
+    # A key keeps this type when it is stored. Joining on two types would cost another shuffle.
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>").alias("key")
+
+
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

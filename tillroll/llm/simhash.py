@@ -54,7 +54,7 @@ def drop_near_duplicates(
     rank = F.struct(F.isnull("key.doc_id"), "key")
     winners = members.groupBy("group").agg(F.min(rank)["key"].alias("key"))
     # Both sides grow with the corpus, and the documents are already sorted by key.
-    return distinct_rows(docs).join(winners.hint("merge"), "key", "left_semi").select("row.*")
+    return distinct_rows(docs).join(winners.hint("merge"), "key").select("row.*")
 
 
 def simhash(shingle_words: int = 3) -> Column:
