@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all that the
 stage before it kept. All but the last return the columns that they were given.
+
+No stage cuts or changes a text, however long. Extra columns pass through whatever their names, as
+do nulls in any column, and a table without rows stays one. Ties go to the smaller id, then by hash.
 """
 
 from functools import partial
