@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.queries.definitions import with_definitions
 from tillroll.schemas import TABLES
-from tillroll.sources.folders import shared_folder
+from tillroll.sources.folders import scratch_path
 
 AS_IF_LARGE = {
     "spark.tillroll.smallBytes": "-1",
@@ -72,7 +72,7 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The scratch tables that the session has now."""
-    return set(Path(urlparse(shared_folder(spark)).path).glob("tillroll-scratch-*/*"))
+    return set(Path(urlparse(scratch_path(spark)).path).parent.iterdir())
 
 
 def order(
