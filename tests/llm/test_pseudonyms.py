@@ -123,3 +123,26 @@ def test_the_query_leaves_of_the_samples_numbers_only_those_that_are_no_cards(sp
         for value in re.findall(personal, text):
             assert (value in after[doc_id]) == (value.isdigit() and luhn_sum(value) != 0)
         assert re.sub(personal, "", after[doc_id]) == re.sub(personal, "", text)
+
+
+def test_a_value_gets_the_same_pseudonym_whatever_stands_beside_it(spark):
+    cases = [
+        ("{} BIC ABCDBEBB", "BE68 5390 0754 7034"),
+        ("{} EUR 100", "ES9121000418450200051332"),
+        ("{} 2024-05-01", "AT61 1904 3002 3457 3201"),
+        ("since 2024 {} is valid", "4111 1111 1111 1111"),
+        ("2024 {} 12/27", "4111 1111 1111 1111"),
+        ("{} 2027", "4111 1111 1111 1111"),
+        ("{} 123", "4111 1111 1111 1111"),
+        ("{} 2024-05-01", "4111 1111 1111 1111"),
+        ("{0} {0}", "4111 1111 1111 1111"),
+        ("card {}.", "6759 0000 0000 0001 003"),
+    ]
+    values = [value for _, value in cases]
+    texts = [around.format(value) for around, value in cases]
+    day, *results = replaced(spark, ["2024-05-01", *values, *texts])
+    alone, inside = results[: len(cases)], results[len(cases) :]
+    expected = [around.format(new) for (around, _), new in zip(cases, alone)]
+    assert inside == [text.replace("2024-05-01", day) for text in expected]
+    assert all(new != old and shape(new) == shape(old) for new, old in zip(alone, values))
+    assert luhn_sum(alone[-1]) == 0

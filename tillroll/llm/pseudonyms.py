@@ -38,6 +38,22 @@ _DATE_LAYOUTS = (
 )
 # A value is not part of a word or of a longer number. Only a date's time may follow at once.
 _BEFORE, _AFTER = r"(?<!\w)(?<!\d\.)", r"(?!(?!T\d)\w|\.\d)"
+# Countries whose IBANs end on a full group of four, by the number of groups after the first. Only
+# that number tells such an IBAN from a longer one when a word like BIC or EUR follows.
+_EVEN_IBANS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN = "|".join(
+    [rf"(?:{codes})\d\d(?: ?[A-Z\d]{{4}}){{{groups}}}" for groups, codes in _EVEN_IBANS.items()]
+    + [r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"]
+)
+# A card of 19 digits, or one of 16 beside a year or a code. The last group starts no other value.
+_FIVE_GROUPS = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3,4}(?![/-]\d| \d{3}[.-]?\d)"
+_FOUR_GROUPS_LENGTH = 19
 
 
 @dataclass(frozen=True)
@@ -55,7 +71,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] | None = None
 
     The kinds, all by default, and what their pseudonyms keep besides punctuation and length:
 
-    - `card`: 13 to 19 digits that pass the Luhn test; the first digit.
+    - `card`: 13 to 19 digits that pass the Luhn test; the first digit. Of five groups of digits,
+      the first four are tried, then all five, then the last four.
     - `iban`: valid modulo 97; its letters.
     - `ssn`: a United States social security number outside the unissued ranges.
     - `phone`: a North American number, or + and 8 to 15 digits; the country code.
@@ -146,6 +163,21 @@ def _write_card(text: Column, body: Column) -> Column:
     return _with_digits(text, F.array_append(body, _luhn_digit(body)))
 
 
+def _card_among_five_groups(start: int) -> _Format:
+    """A card in the four groups from character `start` on. The fifth group stays."""
+
+    def card(text: Column) -> Column:
+        return text.substr(start, _FOUR_GROUPS_LENGTH)
+
+    def write(text: Column, body: Column) -> Column:
+        return F.overlay(text, _write_card(card(text), body), start)
+
+    def read(text: Column) -> Column:
+        return F.when(F.length(card(text)) == _FOUR_GROUPS_LENGTH, _read_card(card(text)))
+
+    return _Format("card", _FIVE_GROUPS, read, write)
+
+
 def _luhn_digit(body: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     terms = F.transform(F.reverse(body), lambda d, at: F.when(at % 2 == 0, doubled[d]).otherwise(d))
@@ -267,9 +299,10 @@ _FORMATS = (
         _read_email,
         _write_email,
     ),
-    _Format(
-        "iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _read_iban, _write_iban
-    ),
+    _Format("iban", _IBAN, _read_iban, _write_iban),
+    _card_among_five_groups(1),
+    _Format("card", _FIVE_GROUPS + r"(?<!\d{4})", _read_card, _write_card),
+    _card_among_five_groups(6),
     _Format(
         "card", r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _read_card, _write_card
     ),
