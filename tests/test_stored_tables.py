@@ -20,7 +20,7 @@ from tests.uploads_by_hand import read_uploads
 from tillroll.jobs.month_store import MonthStore
 from tillroll.jobs.restatement import IncrementalRevenue
 from tillroll.jobs.upserts import CustomerStore, OrderStore, ProductStore
-from tillroll.queries import loading, predictions, reports
+from tillroll.queries import loading, predictions, reports, streams
 from tillroll.queries.shop import Shop
 from tillroll.schemas import COUNT, ORDER_FEED, RAW_ORDERS, RAW_PRODUCTS, TEXT, schema_of
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
@@ -167,7 +167,18 @@ def test_a_batch_of_one_product_restates_its_months_and_writes_no_other_state(sp
     assert rows_of(revenue.sales.scan([1]).select("product")) == [("Lamp",)] * 2
 
 
-@pytest.mark.parametrize("query, left", [(reports.top_customers, 0), (predictions.refund_risk, 1)])
+@pytest.mark.parametrize(
+    "query, left",
+    [
+        (reports.top_customers, 0),
+        (predictions.refund_risk, 1),
+        (streams.stream_clean_orders, 0),
+        (streams.stream_monthly_revenue, 0),
+        (streams.stream_top_customers, 0),
+        (streams.stream_region_category_revenue, 0),
+        (streams.stream_orders_after_signup, 0),
+    ],
+)
 def test_a_query_leaves_no_scratch_but_its_result(spark, shop, tmp_path, query, left):
     before = scratch_tables(spark)
     result = query(spark, shop.data_dir, tmp_path)
