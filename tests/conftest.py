@@ -12,7 +12,9 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "3"})
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    chosen = {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "3"}
+    session = build_session(4, chosen | {"spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
