@@ -47,6 +47,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """How many rows the tasks of an action read from files, by an event log in a new `folder`."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of an action, by an event log in a new `folder`."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -66,8 +72,7 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
