@@ -4,8 +4,11 @@ from random import Random
 
 import pytest
 
-from tests.support import frame, rows_of, settings, task_metrics
+from tests.support import customer, frame, order, rows_of, settings, task_metrics
+from tillroll.models.linkage import link_customers
 from tillroll.operators.similarity import similar_pairs
+from tillroll.plans.cleaning import clean_customers, typed_orders
+from tillroll.schemas import RAW_CUSTOMERS, RAW_ORDERS
 
 NO_BROADCASTS = {
     "spark.tillroll.broadcastBytes": "-1",
@@ -32,3 +35,11 @@ def test_similar_texts_are_found_without_shuffling_a_row_per_band(spark, shuffle
         assert rows_of(similar_pairs(rows, 0.7).drop("similarity")) == [(0, 5000)]
 
     assert shuffled(search) < 12 * len(texts)
+
+
+def test_linking_shuffles_no_row_per_pair_and_product(spark, shuffled):
+    accounts = [customer(f"C{n}", f"Ada {n // 2}", f"ada{n // 2}@shop.example") for n in range(20)]
+    bought = [order("O1", row[0], f"Item {n}") for row in accounts for n in range(1000)]
+    customers = clean_customers(frame(spark, RAW_CUSTOMERS, accounts))
+    orders = typed_orders(frame(spark, RAW_ORDERS, bought))
+    assert shuffled(lambda: link_customers(customers, orders)) < 2 * len(bought)
