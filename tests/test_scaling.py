@@ -3,9 +3,12 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import customer, frame, order, rows_of, settings, task_metrics
+from tests.support import assert_same_rows, customer, frame, order, rows_of, settings, task_metrics
+from tillroll.jobs import repair
 from tillroll.models.linkage import link_customers
+from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
 from tillroll.schemas import RAW_CUSTOMERS, RAW_ORDERS
@@ -43,3 +46,29 @@ def test_linking_shuffles_no_row_per_pair_and_product(spark, shuffled):
     customers = clean_customers(frame(spark, RAW_CUSTOMERS, accounts))
     orders = typed_orders(frame(spark, RAW_ORDERS, bought))
     assert shuffled(lambda: link_customers(customers, orders)) < 2 * len(bought)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_crowded_key_filter_stays_exact(spark, null_safe):
+    keys, wanted = [None, 0, *range(40_000)], {None, *range(0, 40_000, 2)}
+    matching = wanted if null_safe else wanted - {None}
+    facts, listed = (frame(spark, "key long", zip(values)) for values in (keys, wanted))
+    with settings(spark, NO_BROADCASTS):
+        for how, keeps in (("left_semi", True), ("left_anti", False)):
+            expected = [(key,) for key in keys if (key in matching) == keeps]
+            assert_same_rows(filter_by_keys(facts, listed, ["key"], how, null_safe), expected)
+
+
+def test_repeats_are_dropped_without_shuffling_whole_orders(spark, shuffled):
+    random = Random(4)
+    rows = [order(f"O{n}", product=random.randbytes(100).hex()) for n in range(3000)]
+    rows += [order(None)] * 2
+    orders = typed_orders(frame(spark, RAW_ORDERS, rows + rows[:1]))
+    mended = orders.withColumns({f"old_{name}": F.col(name) for name in ("customer_id", "product")})
+
+    def drop_repeats():
+        repaired, repairs = repair._without_repeats(mended)
+        assert_same_rows(repaired.select("order_id"), [row[:1] for row in rows])
+        assert rows_of(repairs.select("order_id", "row_count", "dropped_rows")) == [("O0", 2, 1)]
+
+    assert shuffled(drop_repeats, "Bytes") < 50 * len(rows)

@@ -9,7 +9,8 @@ from tillroll.jobs.refresh import store_reports
 from tillroll.jobs.together import run_together
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import first_per_key
-from tillroll.operators.sizing import measured
+from tillroll.operators.screening import flag_suspects
+from tillroll.operators.sizing import TASK_ROWS, measured
 from tillroll.plans import reports
 from tillroll.plans.audits import unmatched_customer_suggestions
 from tillroll.plans.products import unmatched_product_suggestions
@@ -30,8 +31,8 @@ def repair_and_restate(
     `orders_repaired` and `products_repaired`, and all that was changed or dropped, with its old
     values and the reason, as `order_repairs` and `product_repairs`. The inputs are not touched.
     """
-    orders, customers = materialize(orders), materialize(customers)
-    repaired, repairs = _without_repeats(materialize(_mended(orders, customers, products)))
+    orders, customers = materialize(orders, compression="zstd"), materialize(customers)
+    repaired, repairs = _without_repeats(_mended(orders, customers, products))
     preference = [F.asc_nulls_last(name) for name in ("category", "product_id", "unit_price")]
     catalogue = materialize(first_per_key(products, ["product_name"], preference))
     unlisted = products.exceptAll(catalogue).withColumn("reason", F.lit("repeated_name"))
@@ -51,27 +52,46 @@ def repair_and_restate(
 
 
 def _mended(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders with the suggested values, and with `old_customer_id` and `old_product`."""
+    """The orders with the suggested values, and with `old_customer_id` and `old_product`.
+
+    Only the orders that may have a suggestion are joined and stored again.
+    """
     suggestions = (
         unmatched_customer_suggestions(orders, customers).select("customer_id", "suggested_id"),
         unmatched_product_suggestions(orders, products).select("product", "suggested_name"),
     )
-    for name, suggested in zip(_MENDED, suggestions):
-        mended = {f"old_{name}": F.col(name), name: F.coalesce("suggestion", name)}
-        orders = lookup(orders, measured(suggested).named(name, "suggestion"), [name])
-        orders = orders.withColumns(mended).drop("suggestion")
-    return orders
+    known = [measured(suggested.dropna()) for suggested in suggestions]
+    flagged = orders.withColumns({f"old_{name}": F.col(name) for name in _MENDED})
+    flags = [f"doubtful_{name}" for name in _MENDED]
+    for name, suggested, flag in zip(_MENDED, known, flags):
+        flagged = flag_suspects(flagged, suggested.named(name, "suggestion").rows, [name], flag)
+    doubtful = flagged.where(F.greatest(*flags)).drop(*flags)
+    for name, suggested in zip(_MENDED, known):
+        doubtful = lookup(doubtful, suggested.named(name, "suggestion"), [name])
+        doubtful = doubtful.withColumn(name, F.coalesce("suggestion", name)).drop("suggestion")
+    return materialize(doubtful).unionByName(flagged.where(~F.greatest(*flags)).drop(*flags))
 
 
 def _without_repeats(mended: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The repaired orders, and per old row that was affected its `row_count` and `dropped_rows`."""
+    """The repaired orders, and per old row that was affected its `row_count` and `dropped_rows`.
+
+    Of most orders only a hash is shuffled. Whole rows are compared where that hash repeats.
+    """
     old_values = [f"old_{name}" for name in _MENDED]
     has_id, copies = F.isnotnull("order_id"), F.col("row_count")
+    hashed = mended.withColumn("digest", F.xxhash64(*CLEAN_ORDERS.names))
+    # Nearly all hashes differ, so counting them before the shuffle would only fill memory.
+    tasks = mended.count() // TASK_ROWS.of(mended) + 1
+    digests = hashed.where(has_id).select("digest").repartition(tasks, "digest")
+    repeated = digests.groupBy("digest").count().where("count > 1")
+    flagged = flag_suspects(hashed, repeated, ["digest"], "suspect")
+    is_affected = F.col("suspect") | (F.array(*_MENDED) != F.array(*old_values))
     # Identical rows are counted first, so the window sees just the old spellings of one order.
     spellings = Window.partitionBy(*CLEAN_ORDERS.names).orderBy(*old_values)
     is_first = F.row_number().over(spellings) == 1
     counted = materialize(
-        mended.groupBy(mended.columns)
+        flagged.where(is_affected)
+        .groupBy(mended.columns)
         .agg(F.count("*").alias("row_count"))
         .withColumn("dropped_rows", F.when(has_id, copies - is_first.cast("int")).otherwise(0))
     )
@@ -79,7 +99,8 @@ def _without_repeats(mended: DataFrame) -> tuple[DataFrame, DataFrame]:
     reasons = [F.when(F.col(name) != F.col(f"old_{name}"), f"mistyped_{name}") for name in _MENDED]
     reason = F.concat_ws(",", *reasons, F.when(F.col("dropped_rows") > 0, "repeated_order"))
     repairs = counted.withColumn("reason", reason).where("reason <> ''")
-    return kept.union(mended.where(~has_id)).select(CLEAN_ORDERS.names), repairs
+    untouched = flagged.where(~has_id | ~is_affected).select(mended.columns)
+    return kept.union(untouched).select(CLEAN_ORDERS.names), repairs
 
 
 def _standings(named: Mapping[str, DataFrame], side: str) -> DataFrame:
