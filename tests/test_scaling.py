@@ -5,12 +5,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, customer, frame, order, rows_of, settings, task_metrics
+from tests.support import (
+    assert_same_rows,
+    customer,
+    frame,
+    order,
+    rows_of,
+    settings,
+    task_metrics,
+    write_tables,
+)
 from tillroll.jobs import repair
 from tillroll.models.linkage import link_customers
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
+from tillroll.queries import reports
 from tillroll.schemas import RAW_CUSTOMERS, RAW_ORDERS
 
 NO_BROADCASTS = {
@@ -72,3 +82,26 @@ def test_repeats_are_dropped_without_shuffling_whole_orders(spark, shuffled):
         assert rows_of(repairs.select("order_id", "row_count", "dropped_rows")) == [("O0", 2, 1)]
 
     assert shuffled(drop_repeats, "Bytes") < 50 * len(rows)
+
+
+@pytest.fixture
+def largest_part(spark, tmp_path):
+    def measure(query, table: str) -> int:
+        data_dir = write_tables(
+            tmp_path / "data",
+            raw_orders=[order(f"O{n}") for n in range(1000)],
+            raw_customers=[customer()],
+            raw_products=[("P1", "Lamp", "Home", 10.0)],
+        )
+        with settings(spark, {"spark.tillroll.csvPartRows": "100"}):
+            query(spark, data_dir, tmp_path / "out")
+        parts = (tmp_path / "out").rglob(f"{table}.csv/part-*")
+        records = [len(part.read_text().splitlines()) - 1 for part in parts]
+        assert sum(records) == 1000
+        return max(records)
+
+    return measure
+
+
+def test_clean_orders_are_stored_in_bounded_parts(largest_part):
+    assert largest_part(reports.clean_orders, "orders_clean") == 100
