@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and how much one task reads or holds. All rows are made up."""
 
+import gzip
 from random import Random
 
 import pytest
@@ -15,13 +16,14 @@ from tests.support import (
     task_metrics,
     write_tables,
 )
-from tillroll.jobs import repair
+from tillroll.jobs import refresh, repair
 from tillroll.models.linkage import link_customers
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
 from tillroll.queries import reports
-from tillroll.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tillroll.schemas import DATASETS, RAW_CUSTOMERS, RAW_ORDERS
+from tillroll.sources.csv_files import csv_path, write_csv
 
 NO_BROADCASTS = {
     "spark.tillroll.broadcastBytes": "-1",
@@ -105,3 +107,20 @@ def largest_part(spark, tmp_path):
 
 def test_clean_orders_are_stored_in_bounded_parts(largest_part):
     assert largest_part(reports.clean_orders, "orders_clean") == 100
+
+
+def test_a_refresh_reads_compressed_files_and_replaces_compressed_output(spark, tmp_path):
+    raw = {
+        "customers": [customer(name='Ada "A",\nB')],
+        "orders": [order(), order("O2", amount=None)],
+        "products": [("P1", "Lamp", "Home", 10.0)],
+    }
+    for name, rows in raw.items():
+        write_csv(frame(spark, DATASETS[name], rows), csv_path(tmp_path, name), gzip=True)
+    with gzip.open(min(tmp_path.glob("orders.csv/part-*")), "rt") as part:
+        assert part.readline().startswith("order_id,")
+    stale = frame(spark, RAW_ORDERS, [order("stale")])
+    write_csv(stale, csv_path(tmp_path / "out", "orders_clean"), gzip=True)
+    outputs = rows_of(refresh.full_refresh(spark, tmp_path, tmp_path / "out"))
+    assert {("customers_clean", 1, 6, None), ("orders_clean", 2, 7, 20.0)} < set(outputs)
+    assert not list((tmp_path / "out").rglob("*.gz"))
