@@ -21,7 +21,7 @@ from tillroll.models.linkage import link_customers
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
-from tillroll.queries import reports
+from tillroll.queries import loading, reports
 from tillroll.schemas import DATASETS, RAW_CUSTOMERS, RAW_ORDERS
 from tillroll.sources.csv_files import csv_path, write_csv
 
@@ -124,3 +124,7 @@ def test_a_refresh_reads_compressed_files_and_replaces_compressed_output(spark,
     outputs = rows_of(refresh.full_refresh(spark, tmp_path, tmp_path / "out"))
     assert {("customers_clean", 1, 6, None), ("orders_clean", 2, 7, 20.0)} < set(outputs)
     assert not list((tmp_path / "out").rglob("*.gz"))
+
+
+def test_the_analysis_starts_from_bounded_parts(largest_part):
+    assert largest_part(loading.run_analysis, "orders_clean") == 100
