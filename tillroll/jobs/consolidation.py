@@ -11,6 +11,7 @@ from tillroll.jobs.together import run_together
 from tillroll.jobs.upserts import best_offer_first, newest_first
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import first_per_key
+from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.sizing import measured
 from tillroll.plans import cleaning, reports
 from tillroll.plans.audits import resent_upload_audit
@@ -35,8 +36,9 @@ def consolidate(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Data
         records = materialize(upload_records(lookup(uploads, resent, ["upload_id"], "left_anti")))
         offers = loaded_records(records, "products")
         orders = _replaced(tables["raw_orders"], feed, "order_id", newest_first())
-        orders = materialize(orders.union(loaded_records(records, "orders")[RAW_ORDERS.names]))
-        orders = materialize(cleaning.clean_orders(orders))
+        orders = orders.union(loaded_records(records, "orders")[RAW_ORDERS.names])
+        orders = materialize(orders, compression="zstd")
+        orders = materialize(cleaning.clean_orders(orders), compression="zstd")
         uploaded = loaded_records(records, "customers")
         versions = tables["raw_customers"], tables["customer_feed"], uploaded
         customers = reduce(DataFrame.union, [rows[RAW_CUSTOMERS.names] for rows in versions])
@@ -59,7 +61,7 @@ def consolidate(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Data
 def _replaced(rows: DataFrame, arrivals: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """`rows` after the first of each key's `arrivals` has replaced all rows with that key."""
     winners = first_per_key(arrivals.where(F.isnotnull(key)), [key], order).select(rows.columns)
-    return lookup(rows, arrivals.select(key).distinct(), [key], "left_anti").union(winners)
+    return filter_by_keys(rows, arrivals.select(key).distinct(), [key], "left_anti").union(winners)
 
 
 def _set_aside(
