@@ -3,6 +3,7 @@
 import gzip
 from datetime import datetime
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tests.support import (
 from tillroll.jobs import consolidation, refresh, repair
 from tillroll.jobs.upserts import newest_first
 from tillroll.models.linkage import link_customers
+from tillroll.operators.medians import log_slice, medians_by_histogram
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
@@ -147,3 +149,20 @@ def test_consolidation_shuffles_only_the_orders_that_may_be_replaced(spark, shuf
         assert_same_rows(consolidation._replaced(raw, feed, "order_id", newest_first()), expected)
 
     assert shuffled(replace) < len(expected) / 10
+
+
+def test_medians_follow_amounts_taken_back_without_shuffling_their_history(spark, shuffled):
+    random = Random(5)
+    standing = {"Lamp": [random.lognormvariate(3, 1) for _ in range(20_000)], "Rake": [1.0, 900.0]}
+    for size in range(1, 25):
+        standing[f"Item {size}"] = random.choices([-7.0, 0.0, 5.0, 5.01, 5.02, 80.0], k=size)
+    signed = [(name, value, 1) for name, values in standing.items() for value in values]
+    signed += [(name, 5.005, sign) for name in (*standing, "Gone") for sign in (3, -3)]
+    counts = frame(spark, "product string, amount double, rows long", signed)
+    histogram = counts.withColumn("slice", log_slice(F.col("amount")))
+
+    def find():
+        expected = [(name, median(values)) for name, values in standing.items()]
+        assert_same_rows(medians_by_histogram(counts, histogram, "product", "amount"), expected)
+
+    assert shuffled(find, chosen={}) < len(signed) / 5

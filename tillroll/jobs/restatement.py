@@ -8,7 +8,7 @@ from tillroll.jobs.refresh import store_report
 from tillroll.jobs.upserts import OrderStore
 from tillroll.operators.columns import as_doubles
 from tillroll.operators.joins import lookup
-from tillroll.operators.medians import group_medians
+from tillroll.operators.medians import log_slice, medians_by_histogram
 from tillroll.operators.sizing import measured
 from tillroll.plans.cleaning import clean_customers, known_amounts, typed_orders
 from tillroll.plans.lines import with_listings
@@ -17,6 +17,7 @@ from tillroll.plans.revenue import region_moves
 from tillroll.schemas import COUNT, NUMBER, TEXT, schema_of
 from tillroll.sources.batch_tables import AppendTable, KeyedTable, TotalsTable, net_totals
 from tillroll.sources.folders import child, materialize, scratch_scope
+from tillroll.sources.sorted_files import near_keys
 
 MONTH = "order_year_month"
 
@@ -27,7 +28,8 @@ class IncrementalRevenue:
     A batch can move a product's median, and with it filled amounts in months that it never names.
     So two summaries are kept per product: signed counts of its amounts, to which batches append,
     and its completed sales per month, with the unpriced rows counted apart. A batch reads and
-    writes them only for the products that it touches, and adds the difference to the report.
+    writes them only for the products that it touches, and adds the difference to the report. A
+    histogram of the amounts is kept too, so that no median needs a shuffle of their history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
@@ -36,9 +38,11 @@ class IncrementalRevenue:
         self.orders = OrderStore(spark, folder)
         report = schema_of(order_year_month=TEXT, rows=COUNT, total_revenue=TOTAL)
         amounts = schema_of(product=TEXT, amount=NUMBER, rows=COUNT)
+        slices = schema_of(product=TEXT, slice=COUNT, rows=COUNT)
         sales = schema_of(report, product=TEXT, unpriced=COUNT, known=TOTAL)
         self.report = TotalsTable(spark, child(folder, "monthly_revenue"), report, [MONTH])
         self.amounts = AppendTable(spark, child(folder, "product_amounts"), amounts, "product")
+        self.slices = AppendTable(spark, child(folder, "product_slices"), slices, "product")
         self.sales = KeyedTable(
             spark, child(folder, "product_sales"), sales, ["product", MONTH], sorted_by="product"
         )
@@ -70,8 +74,7 @@ class IncrementalRevenue:
         # Finding the replaced rows reads the order table, which should happen only once.
         changes = materialize(changes) if batch else changes
         sign = F.col("sign")
-        amounts = known_amounts(changes).groupBy("product", "amount").agg(F.sum(sign).alias("rows"))
-        self.amounts.write(amounts.where("rows <> 0"), batch)
+        self._count_amounts(changes, batch)
         sold = filter_status(changes).select(
             "product",
             MONTH,
@@ -85,11 +88,23 @@ class IncrementalRevenue:
         signed = [(F.col(name) * sign).alias(name) for name in ("rows", "total_revenue")]
         self.report.add(self.sales.changes(batch, earlier).select(MONTH, *signed), batch)
 
+    def _count_amounts(self, changes: DataFrame, batch: int) -> None:
+        total = F.sum("rows").alias("rows")
+        amounts = known_amounts(changes).withColumnRenamed("sign", "rows")
+        # Nothing cancels out among the starting orders, so adding them up is not worth a shuffle.
+        if batch:
+            amounts = amounts.groupBy("product", "amount").agg(total).where("rows <> 0")
+        self.amounts.write(amounts, batch)
+        by_slice = "product", log_slice(F.col("amount")).alias("slice")
+        for number in sorted(set(self.amounts.batches()) - set(self.slices.batches())):
+            self.slices.write(self.amounts.scan([number]).groupBy(*by_slice).agg(total), number)
+
     def _with_revenue(self, sales: DataFrame, before: int) -> DataFrame:
         """Add `total_revenue`. Medians are taken only of the products that have a gap to fill."""
-        counts = self.amounts.read(before, matching=sales.where("unpriced > 0").select("product"))
-        counts = counts.groupBy("product", "amount").agg(F.sum("rows").alias("rows"))
-        medians = group_medians(counts.where("rows > 0"), ["product"], "amount", weight="rows")
+        wanted = materialize(sales.where("unpriced > 0").select("product").distinct())
+        counts = self.amounts.read(before).where(near_keys(wanted, "product"))
+        histogram = self.slices.read(before, matching=wanted)
+        medians = medians_by_histogram(counts, histogram, "product", "amount")
         amount = F.zeroifnull("known") + F.zeroifnull(exact("median") * F.col("unpriced"))
         listed = with_listings(lookup(sales, measured(medians), ["product"]), self.products)
         return listed.withColumn("total_revenue", amount * F.col("listings"))
