@@ -25,7 +25,7 @@ from tillroll.operators.medians import log_slice, medians_by_histogram
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
-from tillroll.queries import loading, reports
+from tillroll.queries import loading, reports, steps
 from tillroll.schemas import DATASETS, ORDER_FEED, RAW_CUSTOMERS, RAW_ORDERS
 from tillroll.sources.csv_files import csv_path, write_csv
 
@@ -166,3 +166,7 @@ def test_medians_follow_amounts_taken_back_without_shuffling_their_history(spark
         assert_same_rows(medians_by_histogram(counts, histogram, "product", "amount"), expected)
 
     assert shuffled(find, chosen={}) < len(signed) / 5
+
+
+def test_exported_orders_are_read_from_bounded_parts(largest_part):
+    assert largest_part(steps.read_csv, "exported_orders") == 100
