@@ -170,3 +170,7 @@ def test_medians_follow_amounts_taken_back_without_shuffling_their_history(spark
 
 def test_exported_orders_are_read_from_bounded_parts(largest_part):
     assert largest_part(steps.read_csv, "exported_orders") == 100
+
+
+def test_cleaning_starts_from_bounded_parts(largest_part):
+    assert largest_part(loading.run_cleaning, "orders") == 100
