@@ -19,7 +19,7 @@ from tests.support import (
     write_tables,
 )
 from tillroll.jobs import consolidation, refresh, repair
-from tillroll.jobs.upserts import newest_first
+from tillroll.jobs.upserts import OrderStore, newest_first
 from tillroll.models.linkage import link_customers
 from tillroll.operators.medians import log_slice, medians_by_histogram
 from tillroll.operators.screening import filter_by_keys
@@ -174,3 +174,15 @@ def test_exported_orders_are_read_from_bounded_parts(largest_part):
 
 def test_cleaning_starts_from_bounded_parts(largest_part):
     assert largest_part(loading.run_cleaning, "orders") == 100
+
+
+def test_reading_merged_orders_shuffles_only_those_that_may_have_changed(spark, tmp_path, shuffled):
+    raw, feed, expected = orders_and_refunds(spark)
+    store = OrderStore(spark, tmp_path)
+    store.load(raw)
+    store.merge(feed)
+
+    def read():
+        assert_same_rows(store.read().drop("delivery_id"), expected)
+
+    assert shuffled(read) < len(expected) / 10
