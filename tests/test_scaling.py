@@ -25,6 +25,7 @@ from tillroll.operators.medians import log_slice, medians_by_histogram
 from tillroll.operators.screening import filter_by_keys
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans.cleaning import clean_customers, typed_orders
+from tillroll.plans.quality import column_profile
 from tillroll.queries import loading, reports, steps
 from tillroll.schemas import DATASETS, ORDER_FEED, RAW_CUSTOMERS, RAW_ORDERS
 from tillroll.sources.csv_files import csv_path, write_csv
@@ -186,3 +187,25 @@ def test_reading_merged_orders_shuffles_only_those_that_may_have_changed(spark,
         assert_same_rows(store.read().drop("delivery_id"), expected)
 
     assert shuffled(read) < len(expected) / 10
+
+
+def test_a_profile_of_more_ids_takes_no_more_memory_in_a_task(spark, tmp_path):
+    def peak(count: int) -> int:
+        number = F.col("id")
+        rows = spark.range(count, numPartitions=1).select(
+            F.when(number % 10 > 0, F.lpad(number.cast("string"), 100, "0")).alias("text"),
+            F.when(number == 1, 0.0).when(number == 2, -0.0).otherwise(float("nan")).alias("zero"),
+        )
+        expected = [
+            ("t", "text", count, count // 10, count - count // 10, 0, 0, 100),
+            ("t", "zero", count, count - 2, 1, None, None, None),
+        ]
+
+        def profile():
+            assert_same_rows(column_profile({"t": rows}), expected)
+
+        with settings(spark, {"spark.tillroll.taskRows": "50000"}):
+            tasks = task_metrics(spark, tmp_path / str(count), profile)
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak(1_000_000) < 1.5 * peak(100_000)

@@ -12,8 +12,14 @@ from tillroll.functions.money import is_finite
 from tillroll.functions.status import STATUSES, is_unknown_status, standard_status
 from tillroll.functions.text import email_domain, stripped
 from tillroll.operators.joins import flag_matches
+from tillroll.operators.sizing import TASK_ROWS
 from tillroll.plans.cleaning import drop_unrecoverable, is_recoverable
 from tillroll.plans.enrichment import flag_known_parties, listed_names
+from tillroll.sources.folders import materialize
+
+# Rows sampled to find a table's common values, and how many of those a task counts as it reads.
+_SAMPLED_ROWS = 100_000
+_COMMON_VALUES = 20_000
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -163,18 +169,13 @@ def email_quality_by_domain(customers: DataFrame) -> DataFrame:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """Count each value of each column in one scan, then describe the distinct values."""
+    """Count each value of each column, then describe the distinct values."""
     is_text = [isinstance(field.dataType, T.StringType) for field in rows.schema]
-    cells = [_cell(F.col(name), textual) for name, textual in zip(rows.columns, is_text)]
-    # A row of nulls that counts for nothing gives every column a profile, also in an empty table.
-    weightless = rows.sparkSession.range(1, numPartitions=1).toDF("_rows")
-    values = (
-        rows.withColumn("_rows", F.lit(1))
-        .unionByName(weightless, allowMissingColumns=True)
-        .select(F.posexplode(F.array(*cells)).alias("column_no", "cell"), "_rows")
-        .groupBy("column_no", "cell.text", "cell.number")
-        .agg(F.sum("_rows").alias("rows"))
+    # A null that counts for nothing gives every column a profile, also in an empty table.
+    weightless = rows.sparkSession.range(len(is_text), numPartitions=1).select(
+        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("rows")
     )
+    values = _value_counts(rows, is_text).unionByName(weightless, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
@@ -195,8 +196,39 @@ def _profile(rows: DataFrame) -> DataFrame:
     return figures.drop("column_no")
 
 
-def _cell(value: Column, is_text: bool) -> Column:
+def _value_counts(rows: DataFrame, is_text: Sequence[bool]) -> DataFrame:
+    """How many `rows` hold each `text` or `number` in each `column_no`.
+
+    A task that counted all it reads would hold every id of its share of the table. So only common
+    values are counted as they are read, and the others are first dealt to as many tasks as they
+    need. A sample picks the common ones; it steers where a value is counted, never its count.
+    """
+    keys = ["column_no", "text", "number"]
+    listed = F.array(*[_cell(n, F.col(name), is_text[n]) for n, name in enumerate(rows.columns)])
+
+    def cells(some: DataFrame) -> DataFrame:
+        values = some.select(F.inline(listed))
+        return values.withColumn("digest", F.xxhash64(*keys))
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy(*keys).agg(F.count("*").alias("rows"))
+
+    row_count, task_rows = rows.count(), TASK_ROWS.of(rows)
+    if row_count <= task_rows:
+        return counted(cells(rows))
+    sample = rows.sample(min(1.0, _SAMPLED_ROWS / row_count), seed=1)
+    seen = cells(sample).groupBy("digest").count().where("count > 2")
+    common = F.broadcast(materialize(seen.orderBy(F.desc("count")).limit(_COMMON_VALUES)))
+    frequent, rare = (cells(rows).join(common, "digest", how) for how in ("left_semi", "left_anti"))
+    return counted(frequent).union(counted(rare.repartition(row_count // task_rows + 1, *keys)))
+
+
+def _cell(column_no: int, value: Column, is_text: bool) -> Column:
     """A value in a form that all columns share: as `text` or as `number`, NaN being null."""
     nothing = F.lit(None)
     text, number = (value, nothing) if is_text else (nothing, F.nanvl(value, nothing))
-    return F.struct(text.cast("string").alias("text"), number.cast("double").alias("number"))
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        text.cast("string").alias("text"),
+        number.cast("double").alias("number"),
+    )
